@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.operators.quantile import CELL, cell_quantile
+from pluvio.session import BROADCAST_MAX_ROWS
 
 def _value(col: str) -> Column:
     return F.nanvl(F.col(col), F.lit(None).cast("double"))
@@ -27,14 +28,31 @@ def with_global_threshold(obs: DataFrame, threshold: float | None) -> DataFrame:
     return obs.withColumn("threshold", F.lit(threshold).cast("double"))
 
 
-def with_cell_threshold(obs: DataFrame, thresholds: DataFrame, cell: tuple[str, ...] = CELL) -> DataFrame:
-    """Adds each row's own cell threshold (NULL for a cell without valid values)."""
-    return obs.join(thresholds.select(*cell, "threshold"), list(cell), "left")
+def with_cell_threshold(obs: DataFrame, thresholds: DataFrame, cell: tuple[str, ...] = CELL,
+                        broadcast: bool = False) -> DataFrame:
+    """Adds each row's own cell threshold (NULL for a cell without valid values).
+
+    With ``broadcast`` the threshold field is sent to every task, so the
+    observations are joined where they are, without a shuffle by cell.
+    """
+    field = thresholds.select(*cell, "threshold")
+    return obs.join(F.broadcast(field) if broadcast else field, list(cell), "left")
 
 
-def cell_thresholded(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL) -> DataFrame:
-    """``obs`` with the exact per-cell q-th percentile of the full period."""
-    return with_cell_threshold(obs, cell_quantile(obs, q, col, cell), cell)
+def cell_thresholded(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL,
+                     max_broadcast_cells: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``obs`` with the exact per-cell q-th percentile of the full period.
+
+    The field has one row per cell. Its size is checked first by counting
+    distinct cells (a map-side distinct over the two coordinate columns); up
+    to ``max_broadcast_cells`` it is broadcast, beyond that the join is a
+    sort-merge join on the cell. Either way the threshold field and the rows
+    it is joined to read the same de-duplicated observations (one exchange,
+    reused).
+    """
+    cells = obs.select(*cell).distinct().limit(max_broadcast_cells + 1).count()
+    return with_cell_threshold(obs, cell_quantile(obs, q, col, cell), cell,
+                               broadcast=cells <= max_broadcast_cells)
 
 
 def flag_exceedances(obs: DataFrame, col: str = "pr", threshold: str = "threshold") -> DataFrame:

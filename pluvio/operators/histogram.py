@@ -63,4 +63,4 @@ def histogram(values: DataFrame, col: str = "pr", bins: int = 60, marker: float
         F.lit(lo) + (F.col("bin") + 1).cast("double") * F.lit(width))
     return out.select("bin", lower.alias("lower"), upper.alias("upper"),
                       F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                      F.lit(marker).cast("double").alias("marker"))
+                      F.lit(marker).cast("double").alias("marker")).orderBy("bin")

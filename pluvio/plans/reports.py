@@ -12,7 +12,7 @@ from pluvio.operators import spatial as sp
 from pluvio.operators import temporal as tm
 from pluvio.operators.histogram import histogram
 from pluvio.operators.slicing import first_steps
-from pluvio.session import output_dir
+from pluvio.session import BROADCAST_MAX_ROWS, output_dir
 from pluvio.sources.decode import drop_missing, observations
 from pluvio.sources.sinks import write_results, write_table
 
@@ -72,7 +72,7 @@ def dense_report(obs: DataFrame, out: str, q: float = Q, bins: int = 60, first_n
             F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
             F.count("pr").alias("n"), F.percentile("pr", F.lit(q)).alias("threshold")), f"{out}/cell_fields")
         mean_threshold = cells.agg(F.avg("threshold")).first()[0]
-        yearly = ex.with_cell_threshold(cached, cells).groupBy("year").agg(
+        yearly = ex.with_cell_threshold(cached, cells, broadcast=cells.count() <= BROADCAST_MAX_ROWS).groupBy("year").agg(
             F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
             F.count_if(ex.is_event()).alias("extreme_event_count"))
         report = write_table(yearly.withColumn("mean_threshold", F.lit(mean_threshold).cast("double")),

@@ -83,7 +83,11 @@ def decode_observations(grid_values: DataFrame, grid_files: DataFrame, *, distin
     even when one group of copies is very large. Missing values are kept as
     NULL rows, so dense (array-style) analyses see every stored cell.
     """
-    values = grid_values.select("file_id", "t", "lat", "lon", "raw")
+    # A row without coordinates belongs to no cell. Filtering it here keeps
+    # every use of the observations the same plan, so self-joins (a row
+    # against its cell's threshold) reuse one scan and one de-duplication.
+    values = grid_values.select("file_id", "t", "lat", "lon", "raw").where(
+        F.col("file_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     if distinct:
         values = values.dropDuplicates(list(VALUE_KEY))
     catalog = broadcast_if_small(file_catalog(grid_files))
