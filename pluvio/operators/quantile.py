@@ -97,7 +97,13 @@ class _Selector:
         raise RuntimeError("quantile refinement did not converge")
 
 
-def exact_quantile(
+def exact_quantile(values: DataFrame, col: str, q: float, **kw) -> tuple[int, float | None]:
+    """``(n, quantile)`` of the non-NULL, non-NaN values of ``col``; exact (see ``quantile_summary``)."""
+    n, _lo, _hi, value = quantile_summary(values, col, q, **kw)
+    return n, value
+
+
+def quantile_summary(
     values: DataFrame,
     col: str,
     q: float,
@@ -105,8 +111,8 @@ def exact_quantile(
     persist: bool = True,
     buckets: int = REFINE_BUCKETS,
     finish_rows: int = FINISH_ROWS,
-) -> tuple[int, float | None]:
-    """``(n, quantile)`` of the non-NULL, non-NaN values of ``col``; exact.
+) -> tuple[int, float | None, float | None, float | None]:
+    """``(n, min, max, quantile)`` of the non-NULL, non-NaN values of ``col``; exact.
 
     Pass 1 counts the values and brackets the target rank with
     ``percentile_approx``. Later passes histogram the bracket into
@@ -133,7 +139,7 @@ def exact_quantile(
         ).first()
         n = int(first["n"])
         if n == 0:
-            return 0, None
+            return 0, None, None, None
         pos = (n - 1) * q
         k0 = int(math.floor(pos))
         k1 = min(int(math.ceil(pos)), n - 1)
@@ -141,7 +147,7 @@ def exact_quantile(
         selector = _Selector(v, buckets, finish_rows)
         b_lo, b_hi = first["bracket"]
         found = selector.select(ranks, float(b_lo), float(b_hi))
-        return n, _interpolate(pos, k0, k1, found[k0], found[k1])
+        return n, first["lo"], first["hi"], _interpolate(pos, k0, k1, found[k0], found[k1])
     finally:
         if persist:
             v.unpersist()

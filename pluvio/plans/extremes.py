@@ -105,8 +105,10 @@ def mean_extremes_per_year(spark: SparkSession, root: str, q: float = Q) -> Data
 
 
 def histogram(spark: SparkSession, root: str, q: float = Q, bins: int = 60) -> DataFrame:
+    """60-bin histogram of all valid values; the range comes from the percentile's first pass."""
     valid = drop_missing(observations(spark, root)).select("pr")
-    return histogram_of(valid, "pr", bins, _global_threshold(valid, q))
+    _, lo, hi, threshold = qt.quantile_summary(valid, "pr", q)
+    return histogram_of(valid, "pr", bins, threshold, value_range_=(lo, hi))
 
 
 def histogram_first_steps(spark: SparkSession, root: str, n: int = 365, q: float = Q, bins: int = 60) -> DataFrame:

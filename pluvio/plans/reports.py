@@ -31,7 +31,7 @@ def climate_report(valid: DataFrame, out: str, q: float = Q, bins: int = 60) ->
     """
     cached = drop_missing(valid).select("lat", "lon", "pr", "year").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, threshold = qt.exact_quantile(cached, "pr", q, persist=False)
+        _, lo, hi, threshold = qt.quantile_summary(cached, "pr", q, persist=False)
         yearly_events = ex.with_global_threshold(cached, threshold).groupBy("year").agg(
             F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
             F.count_if(F.coalesce(F.col("pr") > F.col("threshold"), F.lit(False))).alias("extreme_event_count"))
@@ -49,7 +49,7 @@ def climate_report(valid: DataFrame, out: str, q: float = Q, bins: int = 60) ->
             "yearly_stats": yearly,
             "linear_trend": tm.linear_trend(yearly).select("series", *tm.FIT_COLUMNS),
             "extreme_summary": ex.extreme_summary(cached, threshold),
-            "histogram": histogram(cached, "pr", bins, threshold),
+            "histogram": histogram(cached, "pr", bins, threshold, value_range_=(lo, hi)),
         }, out)
         return write_table(report, f"{out}/report")
     finally:
