@@ -1,0 +1,344 @@
+"""Classic NetCDF (CDF-1 and CDF-2) files as a Spark data source.
+
+A classic NetCDF file is a header (dimensions, attributes, variables and
+their byte offsets) followed by big-endian arrays, so a task can seek to
+its own slab of time steps and read it with NumPy. The driver only lists
+files and parses their headers to plan partitions of ``time_chunk`` steps;
+executors read slabs and yield Arrow batches of long rows
+``file, time, lat, lon, pr`` decoded with the CF attributes of the variable
+(``_FillValue``/``missing_value``, ``scale_factor``, ``add_offset``) and of
+the time axis (``units``, ``calendar``). Coordinate names ``latitude`` and
+``longitude`` are read as ``lat`` and ``lon``. Files in the HDF5-based
+NetCDF-4 format are rejected with a clear error.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import re
+import struct
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+# NetCDF classic type codes and their big-endian NumPy types.
+NC_TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
+NC_DIMENSION, NC_VARIABLE, NC_ATTRIBUTE = 10, 11, 12
+LAT_NAMES = ("lat", "latitude")
+LON_NAMES = ("lon", "longitude")
+TIME_NAMES = ("time",)
+GREGORIAN = ("standard", "gregorian", "proleptic_gregorian")
+UNIT_MICROS = {"day": 86_400_000_000, "hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
+SCHEMA = "file string, time timestamp_ntz, lat double, lon double, pr double"
+
+
+@dataclass
+class Variable:
+    name: str
+    dims: list[str]
+    attrs: dict
+    dtype: str
+    vsize: int
+    begin: int
+    is_record: bool = False
+
+
+@dataclass
+class Header:
+    version: int
+    numrecs: int
+    dims: dict[str, int]
+    record_dim: str | None
+    attrs: dict
+    variables: dict[str, Variable] = field(default_factory=dict)
+
+    @property
+    def record_size(self) -> int:
+        return sum(v.vsize for v in self.variables.values() if v.is_record)
+
+
+class _Cursor:
+    def __init__(self, f, version: int):
+        self.f = f
+        self.version = version
+
+    def int32(self) -> int:
+        return struct.unpack(">i", self.f.read(4))[0]
+
+    def offset(self) -> int:
+        return struct.unpack(">q" if self.version == 2 else ">i", self.f.read(8 if self.version == 2 else 4))[0]
+
+    def name(self) -> str:
+        n = self.int32()
+        raw = self.f.read(n)
+        self.f.read((4 - n % 4) % 4)
+        return raw.decode("utf-8")
+
+    def values(self, nc_type: int, n: int):
+        dtype = np.dtype(NC_TYPES[nc_type])
+        size = dtype.itemsize * n
+        raw = self.f.read(size)
+        self.f.read((4 - size % 4) % 4)
+        if nc_type == 2:
+            return raw.decode("utf-8").rstrip("\x00")
+        arr = np.frombuffer(raw, dtype=dtype)
+        return arr[0].item() if n == 1 else arr.tolist()
+
+    def attributes(self) -> dict:
+        tag, n = self.int32(), self.int32()
+        if tag == 0 and n == 0:
+            return {}
+        if tag != NC_ATTRIBUTE:
+            raise ValueError("malformed attribute list")
+        out = {}
+        for _ in range(n):
+            name = self.name()
+            nc_type, count = self.int32(), self.int32()
+            out[name] = self.values(nc_type, count)
+        return out
+
+
+def read_header(path: str) -> Header:
+    """Parse the header of a classic NetCDF file."""
+    with open(path, "rb") as f:
+        magic = f.read(4)
+        if magic[:4] == b"\x89HDF":
+            raise ValueError(f"{path} is a NetCDF-4/HDF5 file; only classic NetCDF is supported")
+        if magic[:3] != b"CDF" or magic[3] not in (1, 2):
+            raise ValueError(f"{path} is not a classic NetCDF file")
+        cur = _Cursor(f, magic[3])
+        numrecs = cur.int32()
+        tag, n = cur.int32(), cur.int32()
+        dims: dict[str, int] = {}
+        order: list[str] = []
+        record_dim = None
+        if tag == NC_DIMENSION:
+            for _ in range(n):
+                name, length = cur.name(), cur.int32()
+                if length == 0:
+                    record_dim = name
+                    length = numrecs
+                dims[name] = length
+                order.append(name)
+        header = Header(magic[3], numrecs, dims, record_dim, cur.attributes())
+        tag, n = cur.int32(), cur.int32()
+        if tag == NC_VARIABLE:
+            for _ in range(n):
+                name = cur.name()
+                ndims = cur.int32()
+                var_dims = [order[cur.int32()] for _ in range(ndims)]
+                attrs = cur.attributes()
+                nc_type, vsize, begin = cur.int32(), cur.int32(), cur.offset()
+                header.variables[name] = Variable(name, var_dims, attrs, NC_TYPES[nc_type], vsize, begin,
+                                                  bool(var_dims) and var_dims[0] == record_dim)
+    return header
+
+
+def _read_steps(path: str, header: Header, var: Variable, start: int, stop: int) -> np.ndarray:
+    """Values of ``var`` for steps [start, stop) of its first dimension, shaped by its dimensions."""
+    shape = [header.dims[d] for d in var.dims]
+    inner = int(np.prod(shape[1:])) if len(shape) > 1 else 1
+    dtype = np.dtype(var.dtype)
+    with open(path, "rb") as f:
+        if var.is_record:
+            rows = []
+            for i in range(start, stop):
+                f.seek(var.begin + i * header.record_size)
+                rows.append(np.frombuffer(f.read(inner * dtype.itemsize), dtype=dtype))
+            flat = np.concatenate(rows) if rows else np.empty(0, dtype=dtype)
+        else:
+            f.seek(var.begin + start * inner * dtype.itemsize)
+            flat = np.frombuffer(f.read((stop - start) * inner * dtype.itemsize), dtype=dtype)
+    return flat.reshape([stop - start] + shape[1:])
+
+
+def _read_all(path: str, header: Header, var: Variable) -> np.ndarray:
+    n = header.dims[var.dims[0]] if var.dims else 1
+    return _read_steps(path, header, var, 0, n) if var.dims else np.array([])
+
+
+def _pick(names, candidates, what, path):
+    for c in candidates:
+        if c in names:
+            return c
+    raise ValueError(f"{path}: no {what} coordinate among {sorted(names)}")
+
+
+def data_variable(header: Header, name: str | None) -> str:
+    """The named variable, or the first variable that is not a coordinate."""
+    if name is not None:
+        if name not in header.variables:
+            raise ValueError(f"variable {name!r} not in file")
+        return name
+    for v in header.variables.values():
+        if v.name not in header.dims and len(v.dims) >= 2 and v.dims[0] in TIME_NAMES:
+            return v.name
+    raise ValueError("file has no data variable")
+
+
+def decode_times(values: np.ndarray, units: str, calendar: str | None) -> np.ndarray:
+    """CF numeric times to ``datetime64[us]``; non-Gregorian calendars are rejected."""
+    if calendar is not None and calendar.strip().lower() not in GREGORIAN:
+        raise ValueError(f"unsupported calendar {calendar!r}")
+    m = re.match(r"^\s*([A-Za-z]+?)s?\s+since\s+(.+?)\s*$", units)
+    if not m or m.group(1).lower() not in UNIT_MICROS:
+        raise ValueError(f"unreadable time units {units!r}")
+    ref = np.datetime64(m.group(2).strip().replace(" ", "T"), "us")
+    steps = np.rint(np.asarray(values, dtype=np.float64) * UNIT_MICROS[m.group(1).lower()]).astype(np.int64)
+    return ref + steps.astype("timedelta64[us]")
+
+
+def decode_values(raw: np.ndarray, attrs: dict) -> np.ndarray:
+    """Unpacked float64 values with fill and missing values as NaN."""
+    out = raw.astype(np.float64)
+    missing = np.isnan(out)
+    for key in ("_FillValue", "missing_value"):
+        if key in attrs:
+            fills = np.atleast_1d(np.asarray(attrs[key], dtype=np.float64))
+            missing |= np.isin(raw.astype(np.float64), fills)
+    out = out * float(attrs.get("scale_factor", 1.0)) + float(attrs.get("add_offset", 0.0))
+    out[missing] = np.nan
+    return out
+
+
+class GridPartition(InputPartition):
+    def __init__(self, path: str, start: int, stop: int):
+        self.path, self.start, self.stop = path, start, stop
+
+
+def expand_paths(paths: str) -> list[str]:
+    out: list[str] = []
+    for p in paths.split(","):
+        p = p.strip()
+        matches = sorted(glob.glob(p)) if any(c in p for c in "*?[") else [p]
+        if not matches:
+            raise FileNotFoundError(f"no file matches {p}")
+        out.extend(matches)
+    for p in out:
+        if not os.path.exists(p):
+            raise FileNotFoundError(p)
+    return out
+
+
+class GridReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.paths = expand_paths(options["path"])
+        self.variable = options.get("variable")
+        self.time_chunk = int(options.get("time_chunk", 365))
+
+    def partitions(self):
+        parts = []
+        for path in self.paths:
+            header = read_header(path)
+            var = header.variables[data_variable(header, self.variable)]
+            steps = header.dims[var.dims[0]]
+            for start in range(0, steps, self.time_chunk):
+                parts.append(GridPartition(path, start, min(start + self.time_chunk, steps)))
+        return parts
+
+    def read(self, partition: GridPartition):
+        import pyarrow as pa
+
+        path = partition.path
+        header = read_header(path)
+        var = header.variables[data_variable(header, self.variable)]
+        names = set(var.dims)
+        t_dim = _pick(names, TIME_NAMES, "time", path)
+        if var.dims[0] != t_dim:
+            raise ValueError(f"{path}: time must be the first dimension of {var.name}")
+        tvar = header.variables[t_dim]
+        times = decode_times(_read_all(path, header, tvar)[partition.start:partition.stop],
+                             tvar.attrs.get("units", ""), tvar.attrs.get("calendar"))
+        cube = _read_steps(path, header, var, partition.start, partition.stop)
+        if len(var.dims) == 2:
+            # scattered cells: pr(time, cell) with lat(cell) and lon(cell)
+            cell_dim = var.dims[1]
+            lat_var = _pick(header.variables, LAT_NAMES, "latitude", path)
+            lon_var = _pick(header.variables, LON_NAMES, "longitude", path)
+            if header.variables[lat_var].dims != [cell_dim] or header.variables[lon_var].dims != [cell_dim]:
+                raise ValueError(f"{path}: {var.name} has no lat/lon for dimension {cell_dim}")
+            lats = _read_all(path, header, header.variables[lat_var]).astype(np.float64)
+            lons = _read_all(path, header, header.variables[lon_var]).astype(np.float64)
+            values = decode_values(cube, var.attrs)
+            nt, nc = values.shape
+            row_lat, row_lon = np.tile(lats, nt), np.tile(lons, nt)
+            row_time = np.repeat(times, nc)
+        else:
+            lat_dim = _pick(names, LAT_NAMES, "latitude", path)
+            lon_dim = _pick(names, LON_NAMES, "longitude", path)
+            lats = _read_all(path, header, header.variables[lat_dim]).astype(np.float64)
+            lons = _read_all(path, header, header.variables[lon_dim]).astype(np.float64)
+            order = [var.dims.index(d) for d in (t_dim, lat_dim, lon_dim)]
+            values = decode_values(np.transpose(cube, order), var.attrs)
+            nt, ny, nx = values.shape
+            row_lat, row_lon = np.tile(np.repeat(lats, nx), nt), np.tile(lons, nt * ny)
+            row_time = np.repeat(times, ny * nx)
+        pr = values.reshape(-1)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.full(pr.shape, path, dtype=object), pa.string()),
+            pa.array(row_time, pa.timestamp("us")),
+            pa.array(row_lat, pa.float64()),
+            pa.array(row_lon, pa.float64()),
+            pa.array(pr, pa.float64(), mask=np.isnan(pr)),
+        ], names=["file", "time", "lat", "lon", "pr"])
+
+
+class GridDataSource(DataSource):
+    """``spark.read.format("netcdf").option("path", glob).load()``.
+
+    Options: ``path`` (comma-separated paths or globs), ``variable`` (default:
+    the first data variable), ``time_chunk`` (time steps per partition, default 365).
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "netcdf"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema):
+        return GridReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(GridDataSource)
+
+
+def read_grid(spark: SparkSession, paths: str | list[str], variable: str | None = None,
+              time_chunk: int = 365) -> DataFrame:
+    """Observations ``file, time, lat, lon, pr, year`` of classic NetCDF files (missing values kept as NULL)."""
+    register(spark)
+    if not isinstance(paths, str):
+        paths = ",".join(paths)
+    reader = spark.read.format("netcdf").option("path", paths).option("time_chunk", str(time_chunk))
+    if variable is not None:
+        reader = reader.option("variable", variable)
+    return reader.load().withColumn("year", F.year("time").cast("int"))
+
+
+def audit_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Coordinate and data-variable names of each file, read from headers by executors."""
+    if isinstance(paths, str):
+        paths = expand_paths(paths)
+    files = spark.createDataFrame([(p,) for p in paths], "file string")
+
+    def headers(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = []
+            for p in pdf["file"]:
+                h = read_header(p)
+                named = set(TIME_NAMES + LAT_NAMES + LON_NAMES)
+                coords = [v for v in h.variables if v in h.dims or v in named]
+                data_vars = [v for v in h.variables if v not in coords]
+                rows.append((p, coords, data_vars))
+            yield pd.DataFrame(rows, columns=["file", "coords", "data_vars"])
+
+    return files.repartition(max(1, min(len(paths), 64))).mapInPandas(
+        headers, "file string, coords array<string>, data_vars array<string>")

@@ -1,0 +1,93 @@
+"""Minimal classic NetCDF writer for tests, written from the format's published layout."""
+
+from __future__ import annotations
+
+import struct
+
+import numpy as np
+
+TYPE_CODES = {np.dtype("int8"): 1, np.dtype("int16"): 3, np.dtype("int32"): 4,
+              np.dtype("float32"): 5, np.dtype("float64"): 6}
+
+
+def _pad(b: bytes) -> bytes:
+    return b + b"\x00" * ((4 - len(b) % 4) % 4)
+
+
+def _name(s: str) -> bytes:
+    raw = s.encode()
+    return struct.pack(">i", len(raw)) + _pad(raw)
+
+
+def _attr_value(v) -> bytes:
+    if isinstance(v, str):
+        raw = v.encode()
+        return struct.pack(">ii", 2, len(raw)) + _pad(raw)
+    arr = np.atleast_1d(np.asarray(v))
+    if arr.dtype == np.dtype("int64"):
+        arr = arr.astype(np.int32)
+    code = TYPE_CODES[arr.dtype]
+    return struct.pack(">ii", code, arr.size) + _pad(arr.astype(arr.dtype.newbyteorder(">")).tobytes())
+
+
+def _attrs(attrs: dict) -> bytes:
+    if not attrs:
+        return b"\x00" * 8
+    out = struct.pack(">ii", 12, len(attrs))
+    for k, v in attrs.items():
+        out += _name(k) + _attr_value(v)
+    return out
+
+
+def write_classic(path: str, dims: list[tuple[str, int]], variables: list[tuple[str, list[str], np.ndarray, dict]],
+                  version: int = 1, record_dim: str | None = None) -> None:
+    """Write dims ``(name, length)`` and variables ``(name, dims, data, attrs)``.
+
+    ``record_dim`` makes that dimension unlimited: variables whose first
+    dimension it is are stored interleaved record by record.
+    """
+    dim_index = {n: i for i, (n, _) in enumerate(dims)}
+    lengths = dict(dims)
+    numrecs = lengths[record_dim] if record_dim else 0
+    header_dims = struct.pack(">ii", 10, len(dims)) + b"".join(
+        _name(n) + struct.pack(">i", 0 if n == record_dim else ln) for n, ln in dims)
+    off_fmt = ">q" if version == 2 else ">i"
+
+    def var_entries(begins):
+        out = struct.pack(">ii", 11, len(variables))
+        for (name, vdims, data, attrs), begin in zip(variables, begins):
+            data = np.asarray(data)
+            is_rec = bool(vdims) and vdims[0] == record_dim
+            per = data[0:1].nbytes if is_rec else data.nbytes
+            out += _name(name) + struct.pack(">i", len(vdims)) + b"".join(struct.pack(">i", dim_index[d]) for d in vdims)
+            out += _attrs(attrs) + struct.pack(">ii", TYPE_CODES[data.dtype], per + (4 - per % 4) % 4)
+            out += struct.pack(off_fmt, begin)
+        return out
+
+    head_fixed = b"CDF" + bytes([version]) + struct.pack(">i", numrecs) + header_dims + _attrs({})
+    header_len = len(head_fixed) + len(var_entries([0] * len(variables)))
+    begins, body, records = [], b"", []
+    pos = header_len
+    for name, vdims, data, attrs in variables:
+        data = np.asarray(data)
+        if vdims and vdims[0] == record_dim:
+            begins.append(None)
+            records.append(data)
+            continue
+        begins.append(pos)
+        chunk = _pad(data.astype(data.dtype.newbyteorder(">")).tobytes())
+        body += chunk
+        pos += len(chunk)
+    rec_begin = pos
+    rec_sizes = [len(_pad(r[0:1].astype(r.dtype.newbyteorder(">")).tobytes())) for r in records]
+    k = 0
+    for i, b in enumerate(begins):
+        if b is None:
+            begins[i] = rec_begin + sum(rec_sizes[:k])
+            k += 1
+    rec_body = b""
+    for i in range(numrecs):
+        for r in records:
+            rec_body += _pad(r[i:i + 1].astype(r.dtype.newbyteorder(">")).tobytes())
+    with open(path, "wb") as f:
+        f.write(head_fixed + var_entries(begins) + body + rec_body)

@@ -1,0 +1,117 @@
+"""Classic NetCDF files read as a Spark source: round trips, drifting names, packing, slabs."""
+
+import os
+import struct
+import tempfile
+
+import numpy as np
+import pytest
+
+from pluvio.sources.netcdf import audit_files, decode_times, read_grid, read_header
+from tests.netcdf_writer import write_classic
+
+
+def cube(nt=40, ny=3, nx=4, seed=1):
+    rng = np.random.default_rng(seed)
+    data = np.round(rng.gamma(0.5, 6.0, (nt, ny, nx)), 1).astype(np.float32)
+    data[rng.random(data.shape) < 0.05] = np.nan
+    lats = (np.arange(ny) * 0.25 - 0.125).astype(np.float64)
+    lons = (np.arange(nx) * 0.25 + 10.125).astype(np.float32)
+    return data, lats, lons
+
+
+def expected_rows(path, data, lats, lons, start="2012-01-01", step_days=1.0):
+    base = np.datetime64(start, "us")
+    rows = set()
+    for i in range(data.shape[0]):
+        t = (base + np.timedelta64(int(i * step_days * 86400e6), "us")).astype(object)
+        for j, la in enumerate(lats):
+            for k, lo in enumerate(lons):
+                v = data[i, j, k]
+                rows.add((path, t, float(la), float(lo), None if np.isnan(v) else float(v)))
+    return rows
+
+
+def got_rows(df):
+    return {(r["file"], r["time"], r["lat"], r["lon"], r["pr"]) for r in df.collect()}
+
+
+@pytest.mark.parametrize("chunk", [7, 50, 365])
+@pytest.mark.parametrize("version", [1, 2])
+def test_round_trip_any_slab_size(spark, chunk, version):
+    data, lats, lons = cube()
+    path = os.path.join(tempfile.mkdtemp(prefix="pluvio-nc-"), "rain_2012.nc")
+    times = np.arange(data.shape[0], dtype=np.float64) + 11688.0
+    write_classic(path, [("time", data.shape[0]), ("lat", len(lats)), ("lon", len(lons))], [
+        ("time", ["time"], times, {"units": "days since 1980-01-01 00:00:00", "calendar": "standard"}),
+        ("lat", ["lat"], lats, {}), ("lon", ["lon"], lons, {}),
+        ("pr", ["time", "lat", "lon"], data, {"units": "mm/day"}),
+    ], version=version)
+    df = read_grid(spark, path, time_chunk=chunk)
+    assert df.rdd.getNumPartitions() == -(-data.shape[0] // chunk)
+    assert got_rows(df) == expected_rows(path, data, lats, lons.astype(np.float64))
+
+
+def test_long_names_transposed_record_dim_and_packing(spark):
+    data, lats, lons = cube(nt=10)
+    folder = tempfile.mkdtemp(prefix="pluvio-nc-")
+    path = os.path.join(folder, "rain_2021.nc")
+    packed = np.where(np.isnan(data), -9999, np.rint(data * 10)).astype(np.int16)
+    # stored as (time, longitude, latitude) with time unlimited and hours as units
+    write_classic(path, [("time", 10), ("longitude", len(lons)), ("latitude", len(lats))], [
+        ("time", ["time"], np.arange(10, dtype=np.float64) * 24 + 12, {"units": "hours since 2021-01-01"}),
+        ("latitude", ["latitude"], lats, {}), ("longitude", ["longitude"], lons, {}),
+        ("pr", ["time", "longitude", "latitude"], np.transpose(packed, (0, 2, 1)).copy(),
+         {"_FillValue": np.int16(-9999), "scale_factor": 0.1, "add_offset": 0.0}),
+    ], record_dim="time")
+    got = got_rows(read_grid(spark, path, time_chunk=3))
+    unpacked = np.where(packed == -9999, np.nan, packed.astype(np.float64) * 0.1)
+    assert got == expected_rows(path, unpacked, lats, lons.astype(np.float64), start="2021-01-01T12:00:00")
+    audit = audit_files(spark, os.path.join(folder, "*.nc")).collect()
+    assert [(r["coords"], r["data_vars"]) for r in audit] == [(["time", "latitude", "longitude"], ["pr"])]
+
+
+def test_hand_assembled_file(spark):
+    """Two days, one latitude, two longitudes, assembled byte by byte from the format layout."""
+    def name(s):
+        return struct.pack(">i", len(s)) + s.encode() + b"\x00" * ((4 - len(s) % 4) % 4)
+
+    def text_attr(k, v):
+        return name(k) + struct.pack(">ii", 2, len(v)) + v.encode() + b"\x00" * ((4 - len(v) % 4) % 4)
+
+    header = b"CDF\x01" + struct.pack(">i", 0)
+    header += struct.pack(">ii", 10, 3) + name("time") + struct.pack(">i", 2) + name("lat") + \
+        struct.pack(">i", 1) + name("lon") + struct.pack(">i", 2)
+    header += b"\x00" * 8
+    var_specs = [("time", [0], [text_attr("units", "days since 2012-01-01")], 6, 16),
+                 ("lat", [1], [], 6, 8), ("lon", [2], [], 6, 16),
+                 ("pr", [0, 1, 2], [], 5, 16)]
+    body = struct.pack(">2d", 0.0, 1.0) + struct.pack(">d", 5.0) + struct.pack(">2d", 1.5, 2.5) + \
+        struct.pack(">4f", 0.0, 2.0, float("nan"), 7.25)
+    entries_len = 8
+    for vname, dimids, attrs, _, _ in var_specs:
+        entries_len += len(name(vname)) + 4 + 4 * len(dimids) + (8 + sum(len(a) for a in attrs)) + 12
+    begin = len(header) + entries_len
+    entries = struct.pack(">ii", 11, 4)
+    for vname, dimids, attrs, code, vsize in var_specs:
+        entries += name(vname) + struct.pack(">i", len(dimids)) + b"".join(struct.pack(">i", d) for d in dimids)
+        entries += (struct.pack(">ii", 12, len(attrs)) + b"".join(attrs)) if attrs else b"\x00" * 8
+        entries += struct.pack(">iii", code, vsize, begin)
+        begin += vsize
+    path = os.path.join(tempfile.mkdtemp(prefix="pluvio-nc-"), "hand.nc")
+    with open(path, "wb") as f:
+        f.write(header + entries + body)
+    assert read_header(path).dims == {"time": 2, "lat": 1, "lon": 2}
+    rows = sorted((r["time"].day, r["lon"], r["pr"]) for r in read_grid(spark, path).collect())
+    assert rows == [(1, 1.5, 0.0), (1, 2.5, 2.0), (2, 1.5, None), (2, 2.5, 7.25)]
+
+
+def test_rejects_hdf5_and_other_calendars(tmp_path):
+    p = tmp_path / "x.nc"
+    p.write_bytes(b"\x89HDF\r\n\x1a\n" + b"\x00" * 64)
+    with pytest.raises(ValueError, match="HDF5"):
+        read_header(str(p))
+    with pytest.raises(ValueError, match="calendar"):
+        decode_times(np.array([0.0]), "days since 2012-01-01", "noleap")
+    assert decode_times(np.array([11688.5]), "days since 1980-01-01", "gregorian")[0] == \
+        np.datetime64("2012-01-01T12:00:00")
