@@ -305,7 +305,17 @@ class GridDataSource(DataSource):
         return GridReader(self.options)
 
 
+def _ship_by_value() -> None:
+    """Pickle this module's classes and functions by value, so executors need not import pluvio."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def register(spark: SparkSession) -> None:
+    _ship_by_value()
     spark.dataSource.register(GridDataSource)
 
 
@@ -325,6 +335,7 @@ def audit_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Coordinate and data-variable names of each file, read from headers by executors."""
     if isinstance(paths, str):
         paths = expand_paths(paths)
+    _ship_by_value()
     files = spark.createDataFrame([(p,) for p in paths], "file string")
 
     def headers(batches):
