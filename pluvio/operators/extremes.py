@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.operators.quantile import CELL, cell_quantile
+from pluvio.operators.quantile import CELL, HOT_CELL_ROWS, cell_quantile, cell_sizes
 from pluvio.session import BROADCAST_MAX_ROWS
 
 def _value(col: str) -> Column:
@@ -40,18 +40,18 @@ def with_cell_threshold(obs: DataFrame, thresholds: DataFrame, cell: tuple[str,
 
 
 def cell_thresholded(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL,
-                     max_broadcast_cells: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                     max_broadcast_cells: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_CELL_ROWS) -> DataFrame:
     """``obs`` with the exact per-cell q-th percentile of the full period.
 
-    The field has one row per cell. Its size is checked first by counting
-    distinct cells (a map-side distinct over the two coordinate columns); up
-    to ``max_broadcast_cells`` it is broadcast, beyond that the join is a
-    sort-merge join on the cell. Either way the threshold field and the rows
-    it is joined to read the same de-duplicated observations (one exchange,
-    reused).
+    The field has one row per cell. One counting pass (``cell_sizes``) gives
+    the number of cells and any hot cells. Up to ``max_broadcast_cells`` cells
+    the field is broadcast, beyond that the join is a sort-merge join on the
+    cell. Hot cells get their percentile by distributed selection. The
+    threshold field and the rows it is joined to read the same de-duplicated
+    observations (one exchange, reused).
     """
-    cells = obs.select(*cell).distinct().limit(max_broadcast_cells + 1).count()
-    return with_cell_threshold(obs, cell_quantile(obs, q, col, cell), cell,
+    cells, hot = cell_sizes(obs, cell, hot_rows)
+    return with_cell_threshold(obs, cell_quantile(obs, q, col, cell, hot_cells=hot), cell,
                                broadcast=cells <= max_broadcast_cells)
 
 

@@ -160,18 +160,57 @@ def global_quantile(valid: DataFrame, q: float = 0.95, col: str = "pr", **kw) ->
     return spark.createDataFrame([(float(q), n, value)], "q double, n bigint, threshold double")
 
 
-def cell_quantile(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL) -> DataFrame:
+# A cell with more rows than this is a hot group: its percentile is selected
+# by distributed refinement instead of one aggregation buffer.
+HOT_CELL_ROWS = 5_000_000
+
+
+def cell_sizes(obs: DataFrame, cell: tuple[str, ...] = CELL, hot_rows: int = HOT_CELL_ROWS) -> tuple[int, list]:
+    """``(number of cells, cells with more than hot_rows rows)`` in one aggregation.
+
+    Rows are counted per cell with partial aggregation, so only per-cell
+    partial counts are shuffled; the hot list is at most rows / hot_rows long.
+    """
+    per_cell = obs.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"))
+    row = per_cell.agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.collect_list(F.when(F.col("_rows") > hot_rows, F.struct(*cell))).alias("hot"),
+    ).first()
+    return int(row["cells"]), [tuple(h) for h in row["hot"]]
+
+
+def cell_quantile(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL,
+                  hot_cells: list | None = None) -> DataFrame:
     """Exact q-th percentile over time per cell: ``*cell, n, threshold``.
 
     Every cell with an observation row appears; a cell without valid values
-    has ``n = 0`` and a NULL threshold. The ``percentile`` buffer of a cell
-    holds its distinct values only, and partial aggregation runs map-side.
+    has ``n = 0`` and a NULL threshold. Ordinary cells use Spark's
+    ``percentile`` (partial map-side; a cell's buffer holds its distinct
+    values). Cells listed in ``hot_cells`` (see ``cell_sizes``) are left out
+    of that aggregation and each gets ``exact_quantile`` over its own rows,
+    so no task ever holds a hot cell's values.
     """
     x = F.nanvl(F.col(col), F.lit(None).cast("double"))
-    return obs.groupBy(*cell).agg(
-        F.count(x).alias("n"),
-        F.percentile(x, F.lit(q)).alias("threshold"),
-    )
+
+    def aggregate(df: DataFrame) -> DataFrame:
+        return df.groupBy(*cell).agg(F.count(x).alias("n"), F.percentile(x, F.lit(q)).alias("threshold"))
+
+    if not hot_cells:
+        return aggregate(obs)
+    spark = obs.sparkSession
+    key_schema = ", ".join(f"{c} {obs.schema[c].dataType.simpleString()}" for c in cell)
+    hot = spark.createDataFrame(hot_cells, key_schema)
+    rows = []
+    for values in hot_cells:
+        cond = None
+        for c, v in zip(cell, values):
+            eq = F.col(c) == F.lit(v)
+            cond = eq if cond is None else cond & eq
+        n, value = exact_quantile(obs.where(cond), col, q)
+        rows.append((*values, n, value))
+    selected = spark.createDataFrame(rows, f"{key_schema}, n bigint, threshold double")
+    ordinary = aggregate(obs.join(F.broadcast(hot), list(cell), "left_anti"))
+    return ordinary.unionByName(selected)
 
 
 def mean_threshold(thresholds: DataFrame, col: str = "threshold") -> DataFrame:

@@ -23,8 +23,14 @@ def global_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     return qt.global_quantile(drop_missing(observations(spark, root)), q)
 
 
+def _cell_field(obs: DataFrame, q: float = Q) -> DataFrame:
+    """Per-cell thresholds with hot cells split out (see ``quantile.cell_sizes``)."""
+    _, hot = qt.cell_sizes(obs)
+    return qt.cell_quantile(obs, q, hot_cells=hot)
+
+
 def cell_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return qt.cell_quantile(observations(spark, root), q).select("lat", "lon", "n", "threshold")
+    return _cell_field(observations(spark, root), q).select("lat", "lon", "n", "threshold")
 
 
 def approx_global_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -36,7 +42,7 @@ def approx_cell_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFr
 
 
 def mean_cell_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return qt.mean_threshold(qt.cell_quantile(observations(spark, root), q))
+    return qt.mean_threshold(_cell_field(observations(spark, root), q))
 
 
 def attach_global_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -114,7 +120,7 @@ def histogram(spark: SparkSession, root: str, q: float = Q, bins: int = 60) -> D
 def histogram_first_steps(spark: SparkSession, root: str, n: int = 365, q: float = Q, bins: int = 60) -> DataFrame:
     """Histogram of the first ``n`` time steps, marked with the full-period mean cell threshold."""
     obs = observations(spark, root)
-    marker = qt.mean_threshold(qt.cell_quantile(obs, q)).first()["mean_threshold"]
+    marker = qt.mean_threshold(_cell_field(obs, q)).first()["mean_threshold"]
     sliced = drop_missing(first_steps(obs, n)).select("pr")
     return histogram_of(sliced, "pr", bins, marker)
 
@@ -129,7 +135,7 @@ def threshold_scope_comparison(spark: SparkSession, root: str, q: float = Q) ->
         F.count("pr").alias("valid_count"),
         F.count_if(F.coalesce(F.col("pr") > g, F.lit(False))).alias("global_events"),
         F.count_if(ex.is_event()).alias("cell_events"))
-    mean_threshold = qt.mean_threshold(qt.cell_quantile(obs, q)).select("mean_threshold").scalar()
+    mean_threshold = qt.mean_threshold(_cell_field(obs, q)).select("mean_threshold").scalar()
     rows = totals.select(F.explode(F.array(
         F.struct(F.lit("global").alias("scope"), g.alias("threshold"), F.col("global_events").alias("events"),
                  "valid_count"),

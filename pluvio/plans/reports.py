@@ -68,9 +68,16 @@ def dense_report(obs: DataFrame, out: str, q: float = Q, bins: int = 60, first_n
     """
     cached = obs.select("time", "lat", "lon", "pr", "year").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cells = write_table(cached.groupBy("lat", "lon").agg(
-            F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
-            F.count("pr").alias("n"), F.percentile("pr", F.lit(q)).alias("threshold")), f"{out}/cell_fields")
+        _, hot = qt.cell_sizes(cached)
+        stats = cached.groupBy("lat", "lon").agg(
+            F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"))
+        if hot:
+            field = stats.join(qt.cell_quantile(cached, q, hot_cells=hot), ["lat", "lon"])
+        else:
+            field = cached.groupBy("lat", "lon").agg(
+                F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
+                F.count("pr").alias("n"), F.percentile("pr", F.lit(q)).alias("threshold"))
+        cells = write_table(field, f"{out}/cell_fields")
         mean_threshold = cells.agg(F.avg("threshold")).first()[0]
         yearly = ex.with_cell_threshold(cached, cells, broadcast=cells.count() <= BROADCAST_MAX_ROWS).groupBy("year").agg(
             F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
