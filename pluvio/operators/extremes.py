@@ -40,7 +40,8 @@ def with_cell_threshold(obs: DataFrame, thresholds: DataFrame, cell: tuple[str,
 
 
 def cell_thresholded(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL,
-                     max_broadcast_cells: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_CELL_ROWS) -> DataFrame:
+                     max_broadcast_cells: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_CELL_ROWS,
+                     sizing: DataFrame | None = None) -> DataFrame:
     """``obs`` with the exact per-cell q-th percentile of the full period.
 
     The field has one row per cell. One counting pass (``cell_sizes``) gives
@@ -48,9 +49,11 @@ def cell_thresholded(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tup
     the field is broadcast, beyond that the join is a sort-merge join on the
     cell. Hot cells get their percentile by distributed selection. The
     threshold field and the rows it is joined to read the same de-duplicated
-    observations (one exchange, reused).
+    observations (one exchange, reused). ``sizing`` may give the same rows
+    before de-duplication: its per-cell counts are upper bounds, enough to
+    find hot cells, and counting them needs no de-duplication shuffle.
     """
-    cells, hot = cell_sizes(obs, cell, hot_rows)
+    cells, hot = cell_sizes(obs if sizing is None else sizing, cell, hot_rows)
     return with_cell_threshold(obs, cell_quantile(obs, q, col, cell, hot_cells=hot), cell,
                                broadcast=cells <= max_broadcast_cells)
 
@@ -89,11 +92,11 @@ def extreme_summary(obs: DataFrame, threshold: float | None, col: str = "pr") ->
 
 
 def extremes_by_cell(obs: DataFrame, global_threshold: float | None, q: float = 0.95, col: str = "pr",
-                     cell: tuple[str, ...] = CELL) -> DataFrame:
+                     cell: tuple[str, ...] = CELL, sizing: DataFrame | None = None) -> DataFrame:
     """Per cell: valid days, both thresholds, events under each and their shares."""
     x = _value(col)
     g = F.lit(global_threshold).cast("double")
-    withcell = cell_thresholded(obs, q, col, cell)
+    withcell = cell_thresholded(obs, q, col, cell, sizing=sizing)
     agg = withcell.groupBy(*cell).agg(
         F.count(x).alias("valid_days"),
         F.first("threshold", ignorenulls=True).alias("cell_threshold"),

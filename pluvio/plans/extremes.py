@@ -9,7 +9,7 @@ from pluvio.operators import extremes as ex
 from pluvio.operators import quantile as qt
 from pluvio.operators.histogram import histogram as histogram_of
 from pluvio.operators.slicing import first_steps
-from pluvio.sources.decode import drop_missing, observations
+from pluvio.sources.decode import drop_missing, observation_rows, observations
 
 Q = 0.95
 EVENT_COLUMNS = ["file_id", "time", "lat", "lon", "pr", "year", "threshold"]
@@ -23,14 +23,19 @@ def global_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     return qt.global_quantile(drop_missing(observations(spark, root)), q)
 
 
-def _cell_field(obs: DataFrame, q: float = Q) -> DataFrame:
-    """Per-cell thresholds with hot cells split out (see ``quantile.cell_sizes``)."""
-    _, hot = qt.cell_sizes(obs)
+def _cell_field(obs: DataFrame, rows: DataFrame, q: float = Q) -> DataFrame:
+    """Per-cell thresholds, hot cells (found on the rows before de-duplication) split out."""
+    _, hot = qt.cell_sizes(rows)
     return qt.cell_quantile(obs, q, hot_cells=hot)
 
 
+def _thresholded(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
+    return ex.cell_thresholded(observations(spark, root), q, sizing=observation_rows(spark, root))
+
+
 def cell_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return _cell_field(observations(spark, root), q).select("lat", "lon", "n", "threshold")
+    return _cell_field(observations(spark, root), observation_rows(spark, root), q).select(
+        "lat", "lon", "n", "threshold")
 
 
 def approx_global_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -42,7 +47,7 @@ def approx_cell_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFr
 
 
 def mean_cell_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return qt.mean_threshold(_cell_field(observations(spark, root), q))
+    return qt.mean_threshold(_cell_field(observations(spark, root), observation_rows(spark, root), q))
 
 
 def attach_global_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -52,7 +57,7 @@ def attach_global_threshold(spark: SparkSession, root: str, q: float = Q) -> Dat
 
 
 def attach_cell_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return ex.cell_thresholded(observations(spark, root), q).select(
+    return _thresholded(spark, root, q).select(
         "file_id", "time", "lat", "lon", "pr", "threshold")
 
 
@@ -63,7 +68,7 @@ def extreme_events(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
 
 
 def extreme_events_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return ex.exceedances(ex.cell_thresholded(observations(spark, root), q)).select(*EVENT_COLUMNS)
+    return ex.exceedances(_thresholded(spark, root, q)).select(*EVENT_COLUMNS)
 
 
 def extreme_mask(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -79,7 +84,7 @@ def extreme_summary(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
 
 
 def extreme_total_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    flagged = ex.cell_thresholded(observations(spark, root), q)
+    flagged = _thresholded(spark, root, q)
     return flagged.agg(F.count_if(ex.is_event()).alias("event_count"))
 
 
@@ -94,16 +99,16 @@ def extremes_by_year_dense(spark: SparkSession, root: str, q: float = Q) -> Data
 
 
 def extremes_by_year_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return ex.event_counts(ex.cell_thresholded(observations(spark, root), q), ["year"])
+    return ex.event_counts(_thresholded(spark, root, q), ["year"])
 
 
 def extremes_by_cell_year(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return ex.event_counts(ex.cell_thresholded(observations(spark, root), q), ["lat", "lon", "year"])
+    return ex.event_counts(_thresholded(spark, root, q), ["lat", "lon", "year"])
 
 
 def extremes_by_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     obs = observations(spark, root)
-    return ex.extremes_by_cell(obs, _global_threshold(drop_missing(obs), q), q)
+    return ex.extremes_by_cell(obs, _global_threshold(drop_missing(obs), q), q, sizing=observation_rows(spark, root))
 
 
 def mean_extremes_per_year(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -120,7 +125,7 @@ def histogram(spark: SparkSession, root: str, q: float = Q, bins: int = 60) -> D
 def histogram_first_steps(spark: SparkSession, root: str, n: int = 365, q: float = Q, bins: int = 60) -> DataFrame:
     """Histogram of the first ``n`` time steps, marked with the full-period mean cell threshold."""
     obs = observations(spark, root)
-    marker = qt.mean_threshold(_cell_field(obs, q)).first()["mean_threshold"]
+    marker = qt.mean_threshold(_cell_field(obs, observation_rows(spark, root), q)).first()["mean_threshold"]
     sliced = drop_missing(first_steps(obs, n)).select("pr")
     return histogram_of(sliced, "pr", bins, marker)
 
@@ -128,14 +133,15 @@ def histogram_first_steps(spark: SparkSession, root: str, n: int = 365, q: float
 def threshold_scope_comparison(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     """Global percentile against the mean of per-cell percentiles, with the events each scope gives."""
     obs = observations(spark, root)
+    stored = observation_rows(spark, root)
     threshold = _global_threshold(drop_missing(obs), q)
-    flagged = ex.cell_thresholded(obs, q)
+    flagged = ex.cell_thresholded(obs, q, sizing=stored)
     g = F.lit(threshold).cast("double")
     totals = flagged.agg(
         F.count("pr").alias("valid_count"),
         F.count_if(F.coalesce(F.col("pr") > g, F.lit(False))).alias("global_events"),
         F.count_if(ex.is_event()).alias("cell_events"))
-    mean_threshold = qt.mean_threshold(_cell_field(obs, q)).select("mean_threshold").scalar()
+    mean_threshold = qt.mean_threshold(_cell_field(obs, stored, q)).select("mean_threshold").scalar()
     rows = totals.select(F.explode(F.array(
         F.struct(F.lit("global").alias("scope"), g.alias("threshold"), F.col("global_events").alias("events"),
                  "valid_count"),

@@ -9,7 +9,7 @@ from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
 from pluvio.operators.quantile import cell_quantile, cell_sizes
 from pluvio.session import output_dir
-from pluvio.sources.decode import drop_missing, observations, read_table
+from pluvio.sources.decode import drop_missing, observation_rows, observations, read_table
 from pluvio.sources.sinks import write_table
 
 STAT_COLUMNS = ["lat", "lon", "avg_precipitation", "max_precipitation"]
@@ -51,7 +51,7 @@ def align_fields(spark: SparkSession, root: str) -> DataFrame:
     x = F.col("pr")
     mean_field = obs.groupBy("lat", "lon").agg(F.avg(x).alias("avg_precipitation"))
     max_field = obs.groupBy("lat", "lon").agg(F.max(x).alias("max_precipitation"))
-    _, hot = cell_sizes(obs)
+    _, hot = cell_sizes(observation_rows(spark, root))
     threshold_field = cell_quantile(obs, hot_cells=hot).select("lat", "lon", "threshold")
     return sp.align([mean_field, max_field, threshold_field]).select(
         "lat", "lon", "avg_precipitation", "max_precipitation", "threshold")

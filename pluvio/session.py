@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join if it is proven to hold at most ``max_rows`` rows.
 
     The check runs ``limit(max_rows + 1).count()``, which stops reading early on
-    large inputs. Beyond the bound the join is left to the planner (sort-merge
-    join, or a runtime broadcast chosen by adaptive execution).
+    large inputs; its answer is remembered per plan (``semanticHash``) for the
+    session, since the catalogue it is used on does not grow. Beyond the bound
+    the join is left to the planner (sort-merge join, or a runtime broadcast
+    chosen by adaptive execution).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

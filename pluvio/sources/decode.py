@@ -117,5 +117,15 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return decode_observations(values, files)
 
 
+def observation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded observations with repeated rows kept as stored (no de-duplication shuffle).
+
+    Counts per group over these rows are upper bounds of the de-duplicated
+    counts, which is what size checks need.
+    """
+    values, files = read_collection(spark, root)
+    return decode_observations(values, files, distinct=False)
+
+
 def valid_observations(spark: SparkSession, root: str) -> DataFrame:
     return drop_missing(observations(spark, root))
