@@ -14,7 +14,7 @@ from pluvio.operators.histogram import histogram
 from pluvio.operators.slicing import first_steps
 from pluvio.session import BROADCAST_MAX_ROWS, output_dir
 from pluvio.sources.decode import drop_missing, observations
-from pluvio.sources.sinks import write_results, write_table
+from pluvio.sources.sinks import write_results, write_table, write_tables
 
 Q = 0.95
 
@@ -44,7 +44,7 @@ def climate_report(valid: DataFrame, out: str, q: float = Q, bins: int = 60) ->
         report = yearly_events.join(trend_cols, "year", "left").select(
             "year", "avg_precipitation", "max_precipitation", "trend_avg", "trend_max",
             F.lit(threshold).cast("double").alias("threshold"), "extreme_event_count")
-        write_results({
+        write_tables({
             "spatial_stats": sp.spatial_stats(cached),
             "yearly_stats": yearly,
             "linear_trend": tm.linear_trend(yearly).select("series", *tm.FIT_COLUMNS),
@@ -85,7 +85,7 @@ def dense_report(obs: DataFrame, out: str, q: float = Q, bins: int = 60, first_n
         report = write_table(yearly.withColumn("mean_threshold", F.lit(mean_threshold).cast("double")),
                              f"{out}/report")
         sliced = drop_missing(first_steps(cached, first_n)).select("pr")
-        write_results({
+        write_tables({
             "spatial_stats_dense": cells.select("lat", "lon", "avg_precipitation", "max_precipitation"),
             "cell_quantile": cells.select("lat", "lon", "n", "threshold"),
             "histogram_first_steps": histogram(sliced, "pr", bins, mean_threshold),
