@@ -2,7 +2,7 @@
 
 A classic NetCDF file is a header (dimensions, attributes, variables and
 their byte offsets) followed by big-endian arrays, so a task can seek to
-its own slab of time steps and read it with NumPy. The driver only lists
+its own slab of time steps and read it with NumPy. Spark's driver only lists
 files and parses their headers to plan partitions of ``time_chunk`` steps;
 executors read slabs and yield Arrow batches of long rows
 ``file, time, lat, lon, pr`` decoded with the CF attributes of the variable
