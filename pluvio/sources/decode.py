@@ -127,5 +127,17 @@ def observation_rows(spark: SparkSession, root: str) -> DataFrame:
     return decode_observations(values, files, distinct=False)
 
 
+def stored_observations(spark: SparkSession, path: str, years=None) -> DataFrame:
+    """Observations stored by the ingest job (decoded, de-duplicated, partitioned by year).
+
+    Analyses over this table need no decoding and no de-duplication shuffle;
+    a ``years`` filter prunes whole partitions.
+    """
+    df = spark.read.parquet(path)
+    if years is not None:
+        df = df.where(F.col("year").isin([int(y) for y in years]))
+    return df.select(*OBSERVATION_COLUMNS)
+
+
 def valid_observations(spark: SparkSession, root: str) -> DataFrame:
     return drop_missing(observations(spark, root))

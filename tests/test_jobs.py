@@ -46,6 +46,22 @@ def test_ingest_rerun_keeps_one_copy(spark, root):
     assert partitions and all(d.startswith("year=") for d in partitions)
 
 
+def test_stored_table_feeds_the_analyses(spark, root):
+    from pluvio.operators.spatial import spatial_stats
+    from pluvio.sources.decode import stored_observations
+
+    out = os.path.join(fresh("ingest"), "obs")
+    collection.ingest_grid_collection(spark, root, out=out)
+    stored = stored_observations(spark, out, years=[2014, 2015])
+    assert stored.columns == ["file_id", "time", "lat", "lon", "pr", "year"]
+    plan = stored._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
+    assert pruned and "year" in pruned[0]
+    direct = collection.decoded_observations(spark, root).where("year IN (2014, 2015)")
+    assert sorted(spatial_stats(stored).collect()) == sorted(spatial_stats(direct).collect())
+
+
 def test_listed_twice_gives_rows_twice(spark, root):
     once = collection.union_years(spark, root, years=[2013]).count()
     assert collection.union_years(spark, root, years=[2013, 2013]).count() == 2 * once

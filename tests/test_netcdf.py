@@ -108,6 +108,7 @@ def test_hand_assembled_file(spark):
 
 def test_rejects_hdf5_and_other_calendars(tmp_path):
     p = tmp_path / "x.nc"
+    # made-up file for the test: an HDF5 signature followed by zeros
     p.write_bytes(b"\x89HDF\r\n\x1a\n" + b"\x00" * 64)
     with pytest.raises(ValueError, match="HDF5"):
         read_header(str(p))
