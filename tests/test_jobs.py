@@ -13,6 +13,7 @@ from pluvio.plans import collection, reports, spatial, trends
 from pluvio.sources import collection as col
 from pluvio.sources.decode import decode_observations, read_collection
 from pluvio.streaming.yearly import run_yearly_stream
+from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
 
@@ -59,7 +60,8 @@ def test_stored_table_feeds_the_analyses(spark, root):
     pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
     assert pruned and "year" in pruned[0]
     direct = collection.decoded_observations(spark, root).where("year IN (2014, 2015)")
-    assert sorted(spatial_stats(stored).collect()) == sorted(spatial_stats(direct).collect())
+    expected = spatial_stats(direct)
+    assert_same_rows(spatial_stats(stored), expected.columns, expected.collect())
 
 
 def test_listed_twice_gives_rows_twice(spark, root):
