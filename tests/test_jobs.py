@@ -142,3 +142,14 @@ def test_keep_empty_groups(spark, root):
     dense = sp.spatial_stats(obs, keep_empty=True)
     missing = sp.missing_cells(obs)
     assert dense.where("avg_precipitation IS NULL").count() == missing.count() > 0
+
+
+@pytest.mark.parametrize("calendar,units,message", [
+    ("noleap", "days since 1980-01-01", "unsupported calendar"),
+    ("standard", "fortnights since 1980-01-01", "unreadable time units"),
+])
+def test_decode_rejects_other_calendars_and_units(spark, root, calendar, units, message):
+    values, files = read_collection(spark, root)
+    bad = files.withColumn("calendar", F.lit(calendar)).withColumn("time_units", F.lit(units))
+    with pytest.raises(Exception, match=message):
+        decode_observations(values, bad).agg(F.count("pr")).collect()
