@@ -42,12 +42,21 @@ class _Selector:
         self.buckets = buckets
         self.finish_rows = finish_rows
 
+    def _scale(self, lo: float, hi: float) -> float | None:
+        """Buckets per unit of half-values in [lo, hi]; None when the width cannot be bucketed."""
+        if hi <= lo:
+            return None
+        scale = self.buckets / (hi / 2 - lo / 2)
+        return scale if math.isfinite(scale) and scale > 0 else None
+
     def _pass(self, lo: float, hi: float) -> list[tuple[int, int, float, float]]:
         """(bucket, count, min, max) over all values; -1 below ``lo``, ``buckets`` above ``hi``."""
         x = F.col("v")
         nb = self.buckets
-        if hi > lo:
-            inside = F.least(F.floor((x - F.lit(lo)) * F.lit(nb / (hi - lo))), F.lit(nb - 1))
+        scale = self._scale(lo, hi)
+        if scale is not None:
+            # half-values keep hi - lo finite for any pair of doubles
+            inside = F.least(F.floor((x / 2 - F.lit(lo / 2)) * F.lit(scale)), F.lit(nb - 1))
         else:
             inside = F.lit(0)
         bucket = F.when(x < F.lit(lo), F.lit(-1)).when(x > F.lit(hi), F.lit(nb)).otherwise(inside).cast("int")
@@ -86,7 +95,8 @@ class _Selector:
                             found[r] = bmin
                         elif r == c + n - 1:
                             found[r] = bmax
-                        elif n <= self.finish_rows:
+                        elif n <= self.finish_rows or self._scale(bmin, bmax) is None:
+                            # few values, or an interval too narrow to split: list its distinct values
                             found[r] = self._finish(bmin, bmax, c, r)
                         else:
                             pending[r] = (bmin, bmax)

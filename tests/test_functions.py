@@ -95,6 +95,16 @@ def test_exact_quantile_matches_numpy(spark, xs, q):
     assert value == pytest.approx(float(np.quantile(np.array(xs), q)), rel=1e-12, abs=1e-9)
 
 
+@pytest.mark.parametrize("xs", [
+    [-1.7e308, 1.7e308, 0.0, 5.0],
+    [5e-324, 1e-323, 0.0, 2e-323, 3e-323, 1e-300],
+    [1.0, 1.0 + 2.2e-16, 1.0 + 4.4e-16, 1.0 + 6.6e-16, 2.0],
+])
+def test_exact_quantile_extreme_doubles(spark, xs, q=0.5):
+    n, value = qt.exact_quantile(values_df(spark, xs), "pr", q, buckets=4, finish_rows=1, persist=False)
+    assert value == pytest.approx(float(np.quantile(np.array(xs), q)), rel=1e-12, abs=0)
+
+
 def test_exact_quantile_equals_percentile(spark):
     rng = np.random.default_rng(7)
     xs = np.round(rng.gamma(0.4, 8.0, 20000), 1).tolist()
