@@ -36,6 +36,7 @@ ANALYSES = {
     "cell_yearly_stats": spatial.cell_yearly_stats,
     "geocode_cells_job": spatial.geocode_cells_job,
     "labelled_head_cells": spatial.labelled_head_cells,
+    "reverse_geocode": spatial.labelled_cells,
     "yearly_stats": trends.yearly_stats,
     "linear_trend": trends.linear_trend,
     "trend_fitted": trends.trend_fitted,
