@@ -153,3 +153,17 @@ def test_decode_rejects_other_calendars_and_units(spark, root, calendar, units,
     bad = files.withColumn("calendar", F.lit(calendar)).withColumn("time_units", F.lit(units))
     with pytest.raises(Exception, match=message):
         decode_observations(values, bad).agg(F.count("pr")).collect()
+
+
+def test_ingest_rerun_after_a_stop_part_way(spark, root):
+    out = os.path.join(fresh("ingest"), "obs")
+    expected = collection.ingest_grid_collection(spark, root, out=out).count()
+    # a stop part way through an earlier run: a stray copy of one year's file and a staging folder
+    year_dir = os.path.join(out, "year=2014")
+    part = next(f for f in os.listdir(year_dir) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(year_dir, part), os.path.join(year_dir, "part-stale-copy.parquet"))
+    os.makedirs(os.path.join(out, "_temporary", "0"), exist_ok=True)
+    assert spark.read.parquet(out).count() > expected
+    again = collection.ingest_grid_collection(spark, root, out=out)
+    assert again.count() == expected == spark.read.parquet(out).count()
+    assert again.groupBy("file_id", "time", "lat", "lon").count().where("count > 1").count() == 0
