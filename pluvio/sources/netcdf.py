@@ -9,7 +9,8 @@ executors read slabs and yield Arrow batches of long rows
 (``_FillValue``/``missing_value``, ``scale_factor``, ``add_offset``) and of
 the time axis (``units``, ``calendar``). Coordinate names ``latitude`` and
 ``longitude`` are read as ``lat`` and ``lon``. Files in the HDF5-based
-NetCDF-4 format are rejected with a clear error.
+NetCDF-4 format are rejected with a clear error. Tasks open files with the
+executor's own file system, so paths must be visible to every executor.
 """
 
 from __future__ import annotations
