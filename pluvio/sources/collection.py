@@ -95,13 +95,17 @@ def ingest(grid_values: DataFrame, grid_files: DataFrame, out: str, years: Itera
     stored once and missing values stay as NULL rows. The write uses dynamic
     partition overwrite: a rerun, also after a stop part way, replaces the
     partitions it writes instead of appending, so no file's rows are stored
-    twice or lost. Rows are sorted by cell and time inside each output task so
-    row-group statistics prune later cell and time filters.
+    twice or lost. A rebalance on ``year`` gives each write task rows of one
+    year in chunks of the advisory partition size (adaptive execution splits
+    a large year over many tasks), so each year is stored as files of a
+    useful size rather than one small file per task and year; inside a task
+    rows are sorted by cell and time so row-group statistics prune later cell
+    and time filters.
     """
     years = sorted({int(y) for y in years})
     check_years(grid_files, years)
     obs = decode_observations(grid_values, files_for_years(grid_files, years))
-    (obs.sortWithinPartitions("year", "lat", "lon", "time")
+    (obs.hint("rebalance", "year").sortWithinPartitions("year", "lat", "lon", "time")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("year").parquet(out))
     stored = obs.sparkSession.read.parquet(out)
