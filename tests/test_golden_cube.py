@@ -128,3 +128,14 @@ def test_hot_cells_take_the_distributed_path(cube):
     counts = {r["year"]: r["extreme_event_count"] for r in
               ex.event_counts(ex.cell_thresholded(cube, hot_rows=1), ["year"]).collect()}
     assert counts == {2012: 1, 2013: 0, 2014: 0, 2015: 1}
+
+
+def test_paths_beyond_the_broadcast_bounds(cube, spark):
+    from pluvio.session import broadcast_if_small
+
+    joined = ex.cell_thresholded(cube, max_broadcast_cells=0)
+    counts = {r["year"]: r["extreme_event_count"] for r in ex.event_counts(joined, ["year"]).collect()}
+    assert counts == {2012: 1, 2013: 0, 2014: 0, 2015: 1}
+    three = spark.range(3)
+    assert "broadcast" not in str(broadcast_if_small(three, max_rows=2)._jdf.queryExecution().analyzed()).lower()
+    assert "broadcast" in str(broadcast_if_small(three, max_rows=3)._jdf.queryExecution().analyzed()).lower()
