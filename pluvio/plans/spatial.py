@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.operators import climatology as cl
 from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
 from pluvio.operators.quantile import cell_quantile, cell_sizes
@@ -57,6 +58,14 @@ def align_fields(spark: SparkSession, root: str) -> DataFrame:
         "lat", "lon", "avg_precipitation", "max_precipitation", "threshold")
 
 
+def annual_totals(spark: SparkSession, root: str) -> DataFrame:
+    return cl.annual_totals(observations(spark, root))
+
+
+def seasonal_stats(spark: SparkSession, root: str) -> DataFrame:
+    return cl.seasonal_stats(observations(spark, root))
+
+
 def missing_cells(spark: SparkSession, root: str) -> DataFrame:
     return sp.missing_cells(observations(spark, root))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.numeric import fixed_decimals, grouped_integer
+from pluvio.operators import climatology as cl
 from pluvio.operators import temporal as tm
 from pluvio.operators.extremes import with_global_threshold
 from pluvio.operators.quantile import exact_quantile
@@ -20,6 +21,10 @@ def yearly_stats(spark: SparkSession, root: str) -> DataFrame:
     return _yearly(spark, root)
 
 
+def area_weighted_yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+    return cl.area_weighted_yearly_stats(drop_missing(observations(spark, root)))
+
+
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
     return tm.linear_trend(_yearly(spark, root)).select("series", *tm.FIT_COLUMNS)
 

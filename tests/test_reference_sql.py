@@ -33,11 +33,14 @@ ANALYSES = {
     "round_stats": spatial.round_stats,
     "align_fields": spatial.align_fields,
     "missing_cells": spatial.missing_cells,
+    "annual_totals": spatial.annual_totals,
+    "seasonal_stats": spatial.seasonal_stats,
     "cell_yearly_stats": spatial.cell_yearly_stats,
     "geocode_cells_job": spatial.geocode_cells_job,
     "labelled_head_cells": spatial.labelled_head_cells,
     "reverse_geocode": spatial.labelled_cells,
     "yearly_stats": trends.yearly_stats,
+    "area_weighted_yearly_stats": trends.area_weighted_yearly_stats,
     "linear_trend": trends.linear_trend,
     "trend_fitted": trends.trend_fitted,
     "trend_residuals": trends.trend_residuals,
