@@ -9,6 +9,7 @@ from pluvio.operators import extremes as ex
 from pluvio.operators import quantile as qt
 from pluvio.operators.histogram import histogram as histogram_of
 from pluvio.operators.slicing import first_steps
+from pluvio.operators.spells import exceedance_spells
 from pluvio.sources.decode import drop_missing, observation_rows, observations
 
 Q = 0.95
@@ -148,3 +149,8 @@ def threshold_scope_comparison(spark: SparkSession, root: str, q: float = Q) ->
         F.struct(F.lit("cell").alias("scope"), mean_threshold.alias("threshold"),
                  F.col("cell_events").alias("events"), "valid_count"))).alias("r")).select("r.*")
     return rows.withColumn("event_percent", F.try_divide(F.col("events") * F.lit(100.0), F.col("valid_count")))
+
+
+def cell_exceedance_spells(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
+    """Runs of consecutive days above each cell's own full-period q-th percentile."""
+    return exceedance_spells(_thresholded(spark, root, q))

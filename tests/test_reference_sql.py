@@ -61,6 +61,7 @@ ANALYSES = {
     "extremes_by_year_cell": extremes.extremes_by_year_cell,
     "extremes_by_cell_year": extremes.extremes_by_cell_year,
     "extremes_by_cell": extremes.extremes_by_cell,
+    "cell_exceedance_spells": extremes.cell_exceedance_spells,
     "mean_extremes_per_year": extremes.mean_extremes_per_year,
     "histogram": extremes.histogram,
     "histogram_first_steps": extremes.histogram_first_steps,
