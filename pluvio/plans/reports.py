@@ -106,18 +106,28 @@ def dense_report_job(spark: SparkSession, root: str, q: float = Q, out: str | No
     return dense_report(observations(spark, root), out, q)
 
 
-def write_result_tables(spark: SparkSession, root: str, q: float = Q, out: str | None = None) -> DataFrame:
-    """Write the six main result tables under one folder and report their row counts."""
-    from pluvio.plans import extremes as pe
-    from pluvio.plans import spatial as ps
-    from pluvio.plans import trends as pt
-
+def write_result_tables(spark: SparkSession, root: str, q: float = Q, bins: int = 60,
+                        out: str | None = None) -> DataFrame:
+    """Write the six main result tables under one folder and report their row counts.
+
+    The valid observations are decoded and de-duplicated once and cached for
+    all six tables; the global percentile (and the histogram range from its
+    first pass) is computed once, and the tables are written by concurrent
+    jobs.
+    """
     out = out or output_dir(spark, "write_results", root)
-    return write_results({
-        "spatial_stats": ps.spatial_stats(spark, root),
-        "yearly_stats": pt.yearly_stats(spark, root),
-        "linear_trend": pt.linear_trend(spark, root),
-        "extreme_summary": pe.extreme_summary(spark, root, q),
-        "extremes_by_year": pe.extremes_by_year(spark, root, q),
-        "histogram": pe.histogram(spark, root, q),
-    }, out)
+    valid = drop_missing(observations(spark, root)).select("lat", "lon", "pr", "year").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, lo, hi, threshold = qt.quantile_summary(valid, "pr", q, persist=False)
+        yearly = tm.yearly_stats(valid)
+        return write_results({
+            "spatial_stats": sp.spatial_stats(valid),
+            "yearly_stats": yearly,
+            "linear_trend": tm.linear_trend(yearly).select("series", *tm.FIT_COLUMNS),
+            "extreme_summary": ex.extreme_summary(valid, threshold),
+            "extremes_by_year": ex.event_counts(ex.with_global_threshold(valid, threshold), ["year"], keep_empty=False),
+            "histogram": histogram(valid, "pr", bins, threshold, value_range_=(lo, hi)),
+        }, out)
+    finally:
+        valid.unpersist()
