@@ -50,8 +50,9 @@ def climate_report(valid: DataFrame, out: str, q: float = Q, bins: int = 60) ->
             "linear_trend": tm.linear_trend(yearly).select("series", *tm.FIT_COLUMNS),
             "extreme_summary": ex.extreme_summary(cached, threshold),
             "histogram": histogram(cached, "pr", bins, threshold, value_range_=(lo, hi)),
+            "report": report,
         }, out)
-        return write_table(report, f"{out}/report")
+        return valid.sparkSession.read.parquet(f"{out}/report")
     finally:
         cached.unpersist()
 
@@ -78,8 +79,8 @@ def dense_report(obs: DataFrame, out: str, q: float = Q, bins: int = 60, first_n
                 F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
                 F.count("pr").alias("n"), F.percentile("pr", F.lit(q)).alias("threshold"))
         cells = write_table(field, f"{out}/cell_fields")
-        mean_threshold = cells.agg(F.avg("threshold")).first()[0]
-        yearly = ex.with_cell_threshold(cached, cells, broadcast=cells.count() <= BROADCAST_MAX_ROWS).groupBy("year").agg(
+        mean_threshold, n_cells = cells.agg(F.avg("threshold"), F.count(F.lit(1))).first()
+        yearly = ex.with_cell_threshold(cached, cells, broadcast=n_cells <= BROADCAST_MAX_ROWS).groupBy("year").agg(
             F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
             F.count_if(ex.is_event()).alias("extreme_event_count"))
         report = write_table(yearly.withColumn("mean_threshold", F.lit(mean_threshold).cast("double")),

@@ -59,10 +59,12 @@ def align_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annual_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rainfall total per cell and year, with valid and missing day counts."""
     return cl.annual_totals(observations(spark, root))
 
 
 def seasonal_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, maximum, valid days, total and share of the cell total per cell and season."""
     return cl.seasonal_stats(observations(spark, root))
 
 

@@ -22,6 +22,7 @@ def yearly_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_weighted_yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean weighted by cos(latitude) cell area, next to the unweighted mean and maximum."""
     return cl.area_weighted_yearly_stats(drop_missing(observations(spark, root)))
 
 
