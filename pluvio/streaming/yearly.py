@@ -2,8 +2,8 @@
 
 Rows are read with Structured Streaming's file source, de-duplicated on
 (file_id, t, lat, lon) with the de-duplication state kept in the checkpoint,
-joined to the static file catalogue (a stream-static broadcast join),
-decoded and aggregated per year. No watermark is set: late rows of any year
+joined to the static file catalogue (a stream-static join, broadcast after a
+row-count check), decoded and aggregated per year. No watermark is set: late rows of any year
 still count and no year is closed early, so the de-duplication state holds
 every key seen; the checkpoint makes a restart neither lose nor double-count
 rows. Each micro-batch replaces the yearly table with the current totals.
@@ -14,15 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.sources.decode import VALUE_KEY, decoded_value, file_catalog
 from pluvio.functions.time import decode_time
+from pluvio.session import broadcast_if_small
+from pluvio.sources.decode import VALUE_KEY, decoded_value, file_catalog
 
 VALUE_SCHEMA = "file_id bigint, t double, lat double, lon double, raw float"
 
 
 def yearly_stream(values: DataFrame, grid_files: DataFrame) -> DataFrame:
     """Streaming aggregate ``year, valid_count, avg_precipitation, max_precipitation``."""
-    catalog = F.broadcast(file_catalog(grid_files))
+    catalog = broadcast_if_small(file_catalog(grid_files))
     distinct = values.dropDuplicates(list(VALUE_KEY))
     decoded = distinct.join(catalog, "file_id").select(
         F.year(decode_time(F.col("t"), F.col("step_micros"), F.col("reference"))).cast("int").alias("year"),
