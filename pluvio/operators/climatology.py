@@ -1,13 +1,16 @@
-"""Rainfall climatology: annual totals, seasonal statistics and area-weighted yearly means.
+"""Rainfall climatology: annual totals, seasonal statistics, area-weighted yearly means and
+yearly precipitation indices per cell.
 
-Every operator here is one aggregation over observation rows: partial
+The totals and statistics are aggregations over observation rows: partial
 aggregates are built map-side and only they are shuffled, so a large group
 (a wet year, a cell with a long series) never reaches one task as raw rows.
+Multi-day totals use windows over bounded blocks of dates, never over a
+cell's whole series.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = ("lat", "lon")
@@ -97,3 +100,76 @@ def area_weighted_yearly_stats(valid: DataFrame, col: str = "pr", lat: str = "la
         F.max(x).alias("max_precipitation"),
         F.count(x).alias("valid_count"),
     )
+
+
+# A wet day has at least this much rain (mm); heavy and very heavy days reach the two fixed marks.
+WET_DAY_MM = 1.0
+HEAVY_DAY_MM = (10.0, 20.0)
+BLOCK_DAYS = 512
+
+
+def rolling_day_totals(valid: DataFrame, days: int = 5, col: str = "pr", time: str = "time",
+                       cell: tuple[str, ...] = CELL, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """Per valid value: the total of the valid values of its cell over the ``days`` dates ending on its date.
+
+    ``*cell, day, year, window_total``. The window runs over calendar dates, so
+    an absent date adds nothing; values sharing a date (sub-daily steps) are
+    all in the date's window and repeat its total, which a maximum needs no
+    de-duplication for. A window per (cell, block of ``block_days``
+    dates) computes the sums; each block also receives the ``days - 1`` dates
+    before it as context rows, so a window group holds at most
+    ``block_days + days - 1`` dates and no task holds a cell's whole series.
+    """
+    if block_days < days - 1:
+        raise ValueError("block_days must be at least days - 1")
+    x = _value(col)
+    d = F.unix_date(F.to_date(F.col(time)))
+    rows = valid.where(x.isNotNull()).select(*cell, d.alias("d"), x.alias("v"))
+    blk = F.floor(F.col("d") / F.lit(block_days))
+    # a date near the end of its block is also context for the next block
+    into = F.when(F.col("d") - blk * F.lit(block_days) >= F.lit(block_days - days + 1),
+                  F.array(blk, blk + F.lit(1))).otherwise(F.array(blk))
+    spread = rows.select("*", blk.alias("own"), F.explode(into).alias("blk"))
+    w = Window.partitionBy(*cell, "blk").orderBy("d").rangeBetween(-(days - 1), 0)
+    summed = spread.withColumn("window_total", F.sum("v").over(w)).where(F.col("own") == F.col("blk"))
+    day = F.date_from_unix_date(F.col("d").cast("int"))
+    return summed.select(*cell, day.alias("day"), F.year(day).alias("year"), "window_total")
+
+
+def climate_indices(obs: DataFrame, col: str = "pr", threshold: str = "threshold", time: str = "time",
+                    cell: tuple[str, ...] = CELL, wet_mm: float = WET_DAY_MM) -> DataFrame:
+    """Yearly precipitation indices per cell, from rows that carry the cell's percentile ``threshold``.
+
+    ``*cell, year, valid_days, wet_days, prcptot, sdii, rx1day, rx5day, r10mm,
+    r20mm, r95p, r95ptot``: wet days (at least ``wet_mm``) and their total,
+    the mean rain of a wet day, the largest 1-day and 5-day totals (a 5-day
+    window belongs to the year of its last day), days with at least 10 and
+    20 mm, the wet-day total on days strictly above the threshold and its
+    share of the wet-day total. Totals are 0 for a cell-year with valid days
+    but no wet day, and NULL for one without valid days; ratios are NULL
+    when their denominator is 0.
+    """
+    x = _value(col)
+    wet = x >= F.lit(wet_mm)
+    has_days = F.count(x) > 0
+
+    def total(cond: Column) -> Column:
+        return F.when(has_days, F.coalesce(F.sum(F.when(cond, x)), F.lit(0.0)))
+
+    per_year = obs.groupBy(*cell, "year").agg(
+        F.count(x).alias("valid_days"),
+        F.count_if(wet).alias("wet_days"),
+        total(wet).alias("prcptot"),
+        F.max(x).alias("rx1day"),
+        F.count_if(x >= F.lit(HEAVY_DAY_MM[0])).alias("r10mm"),
+        F.count_if(x >= F.lit(HEAVY_DAY_MM[1])).alias("r20mm"),
+        total(wet & (x > F.col(threshold))).alias("r95p"),
+    )
+    rx5 = rolling_day_totals(obs, 5, col, time, cell).groupBy(*cell, "year").agg(
+        F.max("window_total").alias("rx5day"))
+    return per_year.join(rx5, [*cell, "year"], "left").select(
+        *cell, "year", "valid_days", "wet_days", "prcptot",
+        F.try_divide(F.col("prcptot"), F.col("wet_days")).alias("sdii"),
+        "rx1day", "rx5day", "r10mm", "r20mm", "r95p",
+        F.when(F.col("prcptot") > 0, F.col("r95p") / F.col("prcptot")).alias("r95ptot"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import extremes as ex
+from pluvio.operators.climatology import climate_indices
 from pluvio.operators import quantile as qt
 from pluvio.operators.histogram import histogram as histogram_of
 from pluvio.operators.slicing import first_steps
@@ -154,3 +155,8 @@ def threshold_scope_comparison(spark: SparkSession, root: str, q: float = Q) ->
 def cell_exceedance_spells(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     """Runs of consecutive days above each cell's own full-period q-th percentile."""
     return exceedance_spells(_thresholded(spark, root, q))
+
+
+def cell_climate_indices(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
+    """Yearly precipitation indices per cell: wet days, intensity, 1- and 5-day maxima, heavy days, extreme share."""
+    return climate_indices(_thresholded(spark, root, q))

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pluvio.operators import climatology as cl
 
@@ -84,3 +86,45 @@ def test_area_weighted_yearly_stats(spark, rows):
     assert r["avg_precipitation"] == pytest.approx(16.0 / 5)
     assert (r["max_precipitation"], r["valid_count"]) == (8.0, 5)
     assert got[2012]["weighted_avg_precipitation"] == pytest.approx(4.0)
+
+
+def brute_rolling(rows, days):
+    by_cell = {}
+    for _fid, time, lat, lon, pr, _year in rows:
+        if pr is None or math.isnan(pr):
+            continue
+        by_cell.setdefault((lat, lon), {}).setdefault(time.date(), 0.0)
+        by_cell[(lat, lon)][time.date()] += pr
+    out = {}
+    for cell, per_day in by_cell.items():
+        for end in per_day:
+            window = [end - dt.timedelta(k) for k in range(days)]
+            out[(*cell, end)] = round(sum(per_day.get(x, 0.0) for x in window), 9)
+    return out
+
+
+@pytest.mark.parametrize("block_days", [4, 5, 7, 512])
+def test_rolling_day_totals_match_brute_force(spark, rows, block_days):
+    rng = random.Random(3)
+    extra = [(3, dt.datetime(1969, 12, 20, 12) + dt.timedelta(days=i), 5.0, 5.0,
+              rng.choice([0.0, 1.5, 12.0, None, 30.0]), 1969 + (i >= 12)) for i in range(40) if i % 9 != 4]
+    data = rows + extra + [(3, dt.datetime(1970, 1, 2, 0), 5.0, 5.0, 2.0, 1970)]  # a second value on one date
+    got = {(r["lat"], r["lon"], r["day"]): round(r["window_total"], 9)
+           for r in cl.rolling_day_totals(obs_df(spark, data), 5, block_days=block_days).collect()}
+    assert got == brute_rolling(data, 5)
+
+
+def test_climate_indices(spark, rows):
+    with_thr = obs_df(spark, rows).withColumn("threshold", F.lit(5.0))
+    got = {(r["lat"], r["lon"], r["year"]): r.asDict() for r in cl.climate_indices(with_thr).collect()}
+    a = got[(10.0, 20.0, 2013)]
+    # valid 2013 values of cell A: 2 (Jan 1), 0 (Feb 28), 6 (Mar 1), 8 (Nov 30)
+    assert (a["valid_days"], a["wet_days"], a["prcptot"], a["rx1day"], a["r10mm"], a["r20mm"]) == (4, 3, 16.0, 8.0, 0, 0)
+    assert a["sdii"] == pytest.approx(16.0 / 3)
+    assert (a["r95p"], a["r95ptot"]) == (14.0, 14.0 / 16.0)
+    # the 5-day window ending 2013-01-01 reaches back into 2012 (4.0 on Dec 31)
+    assert a["rx5day"] == 8.0 and got[(10.0, 20.0, 2012)]["rx5day"] == 4.0
+    b = got[(-45.0, 170.0, 2013)]
+    assert (b["valid_days"], b["prcptot"], b["sdii"], b["rx5day"], b["r95p"], b["r95ptot"]) == (0, None, None, None, None, None)
+    c = got[(60.0, -10.0, 2013)]
+    assert (c["wet_days"], c["prcptot"], c["sdii"], c["r95ptot"]) == (0, 0.0, None, None)
