@@ -1,8 +1,8 @@
-"""Exceedance spells: runs of consecutive calendar days on which a cell is above its threshold.
+"""Spells: runs of consecutive calendar days on which a cell meets a condition.
 
-A spell is a maximal run of consecutive dates with at least one value
+An exceedance spell is a maximal run of consecutive dates with a value
 strictly above the threshold; a day without such a value (dry, missing or
-absent from the collection) ends it.
+absent from the collection) ends it. A dry spell is a run of dry days.
 
 Runs are found without holding a cell's whole series in one task. The
 time axis is cut into blocks of ``block_days`` days and runs are found
@@ -34,16 +34,37 @@ def _spell_aggregates() -> list[Column]:
 
 def exceedance_spells(obs: DataFrame, col: str = "pr", threshold: str = "threshold", time: str = "time",
                       cell: tuple[str, ...] = CELL, block_days: int = BLOCK_DAYS) -> DataFrame:
-    """One row per spell: ``*cell, start_date, end_date, length_days, peak_precipitation, total_precipitation``.
+    """One row per spell above the threshold, with the columns of ``runs``.
 
     ``obs`` carries each row's ``threshold`` (global or the cell's own). The
     peak is the largest value in the spell and the total sums its values
-    above the threshold. Several values on one date (sub-daily steps) count
-    as one day.
+    above the threshold.
+    """
+    return runs(obs, _value(col) > F.col(threshold), col, time, cell, block_days)
+
+
+def dry_spells(obs: DataFrame, dry_below_mm: float = 1.0, col: str = "pr", time: str = "time",
+               cell: tuple[str, ...] = CELL, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """One row per run of consecutive dry days (a valid value below ``dry_below_mm``); same columns.
+
+    A missing or absent day ends a dry spell as a wet day does, so a spell
+    never bridges a gap in the record.
+    """
+    return runs(obs, _value(col) < F.lit(dry_below_mm), col, time, cell, block_days)
+
+
+def runs(obs: DataFrame, condition: Column, col: str = "pr", time: str = "time",
+         cell: tuple[str, ...] = CELL, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """Maximal runs of consecutive dates on which a row meets ``condition``, one row per run.
+
+    ``*cell, start_date, end_date, length_days, peak_precipitation,
+    total_precipitation``: the largest and the summed ``col`` values of the
+    rows in the run. Several rows on one date (sub-daily steps) count as one
+    day, which is in a run when any of them meets the condition.
     """
     x = _value(col)
     day = F.unix_date(F.to_date(F.col(time)))
-    events = obs.where(x > F.col(threshold)).select(
+    events = obs.where(condition).select(
         *cell, day.alias("d"), x.alias("v"), F.floor(day / F.lit(block_days)).alias("blk"))
     # gaps and islands inside each block: equal (d - dense rank) means consecutive dates
     in_block = Window.partitionBy(*cell, "blk").orderBy("d")

@@ -9,6 +9,7 @@ from pluvio.operators import climatology as cl
 from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
 from pluvio.operators.quantile import cell_quantile, cell_sizes
+from pluvio.operators.spells import dry_spells
 from pluvio.session import output_dir
 from pluvio.sources.decode import drop_missing, observation_rows, observations, read_table
 from pluvio.sources.sinks import write_table
@@ -68,6 +69,11 @@ def seasonal_stats(spark: SparkSession, root: str) -> DataFrame:
     return cl.seasonal_stats(observations(spark, root))
 
 
+def cell_dry_spells(spark: SparkSession, root: str, dry_below_mm: float = 1.0) -> DataFrame:
+    """Runs of consecutive dry days (valid rain below 1 mm) per cell, with start, end and length."""
+    return dry_spells(observations(spark, root), dry_below_mm)
+
+
 def missing_cells(spark: SparkSession, root: str) -> DataFrame:
     return sp.missing_cells(observations(spark, root))
 

@@ -35,6 +35,7 @@ ANALYSES = {
     "missing_cells": spatial.missing_cells,
     "annual_totals": spatial.annual_totals,
     "seasonal_stats": spatial.seasonal_stats,
+    "cell_dry_spells": spatial.cell_dry_spells,
     "cell_yearly_stats": spatial.cell_yearly_stats,
     "geocode_cells_job": spatial.geocode_cells_job,
     "labelled_head_cells": spatial.labelled_head_cells,

@@ -1,4 +1,4 @@
-"""Exceedance spells against a brute-force run finder, with runs crossing many block edges."""
+"""Exceedance and dry spells against a brute-force run finder, with runs crossing many block edges."""
 
 import datetime as dt
 import math
@@ -6,17 +6,25 @@ import random
 
 import pytest
 
-from pluvio.operators.spells import exceedance_spells
+from pluvio.operators.spells import dry_spells, exceedance_spells
 
 SCHEMA = "time timestamp_ntz, lat double, lon double, pr double, threshold double"
 EPOCH = dt.date(1970, 1, 1)
 
 
-def brute_spells(rows):
-    """Walk each cell's sorted event dates and cut at every gap."""
+def is_exceedance(pr, thr):
+    return pr is not None and thr is not None and not math.isnan(pr) and pr > thr
+
+
+def is_dry(pr, _thr):
+    return pr is not None and not math.isnan(pr) and pr < 1.0
+
+
+def brute_spells(rows, meets=is_exceedance):
+    """Walk each cell's sorted dates that meet the condition and cut at every gap."""
     days = {}
     for time, lat, lon, pr, thr in rows:
-        if pr is None or thr is None or math.isnan(pr) or not pr > thr:
+        if not meets(pr, thr):
             continue
         d = (time.date() - EPOCH).days
         days.setdefault((lat, lon), {}).setdefault(d, []).append(pr)
@@ -70,3 +78,12 @@ def test_spells_match_brute_force(spark, block_days):
 def test_no_events(spark):
     df = spark.createDataFrame(rows_of([0.0, 1.0, 0.5]), SCHEMA)
     assert exceedance_spells(df).count() == 0
+
+
+def test_dry_spells_match_brute_force(spark):
+    rng = random.Random(11)
+    series = [rng.choice([0.0, 0.0, 0.5, 0.99, 1.0, 3.0, None, float("nan")]) for _ in range(300)]
+    rows = rows_of(series, lat=-12.375, lon=44.125) + rows_of([0.0] * 30, lat=3.0, lon=3.0)
+    df = spark.createDataFrame(rows, SCHEMA)
+    for block_days in (2, 512):
+        assert spell_set(dry_spells(df, block_days=block_days)) == brute_spells(rows, is_dry)
