@@ -91,3 +91,14 @@ def runs(obs: DataFrame, condition: Column, col: str = "pr", time: str = "time",
         F.col("peak").alias("peak_precipitation"),
         F.col("total").alias("total_precipitation"),
     )
+
+
+def longest_per_year(spells: DataFrame, cell: tuple[str, ...] = CELL) -> DataFrame:
+    """Longest spell per cell and year: ``*cell, year, spells, longest_days``.
+
+    A spell belongs to the year of its last day, so one crossing New Year
+    is counted once, whole, in the year it ends. Cell-years in which no
+    spell ends are absent.
+    """
+    return spells.groupBy(*cell, F.year("end_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("spells"), F.max("length_days").alias("longest_days"))

@@ -9,7 +9,7 @@ from pluvio.operators import climatology as cl
 from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
 from pluvio.operators.quantile import cell_quantile, cell_sizes
-from pluvio.operators.spells import dry_spells
+from pluvio.operators.spells import dry_spells, longest_per_year
 from pluvio.session import output_dir
 from pluvio.sources.decode import drop_missing, observation_rows, observations, read_table
 from pluvio.sources.sinks import write_table
@@ -74,6 +74,11 @@ def cell_dry_spells(spark: SparkSession, root: str, dry_below_mm: float = 1.0) -
     return dry_spells(observations(spark, root), dry_below_mm)
 
 
+def cell_dry_spell_maxima(spark: SparkSession, root: str, dry_below_mm: float = 1.0) -> DataFrame:
+    """Number of dry spells and the longest one per cell and year (consecutive dry days, by year of the last day)."""
+    return longest_per_year(dry_spells(observations(spark, root), dry_below_mm))
+
+
 def missing_cells(spark: SparkSession, root: str) -> DataFrame:
     return sp.missing_cells(observations(spark, root))
 

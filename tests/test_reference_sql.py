@@ -36,6 +36,7 @@ ANALYSES = {
     "annual_totals": spatial.annual_totals,
     "seasonal_stats": spatial.seasonal_stats,
     "cell_dry_spells": spatial.cell_dry_spells,
+    "cell_dry_spell_maxima": spatial.cell_dry_spell_maxima,
     "cell_yearly_stats": spatial.cell_yearly_stats,
     "geocode_cells_job": spatial.geocode_cells_job,
     "labelled_head_cells": spatial.labelled_head_cells,

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from pluvio.operators.spells import dry_spells, exceedance_spells
+from pluvio.operators.spells import dry_spells, exceedance_spells, longest_per_year
 
 SCHEMA = "time timestamp_ntz, lat double, lon double, pr double, threshold double"
 EPOCH = dt.date(1970, 1, 1)
@@ -87,3 +87,10 @@ def test_dry_spells_match_brute_force(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     for block_days in (2, 512):
         assert spell_set(dry_spells(df, block_days=block_days)) == brute_spells(rows, is_dry)
+
+
+def test_longest_per_year_counts_a_new_year_spell_where_it_ends(spark):
+    # dry from 2012-12-29 to 2013-01-03, wet on 2013-01-04, dry again on 2013-01-05
+    rows = rows_of([0.0] * 6 + [5.0, 0.0], start=dt.date(2012, 12, 29))
+    got = longest_per_year(dry_spells(spark.createDataFrame(rows, SCHEMA), block_days=3)).collect()
+    assert [(r["year"], r["spells"], r["longest_days"]) for r in got] == [(2013, 2, 6)]
