@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pluvio.operators import extremes as ex
 from pluvio.operators.climatology import climate_indices
 from pluvio.operators import quantile as qt
+from pluvio.operators import temporal as tm
 from pluvio.operators.histogram import histogram as histogram_of
 from pluvio.operators.slicing import first_steps
 from pluvio.operators.spells import exceedance_spells
@@ -160,3 +161,14 @@ def cell_exceedance_spells(spark: SparkSession, root: str, q: float = Q) -> Data
 def cell_climate_indices(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     """Yearly precipitation indices per cell: wet days, intensity, 1- and 5-day maxima, heavy days, extreme share."""
     return climate_indices(_thresholded(spark, root, q))
+
+
+# Yearly indices whose per-cell trends are fitted: wet-day total, 1-day and 5-day maxima, rain above the 95th percentile.
+TREND_INDICES = ("prcptot", "rx1day", "rx5day", "r95p")
+
+
+def cell_index_trends(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
+    """Per-cell linear trend over the years of each yearly precipitation index, with r, p-value and standard error."""
+    indices = climate_indices(_thresholded(spark, root, q))
+    return tm.linear_trend(indices, "year", TREND_INDICES, by=("lat", "lon")).select(
+        "lat", "lon", "series", *tm.FIT_COLUMNS)

@@ -65,6 +65,7 @@ ANALYSES = {
     "extremes_by_cell": extremes.extremes_by_cell,
     "cell_exceedance_spells": extremes.cell_exceedance_spells,
     "cell_climate_indices": extremes.cell_climate_indices,
+    "cell_index_trends": extremes.cell_index_trends,
     "mean_extremes_per_year": extremes.mean_extremes_per_year,
     "histogram": extremes.histogram,
     "histogram_first_steps": extremes.histogram_first_steps,
