@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import extremes as ex
 from pluvio.operators import spatial as sp
-from pluvio.plans import collection, reports, spatial, trends
+from pluvio.plans import collection, extremes, reports, spatial, trends
 from pluvio.sources import collection as col
 from pluvio.sources.decode import decode_observations, read_collection
 from pluvio.streaming.yearly import run_yearly_stream
@@ -119,6 +119,10 @@ def plan_text(df):
     lambda s, r: trends.cell_trend_map(s, r),
     lambda s, r: ex.extremes_by_cell(collection.decoded_observations(s, r), 10.0),
     lambda s, r: spatial.labelled_cells(s, r),
+    lambda s, r: spatial.seasonal_stats(s, r),
+    lambda s, r: spatial.cell_dry_spells(s, r),
+    lambda s, r: extremes.cell_exceedance_spells(s, r),
+    lambda s, r: extremes.cell_climate_indices(s, r),
 ])
 def test_plans_stay_in_the_jvm_without_pair_explosions(spark, root, make):
     df = make(spark, root)
@@ -128,6 +132,32 @@ def test_plans_stay_in_the_jvm_without_pair_explosions(spark, root, make):
         assert bad not in text
 
 
+def window_partitions(text):
+    """The partition-key part of every Window operator in a physical plan string."""
+    return [line.split("], [")[1] for line in text.splitlines() if line.strip(" +-:").startswith("Window [")]
+
+
+@pytest.mark.parametrize("make", [
+    lambda s, r: spatial.cell_dry_spells(s, r),
+    lambda s, r: extremes.cell_climate_indices(s, r),
+])
+def test_day_windows_are_bounded_by_blocks(spark, root, make):
+    df = make(spark, root)
+    df.collect()
+    parts = window_partitions(plan_text(df))
+    assert parts
+    # every window is keyed by a date block or by the edge-piece key, never by the cell alone
+    assert all("blk" in p or "stitch" in p for p in parts), parts
+
+
+def test_seasonal_stats_is_one_aggregation_per_cell(spark, root):
+    df = spatial.seasonal_stats(spark, root)
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "Window" not in final and "SortMergeJoin" not in final
+    assert final.count("BroadcastHashJoin") == 1  # the file catalogue
+
+
 def test_observation_scan_is_pruned_and_deduplicated_once(spark, root):
     df = ex.extremes_by_cell(collection.decoded_observations(spark, root), 10.0)
     df.collect()
