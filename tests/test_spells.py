@@ -5,6 +5,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pluvio.operators.spells import dry_spells, exceedance_spells, longest_per_year
 
@@ -94,3 +96,13 @@ def test_longest_per_year_counts_a_new_year_spell_where_it_ends(spark):
     rows = rows_of([0.0] * 6 + [5.0, 0.0], start=dt.date(2012, 12, 29))
     got = longest_per_year(dry_spells(spark.createDataFrame(rows, SCHEMA), block_days=3)).collect()
     assert [(r["year"], r["spells"], r["longest_days"]) for r in got] == [(2013, 2, 6)]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.sampled_from([0.0, 0.5, 2.0, None]), min_size=1, max_size=80),
+       st.integers(min_value=1, max_value=40), st.integers(min_value=-400, max_value=400))
+def test_runs_match_brute_force_for_any_series(spark, series, block_days, start_offset):
+    rows = rows_of(series, start=dt.date(1970, 1, 1) + dt.timedelta(start_offset))
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert spell_set(exceedance_spells(df, block_days=block_days)) == brute_spells(rows)
+    assert spell_set(dry_spells(df, block_days=block_days)) == brute_spells(rows, is_dry)
