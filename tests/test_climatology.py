@@ -5,6 +5,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pluvio.operators import climatology as cl
@@ -128,3 +130,18 @@ def test_climate_indices(spark, rows):
     assert (b["valid_days"], b["prcptot"], b["sdii"], b["rx5day"], b["r95p"], b["r95ptot"]) == (0, None, None, None, None, None)
     c = got[(60.0, -10.0, 2013)]
     assert (c["wet_days"], c["prcptot"], c["sdii"], c["r95ptot"]) == (0, 0.0, None, None)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.sampled_from([0.0, 1.5, 7.25, None, float("nan")]), min_size=1, max_size=60),
+       st.integers(min_value=4, max_value=30), st.integers(min_value=-300, max_value=300),
+       st.sets(st.integers(min_value=0, max_value=59), max_size=10))
+def test_rolling_day_totals_for_any_series(spark, series, block_days, start_offset, absent):
+    start = dt.datetime(1970, 1, 1, 12) + dt.timedelta(days=start_offset)
+    data = [(1, start + dt.timedelta(days=i), 2.5, -7.5, v, (start + dt.timedelta(days=i)).year)
+            for i, v in enumerate(series) if i not in absent]
+    if not data:
+        return
+    got = {(r["lat"], r["lon"], r["day"]): round(r["window_total"], 9)
+           for r in cl.rolling_day_totals(obs_df(spark, data), 5, block_days=block_days).collect()}
+    assert got == brute_rolling(data, 5)
