@@ -2,7 +2,7 @@
 
 An exceedance spell is a maximal run of consecutive dates with a value
 strictly above the threshold; a day without such a value (dry, missing or
-absent from the collection) ends it. A dry spell is a run of dry days.
+absent from the collection) ends it. Dry and wet spells are runs of dry or wet days.
 
 Runs are found without holding a cell's whole series in one task. The
 time axis is cut into blocks of ``block_days`` days and runs are found
@@ -53,6 +53,12 @@ def dry_spells(obs: DataFrame, dry_below_mm: float = 1.0, col: str = "pr", time:
     return runs(obs, _value(col) < F.lit(dry_below_mm), col, time, cell, block_days)
 
 
+def wet_spells(obs: DataFrame, wet_from_mm: float = 1.0, col: str = "pr", time: str = "time",
+               cell: tuple[str, ...] = CELL, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """One row per run of consecutive wet days (a valid value of at least ``wet_from_mm``); same columns."""
+    return runs(obs, _value(col) >= F.lit(wet_from_mm), col, time, cell, block_days)
+
+
 def runs(obs: DataFrame, condition: Column, col: str = "pr", time: str = "time",
          cell: tuple[str, ...] = CELL, block_days: int = BLOCK_DAYS) -> DataFrame:
     """Maximal runs of consecutive dates on which a row meets ``condition``, one row per run.

@@ -9,7 +9,7 @@ from pluvio.operators import climatology as cl
 from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
 from pluvio.operators.quantile import cell_quantile, cell_sizes
-from pluvio.operators.spells import dry_spells, longest_per_year
+from pluvio.operators.spells import dry_spells, longest_per_year, wet_spells
 from pluvio.session import output_dir
 from pluvio.sources.decode import drop_missing, observation_rows, observations, read_table
 from pluvio.sources.sinks import write_table
@@ -79,6 +79,11 @@ def cell_dry_spell_maxima(spark: SparkSession, root: str, dry_below_mm: float =
     return longest_per_year(dry_spells(observations(spark, root), dry_below_mm))
 
 
+def cell_wet_spell_maxima(spark: SparkSession, root: str, wet_from_mm: float = 1.0) -> DataFrame:
+    """Number of wet spells and the longest one per cell and year (consecutive days of at least 1 mm)."""
+    return longest_per_year(wet_spells(observations(spark, root), wet_from_mm))
+
+
 def missing_cells(spark: SparkSession, root: str) -> DataFrame:
     return sp.missing_cells(observations(spark, root))
 

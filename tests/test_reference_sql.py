@@ -37,6 +37,7 @@ ANALYSES = {
     "seasonal_stats": spatial.seasonal_stats,
     "cell_dry_spells": spatial.cell_dry_spells,
     "cell_dry_spell_maxima": spatial.cell_dry_spell_maxima,
+    "cell_wet_spell_maxima": spatial.cell_wet_spell_maxima,
     "cell_yearly_stats": spatial.cell_yearly_stats,
     "geocode_cells_job": spatial.geocode_cells_job,
     "labelled_head_cells": spatial.labelled_head_cells,

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pluvio.operators.spells import dry_spells, exceedance_spells, longest_per_year
+from pluvio.operators.spells import dry_spells, exceedance_spells, longest_per_year, wet_spells
 
 SCHEMA = "time timestamp_ntz, lat double, lon double, pr double, threshold double"
 EPOCH = dt.date(1970, 1, 1)
@@ -22,6 +22,10 @@ def is_dry(pr, _thr):
     return pr is not None and not math.isnan(pr) and pr < 1.0
 
 
+def is_wet(pr, _thr):
+    return pr is not None and not math.isnan(pr) and pr >= 1.0
+
+
 def brute_spells(rows, meets=is_exceedance):
     """Walk each cell's sorted dates that meet the condition and cut at every gap."""
     days = {}
@@ -89,6 +93,7 @@ def test_dry_spells_match_brute_force(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     for block_days in (2, 512):
         assert spell_set(dry_spells(df, block_days=block_days)) == brute_spells(rows, is_dry)
+    assert spell_set(wet_spells(df, block_days=block_days)) == brute_spells(rows, is_wet)
 
 
 def test_longest_per_year_counts_a_new_year_spell_where_it_ends(spark):
@@ -106,3 +111,4 @@ def test_runs_match_brute_force_for_any_series(spark, series, block_days, start_
     df = spark.createDataFrame(rows, SCHEMA)
     assert spell_set(exceedance_spells(df, block_days=block_days)) == brute_spells(rows)
     assert spell_set(dry_spells(df, block_days=block_days)) == brute_spells(rows, is_dry)
+    assert spell_set(wet_spells(df, block_days=block_days)) == brute_spells(rows, is_wet)
