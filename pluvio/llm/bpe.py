@@ -179,19 +179,11 @@ def decode(tokens: list[bytes], ids: bytes) -> Iterator[str]:
     yield state.decode(b"", final=True)
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def encode_column(text: F.Column, vocabulary: Vocabulary, name: str) -> F.Column:
-    """Token ids of a text column as a binary column of little-endian 32-bit integers; no ids for a null text.
-
-    ``name`` identifies the vocabulary: a Python worker keeps one encoder per name.
-    """
+def encode_column(text: F.Column, vocabulary: Vocabulary) -> F.Column:
+    """Token ids of a text column as a binary column of little-endian 32-bit integers; no ids for a null text."""
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if name not in _ENCODERS:
-            _ENCODERS[name] = Encoder(vocabulary)
-        encoder = _ENCODERS[name]
+        encoder = Encoder(vocabulary)
         for texts in batches:
             yield pa.array((b"".join(encoder.encode(t.as_py() or "")) for t in texts), pa.binary(), size=len(texts))
 
@@ -220,8 +212,7 @@ def tokenize(docs: DataFrame, path: str | None = None, text: str = "text") -> Da
     The vocabulary file is read once, where the job is started. A null or empty text
     has no tokens; repeated rows are encoded alike; an empty table gives an empty result.
     """
-    path = path or vocabulary_path()
-    ids = encode_column(F.col(f"`{text}`"), Vocabulary.read(path), path)
+    ids = encode_column(F.col(f"`{text}`"), Vocabulary.read(path or vocabulary_path()))
     return docs.withColumn("token_ids", ids).withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
 
 

@@ -15,7 +15,7 @@ import numpy as np
 
 from pluvio.llm.wordbatch import mix64
 
-_ROUND = np.uint64(0xD1342543DE82EF95)
+_ROUND = 0xD1342543DE82EF95
 
 
 def signatures(offsets: np.ndarray, elements: np.ndarray, m: int = 64) -> np.ndarray:
@@ -33,7 +33,7 @@ def signatures(offsets: np.ndarray, elements: np.ndarray, m: int = 64) -> np.nda
     for j in range(m):
         if not len(owner):
             break
-        draw = mix64(state + _ROUND * np.uint64(j + 1))
+        draw = mix64(state + np.uint64(_ROUND * (j + 1) % 2**64))
         # position of the Fisher-Yates swap from some bits, the offer's fraction from others
         swap = j + ((draw & np.uint64(0xFFFFFFFF)) * np.uint64(m - j) >> np.uint64(32)).astype(np.int64)
         if perm is None:
