@@ -128,7 +128,7 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it, columns unchanged."""
     copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
     names = docs.columns
-    copied = docs.join(copies, F.col("doc_id") == F.col("taken_id"))
+    copied = docs.join(broadcast_if_small(settled(copies)), F.col("doc_id") == F.col("taken_id"))
     return copied.select(*[F.col(f"`{c}`") for c in names], F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
 
 

@@ -47,10 +47,10 @@ def word_codes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndar
     Returns ``(offsets, codes, dictionary)``: text ``i`` has the words
     ``dictionary[codes[offsets[i]:offsets[i + 1]]]``. A null text has none.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = pc.fill_null(texts, "")
     if lower:
-        texts = pc.ascii_lower(texts)
-    words = pc.ascii_split_whitespace(texts)
+        texts = pc.ascii_lower(texts)  # before the cast: PyArrow misplaces the texts of a slice cast first
+    words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     offsets = words.offsets.to_numpy().astype(np.int64)
     flat = words.flatten()
     offsets = offsets - offsets[0]
