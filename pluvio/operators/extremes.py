@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.operators.quantile import CELL, HOT_CELL_ROWS, cell_quantile, cell_sizes
+from pluvio.operators.quantile import CELL, cell_quantile
 from pluvio.session import BROADCAST_MAX_ROWS
 
 def _value(col: str) -> Column:
@@ -40,22 +40,43 @@ def with_cell_threshold(obs: DataFrame, thresholds: DataFrame, cell: tuple[str,
 
 
 def cell_thresholded(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL,
-                     max_broadcast_cells: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_CELL_ROWS,
-                     sizing: DataFrame | None = None) -> DataFrame:
+                     max_broadcast_cells: int = BROADCAST_MAX_ROWS, sizing: DataFrame | None = None) -> DataFrame:
     """``obs`` with the exact per-cell q-th percentile of the full period.
 
-    The field has one row per cell. One counting pass (``cell_sizes``) gives
-    the number of cells and any hot cells. Up to ``max_broadcast_cells`` cells
-    the field is broadcast, beyond that the join is a sort-merge join on the
-    cell. Hot cells get their percentile by distributed selection. The
-    threshold field and the rows it is joined to read the same de-duplicated
-    observations (one exchange, reused). ``sizing`` may give the same rows
-    before de-duplication: its per-cell counts are upper bounds, enough to
-    find hot cells, and counting them needs no de-duplication shuffle.
+    The field has one row per cell. Up to ``max_broadcast_cells`` cells it is
+    broadcast, beyond that the join is a sort-merge join on the cell. The
+    threshold field and the rows it is joined to read the same observations
+    (one exchange, reused). ``sizing`` may give rows that are cheaper to read
+    and have the same cells, to count those.
     """
-    cells, hot = cell_sizes(obs if sizing is None else sizing, cell, hot_rows)
-    return with_cell_threshold(obs, cell_quantile(obs, q, col, cell, hot_cells=hot), cell,
-                               broadcast=cells <= max_broadcast_cells)
+    cells = (obs if sizing is None else sizing).select(*cell).distinct().count()
+    return with_cell_threshold(obs, cell_quantile(obs, q, col, cell), cell, broadcast=cells <= max_broadcast_cells)
+
+
+def base_period_exceedances(obs: DataFrame, first: int, last: int, q: float = 0.95, col: str = "pr",
+                            cell: tuple[str, ...] = CELL) -> DataFrame:
+    """Extreme days of every cell in each year after a base period, judged by that period alone.
+
+    The threshold is the cell's exact q-th percentile over the years ``first`` to
+    ``last``, so later values never change it. One row per cell and later year
+    with any observation: ``*cell, year, base_days, threshold, valid_days,
+    extreme_event_count, event_percent``. A cell without a value in the base
+    period has no threshold, no events and no share.
+
+    Threshold and counts come from one pass over each cell's daily series.
+    """
+    x = _value(col)
+    base = F.when(F.col("year").between(first, last), x)
+    cells = obs.groupBy(*cell).agg(
+        F.count(base).alias("base_days"), F.percentile(base, F.lit(q)).alias("threshold"),
+        F.collect_list(F.when(F.col("year") > last, F.struct("year", x.alias("value")))).alias("_later"))
+    years = cells.select("*", F.explode(F.array_distinct("_later.year")).alias("year"))
+    count = lambda test: F.size(F.filter("_later", lambda d: (d["year"] == F.col("year")) & F.coalesce(test(d["value"]), F.lit(False)))).cast("long")
+    counted = years.select(
+        *cell, "year", "base_days", "threshold", count(lambda v: v.isNotNull()).alias("valid_days"),
+        count(lambda v: v > F.col("threshold")).alias("extreme_event_count"))
+    return counted.withColumn("event_percent", F.when(
+        F.col("threshold").isNotNull(), F.try_divide(F.col("extreme_event_count") * F.lit(100.0), F.col("valid_days"))))
 
 
 def flag_exceedances(obs: DataFrame, col: str = "pr", threshold: str = "threshold") -> DataFrame:

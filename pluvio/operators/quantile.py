@@ -23,8 +23,6 @@ CELL = ("lat", "lon")
 # fetched directly instead of refined further.
 REFINE_BUCKETS = 1 << 16
 FINISH_ROWS = 1 << 18
-# Accuracy of the first, approximate bracket around the target rank.
-BRACKET_ACCURACY = 10_000
 
 
 def _interpolate(pos: float, k0: int, k1: int, v0: float, v1: float) -> float:
@@ -76,7 +74,8 @@ class _Selector:
             c += count
         raise RuntimeError("rank outside the candidate values; the input changed between passes")
 
-    def select(self, ranks: list[int], lo: float, hi: float) -> dict[int, float]:
+    def select(self, ranks: list[int], lo: float, hi: float, slack: int = 0) -> dict[int, float]:
+        """Value at each rank of the values in [lo, hi]; up to ``slack`` ranks too low is close enough."""
         found: dict[int, float] = {}
         pending = {r: (lo, hi) for r in ranks}
         for _ in range(200):
@@ -91,7 +90,7 @@ class _Selector:
                 c = 0
                 for _b, n, bmin, bmax in rows:
                     if r < c + n:
-                        if r == c or bmin == bmax:
+                        if r == c or bmin == bmax or n <= slack:
                             found[r] = bmin
                         elif r == c + n - 1:
                             found[r] = bmax
@@ -124,45 +123,41 @@ def quantile_summary(
 ) -> tuple[int, float | None, float | None, float | None]:
     """``(n, min, max, quantile)`` of the non-NULL, non-NaN values of ``col``; exact.
 
-    Pass 1 counts the values and brackets the target rank with
-    ``percentile_approx``. Later passes histogram the bracket into
-    ``buckets`` value ranges (falling back to the full range if the bracket
-    missed), keep the bucket holding each target rank and stop when a rank
-    is a bucket's first or last value, a bucket holds one distinct value, or
-    a bucket is small enough to list its distinct values with their counts.
-    Each pass only returns per-bucket counts, so memory per task and on the
-    driver stays bounded whatever the input size. The values are cached
-    (memory and disk, rebuilt from lineage if an executor is lost) for the
+    Pass 1 counts the values and finds their range. Later passes histogram the
+    range into ``buckets`` value ranges, keep the bucket holding each target
+    rank and stop when a rank is a bucket's first or last value, a bucket holds
+    one distinct value, or a bucket is small enough to list its distinct values
+    with their counts. Each pass only returns per-bucket counts, so memory per
+    task and on the driver stays bounded whatever the input size. The values are
+    cached (memory and disk, rebuilt from lineage if an executor is lost) for the
     few passes unless ``persist`` is false.
     """
-    v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    v = _present(values, col)
     if persist:
         v = v.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        delta = 4.0 / BRACKET_ACCURACY
-        q_lo, q_hi = max(q - delta, 0.0), min(q + delta, 1.0)
-        first = v.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("v").alias("lo"),
-            F.max("v").alias("hi"),
-            F.percentile_approx("v", F.array(F.lit(q_lo), F.lit(q_hi)), BRACKET_ACCURACY).alias("bracket"),
-        ).first()
-        n = int(first["n"])
+        n, lo, hi = _count_and_range(v)
         if n == 0:
             return 0, None, None, None
         pos = (n - 1) * q
         k0 = int(math.floor(pos))
         k1 = min(int(math.ceil(pos)), n - 1)
-        ranks = sorted({k0, k1})
-        selector = _Selector(v, buckets, finish_rows)
-        b_lo, b_hi = first["bracket"]
-        found = selector.select(ranks, float(b_lo), float(b_hi))
-        return n, first["lo"], first["hi"], _interpolate(pos, k0, k1, found[k0], found[k1])
+        found = _Selector(v, buckets, finish_rows).select(sorted({k0, k1}), lo, hi)
+        return n, lo, hi, _interpolate(pos, k0, k1, found[k0], found[k1])
     finally:
         if persist:
             v.unpersist()
 
 
+def _present(values: DataFrame, col: str) -> DataFrame:
+    return values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+
+
+def _count_and_range(v: DataFrame) -> tuple[int, float | None, float | None]:
+    row = v.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
+    return int(row[0]), row[1], row[2]
+
+
 def global_quantile(valid: DataFrame, q: float = 0.95, col: str = "pr", **kw) -> DataFrame:
     """One row ``q, n, threshold``: the exact q-th percentile of all valid values."""
     n, value = exact_quantile(valid, col, q, **kw)
@@ -170,57 +165,15 @@ def global_quantile(valid: DataFrame, q: float = 0.95, col: str = "pr", **kw) ->
     return spark.createDataFrame([(float(q), n, value)], "q double, n bigint, threshold double")
 
 
-# A cell with more rows than this is a hot group: its percentile is selected
-# by distributed refinement instead of one aggregation buffer.
-HOT_CELL_ROWS = 5_000_000
-
-
-def cell_sizes(obs: DataFrame, cell: tuple[str, ...] = CELL, hot_rows: int = HOT_CELL_ROWS) -> tuple[int, list]:
-    """``(number of cells, cells with more than hot_rows rows)`` in one aggregation.
-
-    Rows are counted per cell with partial aggregation, so only per-cell
-    partial counts are shuffled; the hot list is at most rows / hot_rows long.
-    """
-    per_cell = obs.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"))
-    row = per_cell.agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.collect_list(F.when(F.col("_rows") > hot_rows, F.struct(*cell))).alias("hot"),
-    ).first()
-    return int(row["cells"]), [tuple(h) for h in row["hot"]]
-
-
-def cell_quantile(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL,
-                  hot_cells: list | None = None) -> DataFrame:
+def cell_quantile(obs: DataFrame, q: float = 0.95, col: str = "pr", cell: tuple[str, ...] = CELL) -> DataFrame:
     """Exact q-th percentile over time per cell: ``*cell, n, threshold``.
 
     Every cell with an observation row appears; a cell without valid values
-    has ``n = 0`` and a NULL threshold. Ordinary cells use Spark's
-    ``percentile`` (partial map-side; a cell's buffer holds its distinct
-    values). Cells listed in ``hot_cells`` (see ``cell_sizes``) are left out
-    of that aggregation and each gets ``exact_quantile`` over its own rows,
-    so no task ever holds a hot cell's values.
+    has ``n = 0`` and a NULL threshold. A cell is one daily series, so its
+    ``percentile`` buffer holds a few thousand values however large the grid is.
     """
     x = F.nanvl(F.col(col), F.lit(None).cast("double"))
-
-    def aggregate(df: DataFrame) -> DataFrame:
-        return df.groupBy(*cell).agg(F.count(x).alias("n"), F.percentile(x, F.lit(q)).alias("threshold"))
-
-    if not hot_cells:
-        return aggregate(obs)
-    spark = obs.sparkSession
-    key_schema = ", ".join(f"{c} {obs.schema[c].dataType.simpleString()}" for c in cell)
-    hot = spark.createDataFrame(hot_cells, key_schema)
-    rows = []
-    for values in hot_cells:
-        cond = None
-        for c, v in zip(cell, values):
-            eq = F.col(c) == F.lit(v)
-            cond = eq if cond is None else cond & eq
-        n, value = exact_quantile(obs.where(cond), col, q)
-        rows.append((*values, n, value))
-    selected = spark.createDataFrame(rows, f"{key_schema}, n bigint, threshold double")
-    ordinary = aggregate(obs.join(F.broadcast(hot), list(cell), "left_anti"))
-    return ordinary.unionByName(selected)
+    return obs.groupBy(*cell).agg(F.count(x).alias("n"), F.percentile(x, F.lit(q)).alias("threshold"))
 
 
 def mean_threshold(thresholds: DataFrame, col: str = "threshold") -> DataFrame:
@@ -228,20 +181,20 @@ def mean_threshold(thresholds: DataFrame, col: str = "threshold") -> DataFrame:
     return thresholds.agg(F.count(col).alias("cells"), F.avg(col).alias("mean_threshold"))
 
 
-def approx_global_quantile(valid: DataFrame, q: float = 0.95, rank_error: float = 0.001, col: str = "pr") -> DataFrame:
+def approx_global_quantile(valid: DataFrame, q: float = 0.95, rank_error: float = 0.001, col: str = "pr",
+                           buckets: int = REFINE_BUCKETS) -> DataFrame:
     """One row ``q, n, estimate`` whose rank lies within ``rank_error * n`` of ``q * n``.
 
-    ``percentile_approx`` keeps a mergeable summary per partition with
-    relative rank error ``1 / accuracy``; the accuracy is set four times
-    tighter than asked.
+    Counts values per bucket as the exact percentile does, and stops as soon as
+    the target's bucket holds no more values than the allowed error.
     """
-    accuracy = int(math.ceil(4.0 / rank_error))
-    x = F.nanvl(F.col(col), F.lit(None).cast("double"))
-    return valid.agg(
-        F.lit(float(q)).alias("q"),
-        F.count(x).alias("n"),
-        F.percentile_approx(x, F.lit(q), accuracy).alias("estimate"),
-    )
+    v = _present(valid, col)
+    n, lo, hi = _count_and_range(v)
+    estimate = None
+    if n:
+        rank = min(int(n * q), n - 1)
+        estimate = _Selector(v, buckets, FINISH_ROWS).select([rank], lo, hi, slack=int(n * rank_error))[rank]
+    return valid.sparkSession.createDataFrame([(float(q), n, estimate)], "q double, n bigint, estimate double")
 
 
 def approx_cell_quantile(valid: DataFrame, q: float = 0.95, rank_error: float = 0.01, col: str = "pr",

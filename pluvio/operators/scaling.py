@@ -18,7 +18,7 @@ def scaling_metrics(runs: DataFrame, by: tuple[str, ...] = ("workload", "backend
     series = Window.partitionBy(*by)
     ordered = series.orderBy("cores").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     baseline = F.first("seconds").over(ordered)
-    speedup = baseline / F.col("seconds")
+    speedup = F.try_divide(baseline, F.col("seconds"))
     return per.select(
         *by, "cores", "seconds",
         speedup.alias("speedup"),

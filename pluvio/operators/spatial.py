@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.numeric import round_half_even
-from pluvio.operators.quantile import HOT_CELL_ROWS, exact_quantile
 
 CELL = ("lat", "lon")
 
@@ -53,28 +52,20 @@ def missing_cells(obs: DataFrame, col: str = "pr", cell: tuple[str, ...] = CELL)
 DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 
-def describe(df: DataFrame, cols: list[str] | tuple[str, ...], max_buffer_rows: int = HOT_CELL_ROWS) -> DataFrame:
+def describe(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
     """Summary statistics per column: ``column_name, statistic, value``.
 
     count (non-NULL), mean, sample std (NULL for one value), min, exact
     quartiles by linear interpolation and max; NULLs are skipped. The input
     is unpivoted to (column_name, value), so one aggregation with one group
     per column computes all columns; Spark's ``summary()`` is not used because
-    its quartiles are approximate. A table of more than ``max_buffer_rows``
-    rows gets its quartiles from the distributed exact selection instead of
-    one ``percentile`` buffer per column.
+    its quartiles are approximate. The quartiles need a column's distinct values
+    in one buffer: for a table of grid cells, at most about a million.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         ids=[], values=list(cols), variableColumnName="column_name", valueColumnName="value")
     x = F.nanvl(F.col("value"), F.lit(None).cast("double"))
-    if df.limit(max_buffer_rows + 1).count() > max_buffer_rows:
-        quartiles = {c: [exact_quantile(df, c, q)[1] for q in (0.25, 0.5, 0.75)] for c in cols}
-        lookup = df.sparkSession.createDataFrame(
-            [(c, v) for c, v in quartiles.items()], "column_name string, _q array<double>")
-        quart = F.first("_q")
-        long = long.join(F.broadcast(lookup), "column_name")
-    else:
-        quart = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    quart = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     stats = long.groupBy("column_name").agg(
         F.count(x).cast("double").alias("count"),
         F.avg(x).alias("mean"),
@@ -103,8 +94,6 @@ def align(frames: list[DataFrame], on: tuple[str, ...] = CELL) -> DataFrame:
     """Outer alignment of separately computed fields on shared coordinates.
 
     Keys found in any field are kept; a field missing for a key is NULL.
-    Fields aggregated on ``on`` are already hash-partitioned on it, so the
-    full outer joins add no exchange of their own.
     """
     return reduce(lambda a, b: a.join(b, list(on), "full"), frames)
 

@@ -12,7 +12,7 @@ from pluvio.sources import catalog as cat
 from pluvio.sources import collection as col
 from pluvio.sources import validation as val
 from pluvio.sources.decode import (OBSERVATION_COLUMNS, decode_observations, drop_missing as drop_missing_rows,
-                                   observations, read_collection, read_table)
+                                   observation_rows, observations, read_collection, read_table)
 
 
 def decoded_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def load_count_benchmark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_slice(spark: SparkSession, root: str, n: int = 365) -> DataFrame:
-    return first_steps(observations(spark, root), n).select(*OBSERVATION_COLUMNS)
+    return first_steps(observations(spark, root), n, steps=observation_rows(spark, root)).select(*OBSERVATION_COLUMNS)
 
 
 ROW_ORDER = ["time", "lat", "lon", "file_id"]

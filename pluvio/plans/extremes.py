@@ -26,19 +26,21 @@ def global_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     return qt.global_quantile(drop_missing(observations(spark, root)), q)
 
 
-def _cell_field(obs: DataFrame, rows: DataFrame, q: float = Q) -> DataFrame:
-    """Per-cell thresholds, hot cells (found on the rows before de-duplication) split out."""
-    _, hot = qt.cell_sizes(rows)
-    return qt.cell_quantile(obs, q, hot_cells=hot)
+def _cell_field(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
+    return qt.cell_quantile(observations(spark, root, by_cell=True), q)
 
 
 def _thresholded(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return ex.cell_thresholded(observations(spark, root), q, sizing=observation_rows(spark, root))
+    return ex.cell_thresholded(observations(spark, root, by_cell=True), q, sizing=observation_rows(spark, root))
 
 
 def cell_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return _cell_field(observations(spark, root), observation_rows(spark, root), q).select(
-        "lat", "lon", "n", "threshold")
+    return _cell_field(spark, root, q).select("lat", "lon", "n", "threshold")
+
+
+def base_period_exceedances(spark: SparkSession, root: str, first: int = 2012, last: int = 2016, q: float = Q) -> DataFrame:
+    """Extreme days per cell and later year under percentiles of the base period ``first`` to ``last``."""
+    return ex.base_period_exceedances(observations(spark, root, by_cell=True), first, last, q)
 
 
 def approx_global_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -50,7 +52,7 @@ def approx_cell_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFr
 
 
 def mean_cell_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    return qt.mean_threshold(_cell_field(observations(spark, root), observation_rows(spark, root), q))
+    return qt.mean_threshold(_cell_field(spark, root, q))
 
 
 def attach_global_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -110,7 +112,7 @@ def extremes_by_cell_year(spark: SparkSession, root: str, q: float = Q) -> DataF
 
 
 def extremes_by_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    obs = observations(spark, root)
+    obs = observations(spark, root, by_cell=True)
     return ex.extremes_by_cell(obs, _global_threshold(drop_missing(obs), q), q, sizing=observation_rows(spark, root))
 
 
@@ -127,24 +129,23 @@ def histogram(spark: SparkSession, root: str, q: float = Q, bins: int = 60) -> D
 
 def histogram_first_steps(spark: SparkSession, root: str, n: int = 365, q: float = Q, bins: int = 60) -> DataFrame:
     """Histogram of the first ``n`` time steps, marked with the full-period mean cell threshold."""
-    obs = observations(spark, root)
-    marker = qt.mean_threshold(_cell_field(obs, observation_rows(spark, root), q)).first()["mean_threshold"]
-    sliced = drop_missing(first_steps(obs, n)).select("pr")
+    obs = observations(spark, root, by_cell=True)
+    marker = qt.mean_threshold(qt.cell_quantile(obs, q)).first()["mean_threshold"]
+    sliced = drop_missing(first_steps(obs, n, steps=observation_rows(spark, root))).select("pr")
     return histogram_of(sliced, "pr", bins, marker)
 
 
 def threshold_scope_comparison(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     """Global percentile against the mean of per-cell percentiles, with the events each scope gives."""
-    obs = observations(spark, root)
-    stored = observation_rows(spark, root)
+    obs = observations(spark, root, by_cell=True)
     threshold = _global_threshold(drop_missing(obs), q)
-    flagged = ex.cell_thresholded(obs, q, sizing=stored)
+    flagged = ex.cell_thresholded(obs, q, sizing=observation_rows(spark, root))
     g = F.lit(threshold).cast("double")
     totals = flagged.agg(
         F.count("pr").alias("valid_count"),
         F.count_if(F.coalesce(F.col("pr") > g, F.lit(False))).alias("global_events"),
         F.count_if(ex.is_event()).alias("cell_events"))
-    mean_threshold = qt.mean_threshold(_cell_field(obs, stored, q)).select("mean_threshold").scalar()
+    mean_threshold = qt.mean_threshold(qt.cell_quantile(obs, q)).select("mean_threshold").scalar()
     rows = totals.select(F.explode(F.array(
         F.struct(F.lit("global").alias("scope"), g.alias("threshold"), F.col("global_events").alias("events"),
                  "valid_count"),

@@ -69,15 +69,9 @@ def dense_report(obs: DataFrame, out: str, q: float = Q, bins: int = 60, first_n
     """
     cached = obs.select("time", "lat", "lon", "pr", "year").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, hot = qt.cell_sizes(cached)
-        stats = cached.groupBy("lat", "lon").agg(
-            F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"))
-        if hot:
-            field = stats.join(qt.cell_quantile(cached, q, hot_cells=hot), ["lat", "lon"])
-        else:
-            field = cached.groupBy("lat", "lon").agg(
-                F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
-                F.count("pr").alias("n"), F.percentile("pr", F.lit(q)).alias("threshold"))
+        field = cached.groupBy("lat", "lon").agg(
+            F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
+            F.count("pr").alias("n"), F.percentile("pr", F.lit(q)).alias("threshold"))
         cells = write_table(field, f"{out}/cell_fields")
         mean_threshold, n_cells = cells.agg(F.avg("threshold"), F.count(F.lit(1))).first()
         yearly = ex.with_cell_threshold(cached, cells, broadcast=n_cells <= BROADCAST_MAX_ROWS).groupBy("year").agg(
@@ -104,7 +98,7 @@ def climate_report_job(spark: SparkSession, root: str, q: float = Q, out: str |
 
 def dense_report_job(spark: SparkSession, root: str, q: float = Q, out: str | None = None) -> DataFrame:
     out = out or output_dir(spark, "dense_report", root)
-    return dense_report(observations(spark, root), out, q)
+    return dense_report(observations(spark, root, by_cell=True), out, q)
 
 
 def write_result_tables(spark: SparkSession, root: str, q: float = Q, bins: int = 60,

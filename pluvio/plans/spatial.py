@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pluvio.operators import climatology as cl
 from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
-from pluvio.operators.quantile import cell_quantile, cell_sizes
 from pluvio.operators.spells import dry_spells, longest_per_year, wet_spells
 from pluvio.session import output_dir
-from pluvio.sources.decode import drop_missing, observation_rows, observations, read_table
+from pluvio.sources.decode import drop_missing, observations, read_table
 from pluvio.sources.sinks import write_table
 
 STAT_COLUMNS = ["lat", "lon", "avg_precipitation", "max_precipitation"]
@@ -43,20 +42,10 @@ def round_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def align_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Mean, maximum and threshold fields computed apart and outer-aligned on the cell.
-
-    The three aggregations read the same de-duplicated observations; Spark
-    reuses that exchange, and each field comes out hash-partitioned on the
-    cell, so the full outer joins need no further shuffle of observations.
-    """
-    obs = observations(spark, root)
-    x = F.col("pr")
-    mean_field = obs.groupBy("lat", "lon").agg(F.avg(x).alias("avg_precipitation"))
-    max_field = obs.groupBy("lat", "lon").agg(F.max(x).alias("max_precipitation"))
-    _, hot = cell_sizes(observation_rows(spark, root))
-    threshold_field = cell_quantile(obs, hot_cells=hot).select("lat", "lon", "threshold")
-    return sp.align([mean_field, max_field, threshold_field]).select(
-        "lat", "lon", "avg_precipitation", "max_precipitation", "threshold")
+    """Mean, maximum and threshold of every cell on shared coordinates, from one pass over each cell's series."""
+    return observations(spark, root, by_cell=True).groupBy("lat", "lon").agg(
+        F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"),
+        F.percentile("pr", F.lit(0.95)).alias("threshold"))
 
 
 def annual_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.session import output_dir
+from pluvio.session import is_folder, output_dir
 from pluvio.sources.decode import read_table
 from pluvio.streaming.yearly import run_yearly_stream
 
 
-def stream_yearly_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Yearly statistics of ``grid_values`` read as a stream; progress is kept in a checkpoint under ``out``."""
+def stream_yearly_stats(spark: SparkSession, root: str, out: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Yearly statistics of ``grid_values`` read as a stream; progress is kept in a checkpoint under ``out``.
+
+    The table may be a single file or a folder of files. ``max_files_per_trigger`` bounds
+    what one micro-batch reads.
+    """
     out = out or output_dir(spark, "stream_yearly_stats", root)
-    return run_yearly_stream(spark, root, read_table(spark, root, "grid_files"), f"{out}/table",
-                             f"{out}/checkpoint", file_glob="grid_values*.parquet").select(
+    root = root.rstrip("/")
+    values = f"{root}/grid_values.parquet"
+    folder, files = (values, "*.parquet") if is_folder(spark, values) else (root, "grid_values.parquet")
+    return run_yearly_stream(spark, folder, read_table(spark, root, "grid_files"), f"{out}/table", f"{out}/checkpoint",
+                             file_glob=files, max_files_per_trigger=max_files_per_trigger).select(
         "year", "valid_count", "avg_precipitation", "max_precipitation")

@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join if it is proven to hold at most ``max_rows`` rows.
 
     The check runs ``limit(max_rows + 1).count()``, which stops reading early on
-    large inputs; its answer is remembered per plan (``semanticHash``) for the
-    session, since the catalogue it is used on does not grow. Beyond the bound
-    the join is left to the planner (sort-merge join, or a runtime broadcast
-    chosen by adaptive execution).
+    large inputs. Beyond the bound the join is left to the planner (sort-merge
+    join, or a runtime broadcast chosen by adaptive execution).
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def _file_status(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(place) if files.exists(place) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whichever store Spark reads it from."""
+    return _file_status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whichever store Spark reads it from."""
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.sources.decode import OBSERVATION_COLUMNS, decode_observations
+from pluvio.session import path_exists
+from pluvio.sources.decode import OBSERVATION_COLUMNS, decode_observations, stored_observations
 
 DEFAULT_YEARS = tuple(range(2012, 2022))
 
@@ -65,17 +66,14 @@ def union_all(frames: list[DataFrame], preprocess: Callable[[DataFrame], DataFra
 
 def yearly_inputs(grid_values: DataFrame, grid_files: DataFrame, years: Iterable[int], *,
                   distinct: bool = False) -> list[DataFrame]:
-    """One decoded table per listed year (its file's rows; filters on ``file_id`` reach the scan)."""
+    """One decoded table per file of each listed year (filters on ``file_id`` reach the scan)."""
     years = list(years)
     check_years(grid_files, years)
-    ids = {r["year"]: r["file_id"] for r in grid_files.select(
-        F.col("year").cast("int").alias("year"), "file_id").collect() if r["year"] in set(years)}
+    files = grid_files.select(F.col("year").cast("int").alias("year"), "file_id").orderBy("file_id").collect()
     frames = []
-    for y in years:
-        file_id = ids[y]
-        values = grid_values.where(F.col("file_id") == F.lit(file_id))
-        frames.append(decode_observations(values, grid_files.where(F.col("file_id") == F.lit(file_id)),
-                                          distinct=distinct))
+    for file_id in (r["file_id"] for y in years for r in files if r["year"] == y):
+        this = F.col("file_id") == F.lit(file_id)
+        frames.append(decode_observations(grid_values.where(this), grid_files.where(this), distinct=distinct))
     return frames
 
 
@@ -89,24 +87,38 @@ def union_years(grid_values: DataFrame, grid_files: DataFrame, years: Iterable[i
 
 
 def ingest(grid_values: DataFrame, grid_files: DataFrame, out: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    """Decode the requested years once and store them as Parquet partitioned by ``year``.
+    """Decode the files of the requested years once and store them as Parquet partitioned by ``year`` and ``file_id``.
 
     A missing year fails before anything is written. Exact repeated rows are
-    stored once and missing values stay as NULL rows. The write uses dynamic
-    partition overwrite: a rerun, also after a stop part way, replaces the
-    partitions it writes instead of appending, so no file's rows are stored
-    twice or lost. A rebalance on ``year`` gives each write task rows of one
-    year in chunks of the advisory partition size (adaptive execution splits
-    a large year over many tasks), so each year is stored as files of a
-    useful size rather than one small file per task and year; inside a task
-    rows are sorted by cell and time so row-group statistics prune later cell
-    and time filters.
+    stored once and missing values stay as NULL rows. The returned table holds
+    all rows of the requested files, also those whose time falls in another year.
+
+    The write uses dynamic partition overwrite: a rerun, also after a stop part
+    way, replaces the partitions of its own files and no others. A file that was
+    delivered again may no longer have rows in a year it had before. So that such
+    a partition is replaced too, every partition these files had is written with
+    one extra row without coordinates, which readers leave out. A rebalance on
+    the partition columns gives each write task rows of few partitions in chunks
+    of the advisory size; inside a task rows are sorted by cell and time so
+    row-group statistics prune later cell and time filters.
     """
     years = sorted({int(y) for y in years})
     check_years(grid_files, years)
-    obs = decode_observations(grid_values, files_for_years(grid_files, years))
-    (obs.hint("rebalance", "year").sortWithinPartitions("year", "lat", "lon", "time")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year").parquet(out))
-    stored = obs.sparkSession.read.parquet(out)
-    return stored.where(F.col("year").isin(years)).select(*OBSERVATION_COLUMNS)
+    files = files_for_years(grid_files, years)
+    obs = decode_observations(grid_values, files)
+    ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
+    rows = obs.unionByName(_earlier_partitions(obs, out, ids), allowMissingColumns=True)
+    (rows.hint("rebalance", "year", "file_id").sortWithinPartitions("year", "file_id", "lat", "lon", "time")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "file_id").parquet(out))
+    return stored_observations(obs.sparkSession, out).where(F.col("file_id").isin(ids))
+
+
+def _earlier_partitions(obs: DataFrame, out: str, ids: list[int]) -> DataFrame:
+    """``(year, file_id)`` of the partitions that ``out`` already has for these files: a few per file."""
+    spark = obs.sparkSession
+    found = []
+    if path_exists(spark, out):
+        stored = spark.read.schema("lat double, year int, file_id long").parquet(out)
+        found = stored.where(F.col("file_id").isin(ids)).select("year", "file_id").distinct().collect()
+    return spark.createDataFrame([tuple(r) for r in found], "year int, file_id long")

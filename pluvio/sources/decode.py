@@ -72,7 +72,8 @@ def decoded_value(raw: Column, fill_value: Column, scale: Column, offset: Column
     return F.when(missing, F.lit(None).cast("double")).otherwise(raw_d * scale + offset)
 
 
-def decode_observations(grid_values: DataFrame, grid_files: DataFrame, *, distinct: bool = True) -> DataFrame:
+def decode_observations(grid_values: DataFrame, grid_files: DataFrame, *, distinct: bool = True,
+                        by_cell: bool = False) -> DataFrame:
     """Observation table ``file_id, time, lat, lon, pr, year``.
 
     Values are joined to their file (values of unknown files are left out),
@@ -82,12 +83,18 @@ def decode_observations(grid_values: DataFrame, grid_files: DataFrame, *, distin
     (file_id, t, lat, lon), so copies collapse map-side before the shuffle
     even when one group of copies is very large. Missing values are kept as
     NULL rows, so dense (array-style) analyses see every stored cell.
+
+    ``by_cell`` brings each cell's values together before repeated rows are
+    dropped. A per-cell percentile then needs no second shuffle; the price is
+    that copies no longer collapse before the first one.
     """
     # A row without coordinates belongs to no cell. Filtering it here keeps
     # every use of the observations the same plan, so self-joins (a row
     # against its cell's threshold) reuse one scan and one de-duplication.
     values = grid_values.select("file_id", "t", "lat", "lon", "raw").where(
         F.col("file_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    if by_cell:
+        values = values.repartition("lat", "lon")
     if distinct:
         values = values.dropDuplicates(list(VALUE_KEY))
     catalog = broadcast_if_small(file_catalog(grid_files))
@@ -111,32 +118,31 @@ def drop_missing(obs: DataFrame, cols: tuple[str, ...] = ("pr",)) -> DataFrame:
     return obs.where(cond)
 
 
-def observations(spark: SparkSession, root: str) -> DataFrame:
+def observations(spark: SparkSession, root: str, *, by_cell: bool = False) -> DataFrame:
     """Decoded, de-duplicated observations of the collection stored under ``root``."""
     values, files = read_collection(spark, root)
-    return decode_observations(values, files)
+    return decode_observations(values, files, by_cell=by_cell)
 
 
 def observation_rows(spark: SparkSession, root: str) -> DataFrame:
     """Decoded observations with repeated rows kept as stored (no de-duplication shuffle).
 
-    Counts per group over these rows are upper bounds of the de-duplicated
-    counts, which is what size checks need.
+    They have the same cells and time steps, which is all that some steps need.
     """
     values, files = read_collection(spark, root)
     return decode_observations(values, files, distinct=False)
 
 
 def stored_observations(spark: SparkSession, path: str, years=None) -> DataFrame:
-    """Observations stored by the ingest job (decoded, de-duplicated, partitioned by year).
+    """Observations stored by the ingest job (decoded, de-duplicated, partitioned by year and file).
 
     Analyses over this table need no decoding and no de-duplication shuffle;
     a ``years`` filter prunes whole partitions.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).where(F.col("lat").isNotNull())
     if years is not None:
         df = df.where(F.col("year").isin([int(y) for y in years]))
-    return df.select(*OBSERVATION_COLUMNS)
+    return df.withColumn("file_id", F.col("file_id").cast("long")).select(*OBSERVATION_COLUMNS)
 
 
 def valid_observations(spark: SparkSession, root: str) -> DataFrame:

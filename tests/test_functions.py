@@ -122,10 +122,9 @@ def test_approx_quantile_rank_error(spark):
     assert below <= (0.95 + 0.001) * len(xs) and at_or_below >= (0.95 - 0.001) * len(xs)
 
 
-@pytest.mark.parametrize("max_buffer_rows", [2, 1_000])
-def test_describe_quartiles(spark, max_buffer_rows):
+def test_describe_quartiles(spark):
     df = values_df(spark, [1, 2, 3, 4])
-    out = {r["statistic"]: r["value"] for r in describe(df, ["pr"], max_buffer_rows).collect()}
+    out = {r["statistic"]: r["value"] for r in describe(df, ["pr"]).collect()}
     assert (out["25%"], out["50%"], out["75%"]) == (1.75, 2.5, 3.25)
     assert (out["count"], out["mean"], out["min"], out["max"]) == (4, 2.5, 1, 4)
     one = {r["statistic"]: r["value"] for r in describe(values_df(spark, [5]), ["pr"]).collect()}

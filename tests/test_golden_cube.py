@@ -118,18 +118,6 @@ def test_valid_counts_by_year(cube):
     assert not math.isnan(sum(rows.values()))
 
 
-def test_hot_cells_take_the_distributed_path(cube):
-    every = [tuple(v) for v in CELLS.values()]
-    split = by_cell(qt.cell_quantile(cube, hot_cells=every), "threshold")
-    assert split == by_cell(qt.cell_quantile(cube), "threshold")
-    cells, hot = qt.cell_sizes(cube, hot_rows=7)
-    assert cells == 4 and sorted(hot) == sorted(every)
-    assert qt.cell_sizes(cube, hot_rows=8) == (4, [])
-    counts = {r["year"]: r["extreme_event_count"] for r in
-              ex.event_counts(ex.cell_thresholded(cube, hot_rows=1), ["year"]).collect()}
-    assert counts == {2012: 1, 2013: 0, 2014: 0, 2015: 1}
-
-
 def test_paths_beyond_the_broadcast_bounds(cube, spark):
     from pluvio.session import broadcast_if_small
 

@@ -11,7 +11,7 @@ from pluvio.operators import extremes as ex
 from pluvio.operators import spatial as sp
 from pluvio.plans import collection, extremes, reports, spatial, trends
 from pluvio.sources import collection as col
-from pluvio.sources.decode import decode_observations, read_collection
+from pluvio.sources.decode import decode_observations, read_collection, stored_observations
 from pluvio.streaming.yearly import run_yearly_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -41,15 +41,14 @@ def test_ingest_rerun_keeps_one_copy(spark, root):
     again = collection.ingest_grid_collection(spark, root, out=out).count()
     part = collection.ingest_grid_collection(spark, root, years=[2014], out=out)
     assert first == again == collection.decoded_observations(spark, root).count()
-    assert spark.read.parquet(out).count() == first
-    assert part.count() == spark.read.parquet(out).where("year = 2014").count()
+    assert stored_observations(spark, out).count() == first
+    assert part.count() == stored_observations(spark, out, years=[2014]).count()
     partitions = [d for d in os.listdir(out) if not d.startswith(("_", "."))]
     assert partitions and all(d.startswith("year=") for d in partitions)
 
 
 def test_stored_table_feeds_the_analyses(spark, root):
     from pluvio.operators.spatial import spatial_stats
-    from pluvio.sources.decode import stored_observations
 
     out = os.path.join(fresh("ingest"), "obs")
     collection.ingest_grid_collection(spark, root, out=out)
