@@ -118,3 +118,29 @@ def test_one_data_shuffle_for_cell_percentiles(spark, root):
     plan = extremes.cell_quantile(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "percentile_approx" not in plan
+
+
+def test_daily_series(spark, root):
+    got = {(r["lon"], r["year"]): (r["valid_days"], r["daily"]) for r in spatial.cell_series_job(spark, root, tempfile.mkdtemp(prefix="pluvio-small-") + "/series").collect()}
+    assert set(got) == {(0.125, 2013), (0.125, 2014), (0.375, 2013), (0.375, 2014)}
+    assert {len(daily) for _, daily in got.values()} == {365}
+    assert got[0.125, 2013][1][:4] == [2.0, None, 4.0, None] and got[0.125, 2014] == (3, [10.0, 5.0, 1.0] + [None] * 362)
+    assert got[0.375, 2014] == (0, [None] * 365)
+
+
+def test_later_delivery_counts_unless_it_is_missing(spark):
+    import pluvio.operators.series as series
+
+    # made-up deliveries: file 1 came last, but lacks a value on the second day
+    files = spark.createDataFrame([(1, day(2020, 2, 1)), (2, day(2020, 1, 1))], "file_id long, delivered_at timestamp")
+    obs = spark.createDataFrame([(1, day(2012, 1, 1), *A, 5.0, 2012), (2, day(2012, 1, 1), *A, 9.0, 2012), (1, day(2012, 1, 2), *A, None, 2012), (2, day(2012, 1, 2), *A, 3.0, 2012)],
+                                "file_id long, time timestamp_ntz, lat double, lon double, pr double, year int")
+    row = series.cell_series(obs, files).first()
+    assert len(row["daily"]) == 366 and row["daily"][:3] == [5.0, 3.0, None]
+
+
+def test_return_levels(spark, root):
+    got = {(r["lon"], r["return_years"]): (r["n_years"], r["return_level"]) for r in spatial.return_level_map(spark, root).collect()}
+    # yearly maxima 4 and 10: mean 7, standard deviation 4.242641
+    assert got[0.125, 2] == (2, pytest.approx(6.303001, abs=1e-5)) and got[0.125, 100] == (2, pytest.approx(20.307757, abs=1e-5))
+    assert got[0.375, 10] == (1, None)
