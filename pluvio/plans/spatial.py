@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pluvio.operators import climatology as cl
 from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
-from pluvio.operators.series import cell_series, return_levels
+from pluvio.operators.series import cell_series, daily_values, rainy_seasons, return_levels
 from pluvio.operators.spells import dry_spells, longest_per_year, wet_spells
 from pluvio.session import output_dir
 from pluvio.sources.decode import decode_observations, drop_missing, observation_rows, observations, read_collection, read_table
@@ -102,18 +102,27 @@ def labelled_head_cells(spark: SparkSession, root: str, n: int = 10, max_km: flo
     return labelled.select("rank", "lat", "lon", "avg_precipitation", "max_precipitation", "place_id", "location")
 
 
+def _daily(spark: SparkSession, root: str) -> DataFrame:
+    values, files = read_collection(spark, root)
+    return daily_values(decode_observations(values, files, distinct=False, by_cell=True), files)
+
+
 def cell_series_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the collection as one daily series per cell and year, partitioned by year, and return it.
 
     A rerun replaces the table, so each cell and year is stored once.
     """
     out = out or output_dir(spark, "cell_series", root)
-    values, files = read_collection(spark, root)
-    series = cell_series(decode_observations(values, files, distinct=False, by_cell=True), files)
-    series.write.mode("overwrite").partitionBy("year").parquet(out)
+    cell_series(_daily(spark, root)).write.mode("overwrite").partitionBy("year").parquet(out)
     return spark.read.parquet(out).select("lat", "lon", "year", "valid_days", "daily")
 
 
 def return_level_map(spark: SparkSession, root: str) -> DataFrame:
     """Daily rainfall that each cell sees exceeded once in 2 to 100 years."""
     return return_levels(observation_rows(spark, root))
+
+
+def rainy_season_job(spark: SparkSession, root: str) -> DataFrame:
+    """Onset, end, length and rainfall of the rainy season of every cell and year."""
+    first, last = observation_rows(spark, root).agg(F.min("year"), F.max("year")).first()
+    return rainy_seasons(_daily(spark, root), first or 0, last or 0)

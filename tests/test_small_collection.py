@@ -135,7 +135,7 @@ def test_later_delivery_counts_unless_it_is_missing(spark):
     files = spark.createDataFrame([(1, day(2020, 2, 1)), (2, day(2020, 1, 1))], "file_id long, delivered_at timestamp")
     obs = spark.createDataFrame([(1, day(2012, 1, 1), *A, 5.0, 2012), (2, day(2012, 1, 1), *A, 9.0, 2012), (1, day(2012, 1, 2), *A, None, 2012), (2, day(2012, 1, 2), *A, 3.0, 2012)],
                                 "file_id long, time timestamp_ntz, lat double, lon double, pr double, year int")
-    row = series.cell_series(obs, files).first()
+    row = series.cell_series(series.daily_values(obs, files)).first()
     assert len(row["daily"]) == 366 and row["daily"][:3] == [5.0, 3.0, None]
 
 
