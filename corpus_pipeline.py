@@ -19,7 +19,8 @@ from pluvio.session import checkpoint_root
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. It learns from the labelled ones outside fold 2 of 4."""
-    model = quality.train(quality.labelled_documents(docs.where(fold(folds=4) != 2), table(spark, sf_dir, "labels"), "quality"), "quality")
+    labelled = quality.labelled_documents(docs.where(fold(folds=4) != 2), table(spark, sf_dir, "labels"), "quality", quality.SAMPLE_DOCUMENTS)
+    model = quality.train(labelled, "quality")
     if model is None:
         return docs
     return quality.score_quality(docs, model, name="_quality").where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")

@@ -190,16 +190,24 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, text: str = "te
     return docs.withColumn(name, scored(F.coalesce(F.col(f"`{text}`"), F.lit(""))))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``text`` and ``label`` of the documents that have one, joined on ``doc_id``."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, documents: int, balanced: bool = False) -> DataFrame:
+    """``text`` and ``label`` of about ``documents`` labelled documents; of so many with each label where ``balanced``.
+
+    The labels are sampled before they meet the texts, so they are few enough to go to every task
+    and no text has to move.
+    """
     marks = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("marked"), F.col(label).alias("_label"))
-    return docs.join(marks, docs["doc_id"] == F.col("marked")).select(docs["text"], F.col("_label").alias(label))
+    sizes = {r[0]: r[1] for r in marks.groupBy("_label").count().collect()}
+    share = lambda value: min(1.0, documents / (sizes[value] if balanced else sum(sizes.values())))
+    wanted = F.create_map(*[F.lit(x) for value in sizes for x in (value, share(value))])[F.col("_label")] if sizes else F.lit(0.0)
+    sample = marks.where(F.pmod(F.xxhash64("marked"), F.lit(1_000_003)) / 1_000_003 < wanted)
+    return docs.join(F.broadcast(sample), docs["doc_id"] == F.col("marked")).select(docs["text"], F.col("_label").alias(label))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; fold 2 of 4 is held out from training."""
     docs = table(spark, root, "documents")
     held_out = fold(folds=4) == 2
-    model = train(labelled_documents(docs.where(~held_out), table(spark, root, "labels"), "quality"), "quality")
+    model = train(labelled_documents(docs.where(~held_out), table(spark, root, "labels"), "quality", SAMPLE_DOCUMENTS), "quality")
     return (score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))

@@ -220,6 +220,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; fold 0 of 5 is held out from training."""
     docs = table(spark, root, "documents")
     held_out = fold(folds=5) == 0
-    network = train(labelled_documents(docs.where(~held_out), table(spark, root, "labels"), "toxic"), "toxic")
+    network = train(labelled_documents(docs.where(~held_out), table(spark, root, "labels"), "toxic", SAMPLE_DOCUMENTS, balanced=True), "toxic")
     return (score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), network).drop("text")
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
