@@ -43,9 +43,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def document_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, in place of its text, and whether they decode to that text."""
-    tokens = bpe.tokenize(docs)
-    text = bpe.decode_column(F.col("token_ids"), bpe.Vocabulary.read(bpe.vocabulary_path()))
-    return tokens.withColumn("intact", text == F.coalesce("text", F.lit(""))).drop("text")
+    coded = bpe.round_trip_column(F.col("text"), bpe.Vocabulary.read(bpe.vocabulary_path()))
+    return (docs.withColumn("_coded", coded).withColumn("intact", F.col("_coded.text") == F.coalesce("text", F.lit("")))
+            .withColumn("token_ids", F.col("_coded.ids")).withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).drop("text", "_coded"))
 
 
 STAGES = [

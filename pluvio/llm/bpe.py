@@ -28,7 +28,7 @@ from pluvio.llm.tables import table
 
 PIECE = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WINDOW = 1 << 16  # characters whose pieces are held at a time
-MEMO = 400_000  # pieces whose tokens a task remembers
+MEMO = 250_000  # pieces whose tokens a task remembers
 DIRECT = 64  # bytes up to which a piece is merged at once
 
 
@@ -202,6 +202,19 @@ def decode_column(ids: F.Column, vocabulary: Vocabulary) -> F.Column:
     return decoded(ids)
 
 
+def round_trip_column(text: F.Column, vocabulary: Vocabulary) -> F.Column:
+    """Token ids of a text column with the text decoded from them, as ``struct<ids, text>``, in one pass through Python."""
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for texts in batches:
+            ids = pa.array((b"".join(encoder.encode(t.as_py() or "")) for t in texts), pa.binary(), size=len(texts))
+            back = pa.array(("".join(decode(vocabulary.tokens, i.as_py())) for i in ids), pa.string(), size=len(ids))
+            yield pa.StructArray.from_arrays([ids, back], ["ids", "text"])
+
+    return coded(text)
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -218,8 +231,7 @@ def tokenize(docs: DataFrame, path: str | None = None, text: str = "text") -> Da
 
 def round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    path = vocabulary_path()
-    tokens = tokenize(table(spark, root, "documents").select("doc_id", "text"), path).drop("text")
-    text = decode_column(F.col("token_ids"), Vocabulary.read(path))
-    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                         F.sha2(text.cast("binary"), 256).alias("decoded_sha256"))
+    coded = round_trip_column(F.col("text"), Vocabulary.read(vocabulary_path()))
+    return (table(spark, root, "documents").select("doc_id", coded.alias("coded"))
+            .select("doc_id", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256")))
