@@ -90,8 +90,8 @@ def group_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, perc
         both = size[low:high, None] + size
         # |a & b| = (both - apart) / 2 and |a | b| = (both + apart) / 2
         x, y = np.nonzero(100 * (both - apart) >= percent * (both + apart))
-        pairs = np.unique(np.column_stack([root[x + low], root[y]]), axis=0)
-        for a, b in pairs[pairs[:, 0] < pairs[:, 1]].tolist() + pairs[pairs[:, 0] > pairs[:, 1]][:, ::-1].tolist():
+        ends = np.unique(root[x + low] * n + root[y])
+        for a, b in zip((ends // n).tolist(), (ends % n).tolist()):
             while root[a] != a:
                 a = root[a]
             while root[b] != b:

@@ -30,7 +30,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``max_bytes`` of text; a longer text is a run of its own."""
     if not batch.num_rows:
         return
@@ -85,7 +85,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
     for k in range(width):
         inside = left > k
         shifted = np.zeros(len(codes), np.uint64)
-        shifted[: len(codes) - k] = words[k:]
+        shifted[: max(len(codes) - k, 0)] = words[k:]
         hashes = np.where(inside, mix64(hashes * _STEP + shifted + np.uint64(k + 1)), hashes)
     starts = (left >= width) | (np.arange(len(codes)) == offsets[:-1][owner])
     hashes, owner = hashes[starts], owner[starts]
