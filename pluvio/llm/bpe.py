@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import table
+from pluvio.llm.tables import bound_batches, table
 
 PIECE = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WINDOW = 1 << 16  # characters whose pieces are held at a time
@@ -181,6 +181,7 @@ def decode(tokens: list[bytes], ids: bytes) -> Iterator[str]:
 
 def encode_column(text: F.Column, vocabulary: Vocabulary) -> F.Column:
     """Token ids of a text column as a binary column of little-endian 32-bit integers; no ids for a null text."""
+    bound_batches()
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
@@ -194,6 +195,7 @@ def decode_column(ids: F.Column, vocabulary: Vocabulary) -> F.Column:
     """Text of a binary column of token ids; special tokens are written out; null stays null."""
     tokens = vocabulary.tokens
 
+    bound_batches()
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
@@ -204,6 +206,7 @@ def decode_column(ids: F.Column, vocabulary: Vocabulary) -> F.Column:
 
 def round_trip_column(text: F.Column, vocabulary: Vocabulary) -> F.Column:
     """Token ids of a text column with the text decoded from them, as ``struct<ids, text>``, in one pass through Python."""
+    bound_batches()
     @F.arrow_udf("struct<ids: binary, text: string>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)

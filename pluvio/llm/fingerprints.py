@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import table
+from pluvio.llm.tables import bound_batches, table
 from pluvio.llm.wordbatch import mix64, slices
 
 SKETCH = 64  # phrase digests in a fingerprint
@@ -113,6 +113,7 @@ def fingerprints(texts: list[str]) -> list[str]:
 
 def fingerprint_column(text: F.Column) -> F.Column:
     """Fingerprint of each text of a column; a null text has that of an empty one."""
+    bound_batches()
     @F.arrow_udf("string")
     def fingerprinted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -156,6 +157,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     in descending order of ``doc_id``; the first document follows the last. A null text counts
     as empty; a single document is its own neighbour; an empty table gives an empty result.
     """
+    bound_batches()
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[int, str, bool, int]] = []
         for batch in batches:

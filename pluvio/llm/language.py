@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import fold, table
+from pluvio.llm.tables import bound_batches, fold, table
 from pluvio.llm.wordbatch import slices
 
 ORDER = 4
@@ -38,6 +38,7 @@ def context_counts(sample: DataFrame, order: int = ORDER) -> pd.DataFrame:
 
     ``gram`` packs the bytes into an integer, the last byte lowest.
     """
+    bound_batches()
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             frame = batch.to_pandas()
@@ -154,6 +155,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") ->
     if trees is None:
         return docs.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0))
 
+    bound_batches()
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

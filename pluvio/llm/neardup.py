@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.components import components
 from pluvio.llm.superminhash import band_keys, signatures
-from pluvio.llm.tables import settled, table
+from pluvio.llm.tables import bound_batches, settled, table
 from pluvio.llm.wordbatch import mix64, shingle_sets, slices
 from pluvio.session import broadcast_if_small
 
@@ -34,6 +34,7 @@ BLOCK_SHINGLES = 2_000_000  # shingles of a candidate group that one block holds
 
 def described(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, key, bands)`` of each row; equal sets have equal keys. Without words the key is null."""
+    bound_batches()
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -133,6 +134,7 @@ def _verified(docs: DataFrame, met: DataFrame, classes: DataFrame, percent: int)
              .select(F.explode("leaders").alias("l"), "n_shingles").groupBy("l").agg(F.sum("n_shingles").alias("n")))
     large = sizes.where(F.col("n") > BLOCK_SHINGLES).select("l", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
 
+    bound_batches()
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):

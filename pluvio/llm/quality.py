@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import fold, table
+from pluvio.llm.tables import bound_batches, fold, table
 from pluvio.llm.wordbatch import slices
 
 PASSAGE = 800  # bytes of a passage
@@ -155,6 +155,7 @@ def train(labelled: DataFrame, label: str, documents: int = SAMPLE_DOCUMENTS) ->
     draw = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_003)) / 1_000_003
     sample = labelled.where(draw < documents / rows).select(F.coalesce("text", F.lit("")).alias("text"), F.col(label).cast("double").alias("label"))
 
+    bound_batches()
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -181,6 +182,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, text: str = "te
     if model is None:
         return docs.withColumn(name, F.lit(0.5))
 
+    bound_batches()
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -15,6 +15,19 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(size: str = "4m") -> None:
+    """Let the batches that Spark sends to Python hold about ``size`` bytes, unless the session sets a bound.
+
+    Spark counts rows only by default, and 10,000 long texts are too much for a small executor.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, size)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 

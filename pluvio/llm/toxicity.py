@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.quality import labelled_documents
-from pluvio.llm.tables import fold, table
+from pluvio.llm.tables import bound_batches, fold, table
 from pluvio.llm.wordbatch import slices, word_codes
 
 WINDOW, STRIDE = 48, 24  # words
@@ -207,6 +207,7 @@ def score_toxicity(docs: DataFrame, network: ToxicityNetwork | None, text: str =
     if network is None:
         return docs.withColumn(name, F.lit(0.0))
 
+    bound_batches()
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
