@@ -20,7 +20,11 @@ KINDS = ("email", "ip", "card", "phone")
 #: Stands, one for one, for a mark between two letters or digits, so that a whole run is one character class.
 JOINT = "\ue000"
 LABEL = r"(\p{L}[\p{L} ._-]{0,30}?)\s*[:=#]\s*[\"'(]?$"
-VALUE = r"(?<![^\s:=#\"'(])[^\s0-9:=#\"'(]*+[0-9][^\s\"',;)]*+"
+#: What leads from one group of digits to the next of the same number: a mark, one space, brackets, or a spaced dash or slash.
+GAP = r"(?:\)?[./-]?\(?(?=[0-9])|\)?\x20\(?(?=0\)|[0-9]{2})|\x20[/-]\x20(?=[0-9]{3}))"
+#: Digits behind a number that begin something else: an IP address, a date, a time, or a word such as "2nd".
+APART = r"[0-9]++(?:\.[0-9]++){3}|[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4}(?![0-9])|[0-9]++[\p{L}:]"
+VALUE = rf"(?<![^\s:=#\"'(])[^\s0-9:=#\"'(]*+[0-9][^\s\"',;)]*+(?:(?<=[0-9]){GAP}(?!(?<=\x20)(?:{APART}))[0-9]++)*+"
 #: A label needs this many different seeds behind it, and this confidence, to mark other values.
 LEAST_SEEDS, CONFIDENCE, ROUNDS = 5, 0.8, 3
 
