@@ -28,7 +28,7 @@ KNOWN_FORMATS = (r"^(AKIA|ASIA)[A-Z0-9]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36,}$",
 CREDENTIAL_NAMES = r"(?i)(pass(word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|auth|credentials?)\W{0,5}$"
 HARMLESS_NAMES = r"(?i)(sha\d*|md5|checksum|commit|digest|isbn|uuid|version|order|invoice|card|account)\W{0,5}$"
 CONTEXT = 40  # characters read on either side
-#: Bounds on what the forest is fitted on: findings, and dictionary words.
+#: Bounds on what the forest is fitted on: findings of each label, and dictionary words.
 SAMPLE_FINDINGS = 20_000
 DICTIONARY_WORDS = 400
 MASK = "[SECRET]"
@@ -79,8 +79,8 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "words_before": F.regexp_count("before", F.lit(r"\p{L}{2,}")).cast("double")})
 
 
-def presumed_labels(found: DataFrame) -> DataFrame:
-    """Labelled findings for corpora that nobody has reviewed: ``found`` with ``label``, without the undecided rows.
+def presumed_label() -> F.Column:
+    """What a finding's format and name say of it; null where they leave it open.
 
     1 for a published credential format, or letters and digits assigned to a credential's
     name; 0 for digits alone, letters alone, or a code named as something harmless.
@@ -89,27 +89,37 @@ def presumed_labels(found: DataFrame) -> DataFrame:
     for pattern in KNOWN_FORMATS:
         known |= F.col("secret").rlike(pattern)
     mixed = F.col("secret").rlike("[0-9]") & F.col("secret").rlike("[A-Za-z]")
-    label = (F.when(known | (F.col("before").rlike(CREDENTIAL_NAMES) & mixed), 1.0)
-             .when(~mixed | F.col("before").rlike(HARMLESS_NAMES), 0.0))
-    return found.withColumn("label", label).where("label is not null")
+    return (F.when(known | (F.col("before").rlike(CREDENTIAL_NAMES) & mixed), 1.0)
+            .when(~mixed | F.col("before").rlike(HARMLESS_NAMES), 0.0))
+
+
+def presumed_labels(found: DataFrame) -> DataFrame:
+    """Labelled findings for corpora that nobody has reviewed: ``found`` with ``label``, without the undecided rows."""
+    return found.withColumn("label", presumed_label()).where("label is not null")
 
 
 def train(labelled: DataFrame, dictionary: list[str], findings: int = SAMPLE_FINDINGS) -> PipelineModel | None:
-    """A forest fitted on about ``findings`` labelled findings; None where they show fewer than two labels."""
+    """A forest fitted on about ``findings`` findings of each label, or all of a rarer one; None where there are fewer than two labels."""
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
     draw = F.pmod(F.xxhash64("secret", "doc_id"), F.lit(1_000_003)) / 1_000_003
-    rows = described(labelled.where(draw < findings / sum(counts.values())), dictionary)
+    share = F.create_map(*[F.lit(x) for label, count in counts.items() for x in (label, findings / count)])[F.col("label")]
+    rows = settled(described(labelled.where(draw < share), dictionary).select("label", *FEATURES))
+    if rows.select("label").distinct().count() < 2:
+        return None
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=5, featureSubsetStrategy="sqrt")
     return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
 
 
 def judged(found: DataFrame, model: PipelineModel | None, dictionary: list[str]) -> DataFrame:
-    """``found`` with ``score``, the forest's share of votes for a real secret; 1 for all where there is no forest."""
+    """``found`` with ``score``, the forest's share of votes for a real secret.
+
+    Without a forest the presumed label is the score, and what it leaves open scores 0.
+    """
     if model is None:
-        return found.withColumn("score", F.lit(1.0))
+        return found.withColumn("score", F.coalesce(presumed_label(), F.lit(0.0)))
     scored = model.transform(described(found, dictionary))
     return scored.select(*found.columns, vector_to_array("probability")[1].alias("score"))
 
