@@ -36,11 +36,9 @@ FEATURES = ("length", "digit_share", "upper_share", "transitions", "kinds", "dic
             "named_credential", "named_harmless", "assigned", "quoted", "words_before")
 
 
-def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS, documents: int = 5000) -> list[str]:
-    """The most frequent words of 4 to 12 letters in about ``documents`` documents."""
-    rows = docs.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    found = (docs.where(draw < documents / max(rows, 1)).select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
+    """The most frequent words of 4 to 12 letters in all documents."""
+    found = (docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where(F.length("word").between(4, 12)).groupBy("word").count())
     return [r["word"] for r in found.orderBy(F.desc("count"), "word").limit(words).collect()]
 
