@@ -44,20 +44,30 @@ def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every distinct candidate of every text: ``(doc_id, path, secret, start, times, before, after)``.
+    """Every distinct candidate of every text, with each of its surroundings: ``(row, doc_id, path, secret, start, times, before, after)``.
 
-    ``start`` counts characters from 0 to its first occurrence. A null or empty text has
-    none; repeated rows have theirs each.
+    ``start`` counts characters from 0 to its first occurrence. Occurrences inside a longer
+    code count only where there are no others. A null or empty text has no candidates;
+    repeated rows have theirs each, told apart by ``row``.
     """
     text = F.col("text")
     found = F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1)),
                                       F.regexp_extract_all(text, F.lit(KEY_BLOCK), F.lit(0))))
-    at = F.instr(text, F.col("secret"))
-    return (docs.select("doc_id", F.col(path).alias("path"), "text", F.explode(found).alias("secret"))
-            .select("doc_id", "path", "secret", (at - 1).alias("start"),
-                    ((F.length(text) - F.length(F.replace(text, F.col("secret"), F.lit("")))) / F.length("secret")).cast("long").alias("times"),
-                    F.substring(text, F.greatest(at - CONTEXT, F.lit(1)), F.least(at - 1, F.lit(CONTEXT))).alias("before"),
-                    F.substring(text, at + F.length("secret"), F.lit(CONTEXT)).alias("after")))
+    literal = F.concat(F.lit(r"\Q"), F.replace("secret", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    split = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(path).alias("path"), "text", F.explode(found).alias("secret"))
+             .select("row", "doc_id", "path", "secret", F.split("text", literal, -1).alias("pieces")))
+    width = F.lit(CONTEXT)
+    reach = CONTEXT // 8 + 1  # pieces that the context can touch, as a candidate has 8 characters or more
+    ends, begins = F.transform("pieces", lambda p: F.right(p, width)), F.transform("pieces", lambda p: F.left(p, width))
+    placed = split.select("row", "doc_id", "path", "secret", F.length(F.col("pieces")[0]).cast("long").alias("start"), (F.size("pieces") - 1).cast("long").alias("times"),
+                          ends.alias("ends"), begins.alias("begins"), F.right("secret", width).alias("tail"), F.left("secret", width).alias("head"))
+    near = F.transform(F.slice("ends", F.lit(1), F.size("ends") - 1), lambda _, k: F.struct(
+        F.right(F.call_function("array_join", F.slice("ends", F.greatest(k + 2 - reach, F.lit(1)), F.least(k + 1, F.lit(reach))), F.col("tail")), width).alias("before"),
+        F.left(F.call_function("array_join", F.slice("begins", k + 2, F.lit(reach)), F.col("head")), width).alias("after")))
+    places = placed.select("row", "doc_id", "path", "secret", "start", "times", F.array_distinct(near).alias("near"))
+    whole = F.filter("near", lambda n: ~n["before"].rlike(r"[A-Za-z0-9+/_\-]$") & (~n["after"].rlike(r"^[A-Za-z0-9+/_\-]") | F.col("secret").endswith("=")))
+    return (places.withColumn("whole", whole).withColumn("near", F.explode(F.when(F.size("whole") > 0, F.col("whole")).otherwise(F.col("near"))))
+            .select("row", "doc_id", "path", "secret", "start", "times", "near.before", "near.after"))
 
 
 def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -123,14 +133,15 @@ def judged(found: DataFrame, model: PipelineModel | None, dictionary: list[str])
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
-    """All candidates of ``docs`` with their ``score``; 0.5 and more counts as a secret.
+    """All candidates of ``docs`` with their ``score``, the highest of their occurrences; 0.5 and more counts as a secret.
 
     ``labelled`` holds reviewed findings, with the columns of ``candidates`` and ``label``.
     Without it, findings whose format or name settles the matter serve as labels.
     """
     found = settled(candidates(docs, path))
     dictionary = common_words(docs)
-    return judged(found, train(presumed_labels(found) if labelled is None else labelled, dictionary), dictionary)
+    scored = judged(found, train(presumed_labels(found) if labelled is None else labelled, dictionary), dictionary)
+    return scored.groupBy("row", "doc_id", "path", "secret", "start", "times").agg(F.max("score").alias("score")).drop("row")
 
 
 def redacted(docs: DataFrame) -> DataFrame:
