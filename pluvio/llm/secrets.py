@@ -1,7 +1,7 @@
 """Secret scanning: a broad search for candidates, then a random forest that removes false positives.
 
 Candidates are long unbroken runs with a digit in them, values assigned to a name,
-and private-key blocks. The forest judges each by its length, its character
+published formats of credentials, and private-key blocks. The forest judges each by its length, its character
 transitions, how much of it dictionary words cover, where the document came from
 and the words beside it. Everything runs as DataFrame and SQL functions.
 """
@@ -20,10 +20,13 @@ from pluvio.session import broadcast_if_small
 
 RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}"
 ASSIGNED = r"[:=][ \t]*[\"']?([^\s\"']{8,})"
-KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"
+#: A private key, up to its END line and never over another BEGIN line.
+KEY_BLOCK = (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----(?:BEGIN|END) )[\s\S])*+"
+             r"-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----")
 #: Published formats of credentials.
-KNOWN_FORMATS = (r"^(AKIA|ASIA)[A-Z0-9]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36,}$", r"^xox[abprs]-[A-Za-z0-9-]{10,}$",
-                 r"^sk_(live|test)_[A-Za-z0-9]{16,}$", r"^AIza[A-Za-z0-9_\-]{35}$", r"^-----BEGIN ")
+KNOWN_FORMATS = "|".join((r"(?:AKIA|ASIA)[A-Z0-9]{16}", r"gh[pousr]_[A-Za-z0-9]{36,}", r"xox[abprs]-[A-Za-z0-9-]{10,}",
+                          r"sk_(?:live|test)_[A-Za-z0-9]{16,}", r"AIza[A-Za-z0-9_\-]{35}"))
+KNOWN = rf"(?<![A-Za-z0-9])(?:{KNOWN_FORMATS})(?![A-Za-z0-9])"
 #: Names that a credential is assigned to, and names of other long codes.
 CREDENTIAL_NAMES = r"(?i)(pass(word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|auth|credentials?)\W{0,5}$"
 HARMLESS_NAMES = r"(?i)(sha\d*|md5|checksum|commit|digest|isbn|uuid|version|order|invoice|card|account)\W{0,5}$"
@@ -33,7 +36,7 @@ SAMPLE_FINDINGS = 20_000
 DICTIONARY_WORDS = 400
 MASK = "[SECRET]"
 FEATURES = ("length", "digit_share", "upper_share", "transitions", "kinds", "dictionary", "path_depth", "path_code",
-            "named_credential", "named_harmless", "assigned", "quoted", "words_before")
+            "named_credential", "named_harmless", "assigned", "quoted", "words_before", "known_format")
 
 
 def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
@@ -52,7 +55,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     text = F.col("text")
     found = F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1)),
-                                      F.regexp_extract_all(text, F.lit(KEY_BLOCK), F.lit(0))))
+                                      F.regexp_extract_all(text, F.lit(KEY_BLOCK), F.lit(0)), F.regexp_extract_all(text, F.lit(KNOWN), F.lit(0))))
     literal = F.concat(F.lit(r"\Q"), F.replace("secret", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     split = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(path).alias("path"), "text", F.explode(found).alias("secret"))
              .select("row", "doc_id", "path", "secret", F.split("text", literal, -1).alias("pieces")))
@@ -84,7 +87,11 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "path_depth": F.regexp_count(source, F.lit("/")).cast("double"), "path_code": F.pmod(F.xxhash64(source), F.lit(16)).cast("double"),
         "named_credential": F.col("before").rlike(CREDENTIAL_NAMES).cast("double"), "named_harmless": F.col("before").rlike(HARMLESS_NAMES).cast("double"),
         "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"), "quoted": F.col("before").rlike("[\"']$").cast("double"),
-        "words_before": F.regexp_count("before", F.lit(r"\p{L}{2,}")).cast("double")})
+        "words_before": F.regexp_count("before", F.lit(r"\p{L}{2,}")).cast("double"), "known_format": of_known_format().cast("double")})
+
+
+def of_known_format() -> F.Column:
+    return F.col("secret").rlike(rf"^(?:{KNOWN_FORMATS})$|^-----BEGIN ")
 
 
 def presumed_label() -> F.Column:
@@ -93,11 +100,8 @@ def presumed_label() -> F.Column:
     1 for a published credential format, or letters and digits assigned to a credential's
     name; 0 for digits alone, letters alone, or a code named as something harmless.
     """
-    known = F.lit(False)
-    for pattern in KNOWN_FORMATS:
-        known |= F.col("secret").rlike(pattern)
     mixed = F.col("secret").rlike("[0-9]") & F.col("secret").rlike("[A-Za-z]")
-    return (F.when(known | (F.col("before").rlike(CREDENTIAL_NAMES) & mixed), 1.0)
+    return (F.when(of_known_format() | (F.col("before").rlike(CREDENTIAL_NAMES) & mixed), 1.0)
             .when(~mixed | F.col("before").rlike(HARMLESS_NAMES), 0.0))
 
 
@@ -136,11 +140,14 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
     """All candidates of ``docs`` with their ``score``, the highest of their occurrences; 0.5 and more counts as a secret.
 
     ``labelled`` holds reviewed findings, with the columns of ``candidates`` and ``label``.
-    Without it, findings whose format or name settles the matter serve as labels.
+    Without it, findings whose format or name settles the matter serve as labels, and
+    those of a published format are secrets whatever the forest says.
     """
     found = settled(candidates(docs, path))
     dictionary = common_words(docs)
     scored = judged(found, train(presumed_labels(found) if labelled is None else labelled, dictionary), dictionary)
+    if labelled is None:
+        scored = scored.withColumn("score", F.when(of_known_format(), 1.0).otherwise(F.col("score")))
     return scored.groupBy("row", "doc_id", "path", "secret", "start", "times").agg(F.max("score").alias("score")).drop("row")
 
 
