@@ -27,9 +27,9 @@ WINDOW, STRIDE = 48, 24  # words
 VECTOR, STATE, ATTENTION = 12, 8, 8
 BUCKETS = 8192  # vectors for words and character runs, shared by hash
 THRESHOLD = 0.5
-#: Labelled documents of either kind that the network is fitted on, on average, and characters read from each.
+#: Labelled documents of either kind that the network is fitted on, on average. Their texts are read whole, as a label holds for all of a text.
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARS = 2500
+BLOCK = 2048  # windows worked on at once
 
 
 def word_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +58,12 @@ def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, offsets[:-1][owner] + first, np.minimum(WINDOW, size[owner] - first)
 
 
+def positions(first: np.ndarray, size: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the windows' words, (words, windows), and a mask of those that belong to the window."""
+    step = np.arange(WINDOW)[:, None]
+    return np.minimum(first + step, words - 1), (step < size)[:, :, None].astype(np.float32)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -108,30 +114,38 @@ class ToxicityNetwork:
     def project(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
         return {s: vectors @ self.p[f"in_{s}"] + self.p[f"start_{s}"] for s in "fb"}
 
-    def score(self, texts: pa.Array, block: int = 2048) -> np.ndarray:
+    def clean_chances(self, projected: dict[str, np.ndarray], codes: np.ndarray, windows: tuple[np.ndarray, ...], texts: int) -> np.ndarray:
+        """Logarithm of each text's chance to be clean, from all its windows."""
+        owner, first, size = windows
+        clean = np.zeros(texts)
+        for k in range(0, len(owner), BLOCK):
+            at, mask = positions(first[k : k + BLOCK], size[k : k + BLOCK], len(codes))
+            logit = self.window_scores(projected, codes[at], mask)
+            np.add.at(clean, owner[k : k + BLOCK], -np.logaddexp(0, logit.astype(np.float64)))
+        return clean
+
+    def score(self, texts: pa.Array) -> np.ndarray:
         """Toxicity of each text, from all its windows; a text without words scores 0."""
         offsets, codes, words = word_codes(texts, lower=False)
         if not len(codes):
             return np.zeros(len(texts))
         projected = self.project(self.word_vectors(*word_parts(words)))
-        owner, first, size = windows(offsets)
-        clean = np.zeros(len(texts))
-        for k in range(0, len(owner), block):
-            mask = np.arange(WINDOW)[:, None] < size[k : k + block]
-            at = np.minimum(first[k : k + block] + np.arange(WINDOW)[:, None], len(codes) - 1)
-            logit = self.window_scores(projected, codes[at], mask[:, :, None].astype(np.float32))
-            np.add.at(clean, owner[k : k + block], -np.logaddexp(0, logit.astype(np.float64)))
+        clean = self.clean_chances(projected, codes, windows(offsets), len(texts))
         return np.where(np.diff(offsets) > 0, -np.expm1(clean), 0.0)
 
-    def gradients(self, parts: tuple[np.ndarray, np.ndarray], codes: np.ndarray, mask: np.ndarray, owner: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross-entropy of the texts' scores. ``codes`` index the words of ``parts``."""
+    def gradients(self, parts: tuple[np.ndarray, np.ndarray], codes: np.ndarray, mask: np.ndarray, owner: np.ndarray, label: np.ndarray, clean: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Gradients of the mean cross-entropy of the texts' scores. ``codes`` index the words of ``parts``.
+
+        Where the windows are only some of the texts', ``clean`` has the texts' ``clean_chances``.
+        """
         p, grad = self.p, {}
         vectors = self.word_vectors(*parts)
         projected, x = self.project(vectors), vectors[codes]
         read = {s: self.read(s, projected[s][codes], mask) for s in "fb"}
         states = np.concatenate([read[s][0] for s in "fb"], axis=2)
         logit, mean, weight, k = self.pooled(states, mask)
-        clean = np.bincount(owner, -np.logaddexp(0, logit.astype(np.float64)), len(label))
+        if clean is None:
+            clean = np.bincount(owner, -np.logaddexp(0, logit.astype(np.float64)), len(label))
         toxic = np.maximum(-np.expm1(clean), 1e-6)
         error = (_sigmoid(logit) * np.where(label > 0, -np.exp(clean) / toxic, 1.0)[owner] / len(label)).astype(np.float32)[:, None]
         grad["out"], grad["bias"] = mean.T @ error, error.sum(axis=0)
@@ -166,6 +180,19 @@ class ToxicityNetwork:
         np.add.at(grad["vectors"], buckets, np.repeat(dwords, np.diff(offsets), axis=0))
         return grad
 
+    def batch_gradients(self, offsets: np.ndarray, codes: np.ndarray, parts: tuple[np.ndarray, np.ndarray], label: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients from all windows of the texts, in blocks, so that long texts take no more memory."""
+        owner, first, size = windows(offsets)
+        clean = None
+        if len(owner) > BLOCK:
+            clean = self.clean_chances(self.project(self.word_vectors(*parts)), codes, (owner, first, size), len(label))
+        total = {}
+        for k in range(0, len(owner), BLOCK):
+            at, mask = positions(first[k : k + BLOCK], size[k : k + BLOCK], len(codes))
+            for name, g in self.gradients(parts, codes[at], mask, owner[k : k + BLOCK], label, clean).items():
+                total[name] = total[name] + g if name in total else g
+        return total
+
     def fit(self, texts: pa.Array, label: np.ndarray, steps: int = 300, batch: int = 48, rate: float = 0.03, seed: int = 4) -> None:
         """Adam over random batches, a quarter of whose texts are toxic."""
         random, kinds = np.random.default_rng(seed), [np.flatnonzero(label == k) for k in (0, 1)]
@@ -173,10 +200,7 @@ class ToxicityNetwork:
         for step in range(1, steps + 1):
             rows = np.concatenate([random.choice(k, n) for k, n in zip(kinds, (batch - batch // 4, batch // 4))])
             offsets, codes, words = word_codes(texts.take(pa.array(rows)), lower=False)
-            owner, first, size = windows(offsets)
-            mask = (np.arange(WINDOW)[:, None] < size)[:, :, None].astype(np.float32)
-            at = np.minimum(first + np.arange(WINDOW)[:, None], len(codes) - 1)
-            for k, g in self.gradients(word_parts(words), codes[at], mask, owner, label[rows]).items():
+            for k, g in self.batch_gradients(offsets, codes, word_parts(words), label[rows]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 self.p[k] -= (rate * (1 - step / (steps + 1)) * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
@@ -190,7 +214,7 @@ def train(labelled: DataFrame, label: str, documents: int = SAMPLE_DOCUMENTS) ->
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     part = F.when(F.col(label) == 1, F.lit(documents / sizes[1])).otherwise(F.lit(documents / sizes[0]))
-    sample = labelled.where(draw < part).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), label).toPandas()
+    sample = labelled.where(draw < part).select("text", label).toPandas()
     sample = sample[sample["text"].str.strip() != ""].sort_values(["text", label], ignore_index=True)  # one order, whatever the partitioning
     if sample[label].nunique() < 2:
         return None
