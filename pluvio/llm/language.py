@@ -26,10 +26,8 @@ from pluvio.llm.wordbatch import slices
 ORDER = 4
 #: Labelled documents of each language that the trees are built from, on average.
 SAMPLE_PER_LANGUAGE = 400
-#: Characters taken from each of them: a bound on the training data, not on what is scored.
-SAMPLE_CHARS = 20_000
-#: A context seen less often than this across the sample is not kept.
-MIN_CONTEXT = 40
+#: Contexts of all trees together: the most frequent ones are kept, and all of them where there are no more.
+CONTEXTS = 25_000
 UNDETERMINED = "und"
 
 
@@ -68,7 +66,7 @@ class ContextTrees:
     order: int
 
     @classmethod
-    def build(cls, counts: pd.DataFrame, order: int = ORDER, min_context: int = MIN_CONTEXT) -> ContextTrees:
+    def build(cls, counts: pd.DataFrame, order: int = ORDER, contexts: int = CONTEXTS) -> ContextTrees:
         languages = sorted(counts["lang"].unique())
         seen = np.sort(counts.loc[counts["size"] == 1, "gram"].unique())
         symbol = np.zeros(256, np.int64)
@@ -77,9 +75,10 @@ class ContextTrees:
         code = {lang: k for k, lang in enumerate(languages)}
         tables = {size: part for size, part in counts.groupby("size")}
         nodes, parents, children = {(0, 0): 0}, [0], []
-        for size in range(1, order + 1):  # contexts of this length, followed by at least min_context bytes
-            totals = tables.get(size, counts.iloc[:0]).groupby("gram")["n"].sum()
-            for gram in totals.index[totals >= min_context].tolist():
+        totals = counts[counts["size"] <= order].groupby(["size", "gram"])["n"].sum().sort_index()
+        kept = totals.iloc[np.argsort(-totals.to_numpy(), kind="stable")[:contexts]].sort_index()  # of equals, the shorter first
+        for size in range(1, order + 1):
+            for gram in kept.loc[[size]].index.get_level_values("gram").tolist() if size in kept.index.get_level_values("size") else []:
                 shorter = gram & ((1 << 8 * (size - 1)) - 1)
                 parent = nodes.get((size - 1, shorter))
                 if parent is not None:
@@ -132,7 +131,7 @@ class ContextTrees:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, order: int = ORDER) -> ContextTrees | None:
     """Trees from the non-null ``text`` and ``lang`` of ``labelled``, or None if there is no such row.
 
-    About ``per_language`` documents of each language are drawn by a hash of their text.
+    About ``per_language`` documents of each language are drawn by a hash of their text, and read whole.
     """
     labelled = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -140,7 +139,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, order: i
         return None
     part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])[F.col("lang")]
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(draw < part).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    sample = labelled.where(draw < part).select("lang", "text")
     return ContextTrees.build(context_counts(sample, order), order)
 
 

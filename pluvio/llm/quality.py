@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import bound_batches, fold, table
+from pluvio.llm.tables import bound_batches, fold, settled, table
 from pluvio.llm.wordbatch import slices
 
 PASSAGE = 800  # bytes of a passage
 THRESHOLD = 0.7
-#: Labelled documents that the model is fitted on, on average, and passages read from each.
+#: Labelled documents that the model is fitted on, on average, and the bytes that their encoded passages may take.
+#: Where they take more, fewer documents are used; those are still read whole.
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_PASSAGES = 24
+SAMPLE_BYTES = 1 << 28
 
 
 def _kinds() -> np.ndarray:
@@ -145,15 +146,16 @@ class AttentionModel:
 def train(labelled: DataFrame, label: str, documents: int = SAMPLE_DOCUMENTS) -> AttentionModel | None:
     """Fit on about ``documents`` rows of ``labelled`` with a non-null label (0 or 1), or return None if there are none.
 
-    Passages are encoded where the texts are; the numbers that reach the driver are
-    bounded by the sample's size and ``SAMPLE_PASSAGES``.
+    Every passage of their texts counts, as the label holds for all of them. Passages are
+    encoded where the texts are, and ``SAMPLE_BYTES`` bounds what reaches the driver.
     """
     labelled = labelled.where(F.col(label).isNotNull())
     rows = labelled.count()
     if not rows:
         return None
     draw = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(draw < documents / rows).select(F.coalesce("text", F.lit("")).alias("text"), F.col(label).cast("double").alias("label"))
+    share = min(1.0, documents / rows)
+    sample = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col(label).cast("double").alias("label"), draw.alias("draw")).where(F.col("draw") < share)
 
     bound_batches()
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +163,14 @@ def train(labelled: DataFrame, label: str, documents: int = SAMPLE_DOCUMENTS) ->
             for part in slices(batch, "text"):
                 owner, features = passage_features(part.column("text"))
                 edges = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                packed = [features[a : min(b, a + SAMPLE_PASSAGES)].tobytes() for a, b in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_pydict({"label": part.column("label"), "features": packed})
-
-    bags = sample.mapInArrow(encoded, "label double, features binary").toPandas()
+                packed = [features[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+                yield pa.RecordBatch.from_pydict({"label": part.column("label"), "draw": part.column("draw"), "features": packed})
+
+    bags = settled(sample.mapInArrow(encoded, "label double, draw double, features binary"))
+    size = bags.agg(F.sum(F.length("features"))).first()[0] or 0
+    if size > SAMPLE_BYTES:
+        bags = bags.where(F.col("draw") < share * SAMPLE_BYTES / size)
+    bags = bags.toPandas()
     if bags.empty:
         return None
     bags = bags.sort_values(["label", "features"], ignore_index=True)  # one order, whatever the partitioning
