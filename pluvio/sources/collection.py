@@ -94,10 +94,10 @@ def ingest(grid_values: DataFrame, grid_files: DataFrame, out: str, years: Itera
     all rows of the requested files, also those whose time falls in another year.
 
     The write uses dynamic partition overwrite: a rerun, also after a stop part
-    way, replaces the partitions of its own files and no others. A file that was
-    delivered again may no longer have rows in a year it had before. So that such
-    a partition is replaced too, every partition these files had is written with
-    one extra row without coordinates, which readers leave out. A rebalance on
+    way, replaces the partitions of its own files and no others, so the table stays
+    the same. A file that was delivered again may no longer have rows in a year it
+    had before. Such a partition is replaced by a single row without coordinates,
+    which ``stored_observations`` leaves out. A rebalance on
     the partition columns gives each write task rows of few partitions in chunks
     of the advisory size; inside a task rows are sorted by cell and time so
     row-group statistics prune later cell and time filters.
@@ -107,18 +107,18 @@ def ingest(grid_values: DataFrame, grid_files: DataFrame, out: str, years: Itera
     files = files_for_years(grid_files, years)
     obs = decode_observations(grid_values, files)
     ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
-    rows = obs.unionByName(_earlier_partitions(obs, out, ids), allowMissingColumns=True)
+    rows = obs.unionByName(_lost_partitions(decode_observations(grid_values, files, distinct=False), out, ids), allowMissingColumns=True)
     (rows.hint("rebalance", "year", "file_id").sortWithinPartitions("year", "file_id", "lat", "lon", "time")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "file_id").parquet(out))
     return stored_observations(obs.sparkSession, out).where(F.col("file_id").isin(ids))
 
 
-def _earlier_partitions(obs: DataFrame, out: str, ids: list[int]) -> DataFrame:
-    """``(year, file_id)`` of the partitions that ``out`` already has for these files: a few per file."""
-    spark = obs.sparkSession
-    found = []
+def _lost_partitions(rows: DataFrame, out: str, ids: list[int]) -> DataFrame:
+    """``(year, file_id)`` of the partitions that ``out`` has for these files and ``rows`` no longer has: a few per file."""
+    spark, found = rows.sparkSession, []
     if path_exists(spark, out):
         stored = spark.read.schema("lat double, year int, file_id long").parquet(out)
-        found = stored.where(F.col("file_id").isin(ids)).select("year", "file_id").distinct().collect()
+        earlier = stored.where(F.col("file_id").isin(ids)).select("year", "file_id").distinct()
+        found = earlier.join(rows.select("year", "file_id").distinct(), ["year", "file_id"], "left_anti").collect()
     return spark.createDataFrame([tuple(r) for r in found], "year int, file_id long")

@@ -1,5 +1,6 @@
 """Jobs that write tables: errors before writing, reruns, restarts, and plan shape."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -188,7 +189,7 @@ def test_ingest_rerun_after_a_stop_part_way(spark, root):
     out = os.path.join(fresh("ingest"), "obs")
     expected = collection.ingest_grid_collection(spark, root, out=out).count()
     # a stop part way through an earlier run: a stray copy of one year's file and a staging folder
-    year_dir = os.path.join(out, "year=2014")
+    year_dir = glob.glob(os.path.join(out, "year=2014", "file_id=*"))[0]
     part = next(f for f in os.listdir(year_dir) if f.endswith(".parquet"))
     shutil.copy(os.path.join(year_dir, part), os.path.join(year_dir, "part-stale-copy.parquet"))
     os.makedirs(os.path.join(out, "_temporary", "0"), exist_ok=True)
@@ -196,3 +197,16 @@ def test_ingest_rerun_after_a_stop_part_way(spark, root):
     again = collection.ingest_grid_collection(spark, root, out=out)
     assert again.count() == expected == spark.read.parquet(out).count()
     assert again.groupBy("file_id", "time", "lat", "lon").count().where("count > 1").count() == 0
+
+
+def test_a_file_delivered_again_loses_its_old_rows(spark, root):
+    values, files = read_collection(spark, root)
+    out = os.path.join(fresh("ingest"), "obs")
+    moved = files.where("year = 2014").select("file_id").first()[0]
+    # the first delivery reaches into the following year; the second does not
+    shifted = values.where(F.col("file_id") == moved).withColumn("t", F.col("t") + 200)
+    col.ingest(shifted, files.where("year = 2014"), out, [2014])
+    assert stored_observations(spark, out, [2015]).count() > 0
+    again = col.ingest(values, files.where("year = 2014"), out, [2014])
+    assert stored_observations(spark, out, [2015]).count() == 0
+    assert again.count() == stored_observations(spark, out).count() == values.where(F.col("file_id") == moved).distinct().count()
