@@ -102,7 +102,8 @@ def labelled_head_cells(spark: SparkSession, root: str, n: int = 10, max_km: flo
     return labelled.select("rank", "lat", "lon", "avg_precipitation", "max_precipitation", "place_id", "location")
 
 
-def _daily(spark: SparkSession, root: str) -> DataFrame:
+def daily_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One value per cell and date, overlapping deliveries resolved; each cell's rows lie together."""
     values, files = read_collection(spark, root)
     return daily_values(decode_observations(values, files, distinct=False, by_cell=True), files)
 
@@ -113,7 +114,7 @@ def cell_series_job(spark: SparkSession, root: str, out: str | None = None) -> D
     A rerun replaces the table, so each cell and year is stored once.
     """
     out = out or output_dir(spark, "cell_series", root)
-    cell_series(_daily(spark, root)).write.mode("overwrite").partitionBy("year").parquet(out)
+    cell_series(daily_observations(spark, root)).write.mode("overwrite").partitionBy("year").parquet(out)
     return spark.read.parquet(out).select("lat", "lon", "year", "valid_days", "daily")
 
 
@@ -125,4 +126,4 @@ def return_level_map(spark: SparkSession, root: str) -> DataFrame:
 def rainy_season_job(spark: SparkSession, root: str) -> DataFrame:
     """Onset, end, length and rainfall of the rainy season of every cell and year."""
     first, last = observation_rows(spark, root).agg(F.min("year"), F.max("year")).first()
-    return rainy_seasons(_daily(spark, root), first or 0, last or 0)
+    return rainy_seasons(daily_observations(spark, root), first or 0, last or 0)
