@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators.drought import monthly_rain, standardized_index
+from pluvio.operators.events import extreme_days, rain_events
 from pluvio.plans.spatial import daily_observations
 
 
@@ -12,3 +13,8 @@ def drought_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Three-month standardized precipitation index of every cell and month."""
     index = standardized_index(monthly_rain(daily_observations(spark, root)), 3)
     return index.withColumnRenamed("rain", "rain_3m")
+
+
+def rain_event_tracking_job(spark: SparkSession, root: str) -> DataFrame:
+    """Separate events of extreme rain: cell-days above the cell's 95th percentile that touch in space or time."""
+    return rain_events(extreme_days(daily_observations(spark, root)))
