@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import settled, table, word_count
-from pluvio.session import broadcast_if_small
+from pluvio.llm.tables import table, word_count
+from pluvio.session import broadcast_if_small, settled
 
 #: Weights given to the sources in code-point order of their names, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)

@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.components import components
+from pluvio.operators.components import components
 from pluvio.llm.superminhash import band_keys, signatures
-from pluvio.llm.tables import bound_batches, settled, table
+from pluvio.llm.tables import bound_batches, table
 from pluvio.llm.wordbatch import mix64, shingle_sets, slices
-from pluvio.session import broadcast_if_small
+from pluvio.session import broadcast_if_small, settled
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # intersection over union from which two texts are near-duplicates

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import bound_batches, settled, table
+from pluvio.llm.tables import bound_batches, table
 from pluvio.llm.vectors import BLOCK_ROWS, every_block, matrix, own_block, padded, search_blocks, usable
-from pluvio.session import broadcast_if_small
+from pluvio.session import broadcast_if_small, settled
 
 TABLES = 8
 NEAREST = 20

@@ -15,8 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import settled, table
-from pluvio.session import broadcast_if_small
+from pluvio.llm.tables import table
+from pluvio.session import broadcast_if_small, settled
 
 RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}"
 ASSIGNED = r"[:=][ \t]*[\"']?([^\s\"']{8,})"

@@ -1,12 +1,10 @@
-"""Reading the corpus tables, and cutting lineage in storage that all executors share."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.session import checkpoint_root
-
 #: A word of a document: a run of characters other than the space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,16 +26,6 @@ def bound_batches(size: str = "4m") -> None:
         spark.conf.set(BATCH_BYTES, size)
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
-
-    Later steps read the stored rows, so a lost executor costs no recomputation
-    and random or order-dependent steps are never evaluated twice.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def fold(key: str = "doc_id", folds: int = 4) -> F.Column:
     """Fixed pseudo-random fold of a row: CRC-32 of its key written as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string")) % folds
