@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators.drought import monthly_rain, standardized_index
 from pluvio.operators.events import extreme_days, rain_events
+from pluvio.operators.regions import REGIONS, rainfall_regions, yearly_profiles
 from pluvio.plans.spatial import daily_observations
 
 
@@ -18,3 +19,8 @@ def drought_index_job(spark: SparkSession, root: str) -> DataFrame:
 def rain_event_tracking_job(spark: SparkSession, root: str) -> DataFrame:
     """Separate events of extreme rain: cell-days above the cell's 95th percentile that touch in space or time."""
     return rain_events(extreme_days(daily_observations(spark, root)))
+
+
+def rainfall_regions_job(spark: SparkSession, root: str, k: int = REGIONS) -> DataFrame:
+    """Regions of cells with a similar course of rainfall over the year."""
+    return rainfall_regions(yearly_profiles(daily_observations(spark, root)), k)
