@@ -10,6 +10,8 @@ from pluvio.operators import climatology as cl
 from pluvio.operators import temporal as tm
 from pluvio.operators.extremes import with_global_threshold
 from pluvio.operators.quantile import exact_quantile
+from pluvio.operators.robust import robust_trends, with_significance
+from pluvio.operators.spatial import cell_yearly_stats
 from pluvio.sources.decode import drop_missing, observations
 
 
@@ -61,3 +63,8 @@ def format_labels(spark: SparkSession, root: str, q: float = 0.95) -> DataFrame:
         grouped_integer(F.col("extreme_event_count")).alias("count_label"),
         F.concat(F.lit("Mean: "), grouped_integer(mean.scalar())).alias("mean_label"),
     )
+
+
+def robust_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cells whose yearly mean or maximum really rises or falls, by rank statistics and a bound on false finds."""
+    return with_significance(robust_trends(cell_yearly_stats(observations(spark, root))))
