@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvio.operators.drought import monthly_rain, standardized_index
 from pluvio.operators.events import extreme_days, rain_events
 from pluvio.operators.regions import REGIONS, rainfall_regions, yearly_profiles
+from pluvio.operators.regrid import regridded
 from pluvio.plans.spatial import daily_observations
 
 
@@ -24,3 +25,8 @@ def rain_event_tracking_job(spark: SparkSession, root: str) -> DataFrame:
 def rainfall_regions_job(spark: SparkSession, root: str, k: int = REGIONS) -> DataFrame:
     """Regions of cells with a similar course of rainfall over the year."""
     return rainfall_regions(yearly_profiles(daily_observations(spark, root)), k)
+
+
+def regrid_job(spark: SparkSession, root: str, resolution: float = 0.75) -> DataFrame:
+    """Daily rainfall on a grid of another resolution, for comparison with a climate model."""
+    return regridded(daily_observations(spark, root), resolution)

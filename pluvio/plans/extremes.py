@@ -10,6 +10,7 @@ from pluvio.operators.climatology import climate_indices
 from pluvio.operators import quantile as qt
 from pluvio.operators import temporal as tm
 from pluvio.operators.histogram import histogram as histogram_of
+from pluvio.operators.hotspots import RADIUS_KM, extreme_shares, hotspots
 from pluvio.operators.slicing import first_steps
 from pluvio.operators.spells import exceedance_spells
 from pluvio.sources.decode import drop_missing, observation_rows, observations
@@ -173,3 +174,8 @@ def cell_index_trends(spark: SparkSession, root: str, q: float = Q) -> DataFrame
     indices = climate_indices(_thresholded(spark, root, q))
     return tm.linear_trend(indices, "year", TREND_INDICES, by=("lat", "lon")).select(
         "lat", "lon", "series", *tm.FIT_COLUMNS)
+
+
+def extreme_hotspots_job(spark: SparkSession, root: str, radius_km: float = RADIUS_KM, q: float = Q) -> DataFrame:
+    """Where extreme rain clustered in each year: every cell's surroundings compared with all cells."""
+    return hotspots(extreme_shares(observations(spark, root, by_cell=True), q), radius_km)
