@@ -5,7 +5,7 @@ Rows are read with Structured Streaming's file source, de-duplicated on
 joined to the static file catalogue (a stream-static join, broadcast after a
 row-count check), decoded and aggregated per year. No watermark is set: late rows of any year
 still count and no year is closed early, so the de-duplication state holds
-every key seen; the checkpoint makes a restart neither lose nor double-count
+every key seen, on disk in RocksDB; the checkpoint makes a restart neither lose nor double-count
 rows. Each micro-batch replaces the yearly table with the current totals.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.time import decode_time
 from pluvio.session import broadcast_if_small
 from pluvio.sources.decode import VALUE_KEY, decoded_value, file_catalog
+from pluvio.streaming.state import state_on_disk
 
 VALUE_SCHEMA = "file_id bigint, t double, lat double, lon double, raw float"
 
@@ -54,7 +55,8 @@ def run_yearly_stream(spark: SparkSession, values_dir: str, grid_files: DataFram
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_on_disk(spark):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return spark.read.parquet(table)
