@@ -113,22 +113,19 @@ def extreme_summary(obs: DataFrame, threshold: float | None, col: str = "pr") ->
 
 
 def extremes_by_cell(obs: DataFrame, global_threshold: float | None, q: float = 0.95, col: str = "pr",
-                     cell: tuple[str, ...] = CELL, sizing: DataFrame | None = None) -> DataFrame:
-    """Per cell: valid days, both thresholds, events under each and their shares."""
-    x = _value(col)
-    g = F.lit(global_threshold).cast("double")
-    withcell = cell_thresholded(obs, q, col, cell, sizing=sizing)
-    agg = withcell.groupBy(*cell).agg(
-        F.count(x).alias("valid_days"),
-        F.first("threshold", ignorenulls=True).alias("cell_threshold"),
-        F.count_if(is_event(col, "threshold")).alias("cell_events"),
-        F.count_if(F.coalesce(x > g, F.lit(False))).alias("global_events"),
-    )
-    return agg.select(
-        *cell, "valid_days", "cell_threshold", g.alias("global_threshold"), "cell_events", "global_events",
-        F.try_divide(F.col("cell_events").cast("double"), F.col("valid_days")).alias("cell_share"),
-        F.try_divide(F.col("global_events").cast("double"), F.col("valid_days")).alias("global_share"),
-    )
+                     cell: tuple[str, ...] = CELL) -> DataFrame:
+    """Per cell: valid days, both thresholds, events under each and their shares.
+
+    A cell's values are gathered once and judged where they are, without a join.
+    """
+    x, g = _value(col), F.lit(global_threshold).cast("double")
+    cells = obs.groupBy(*cell).agg(F.percentile(x, F.lit(q)).alias("cell_threshold"), F.collect_list(x).alias("_values"),
+                                   F.count_if(F.coalesce(x > g, F.lit(False))).alias("global_events"))
+    above = F.when(F.col("cell_threshold").isNull(), 0).otherwise(F.size(F.filter("_values", lambda v: v > F.col("cell_threshold"))))
+    counted = cells.select(*cell, F.size("_values").cast("long").alias("valid_days"), "cell_threshold", g.alias("global_threshold"),
+                           above.cast("long").alias("cell_events"), "global_events")
+    share = lambda events: F.try_divide(F.col(events).cast("double"), F.col("valid_days"))
+    return counted.withColumns({"cell_share": share("cell_events"), "global_share": share("global_events")})
 
 
 def mean_count(yearly: DataFrame, col: str = "extreme_event_count") -> DataFrame:

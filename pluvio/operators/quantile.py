@@ -12,11 +12,13 @@ has at most ``buckets`` rows, and no pass moves values to one task.
 from __future__ import annotations
 
 import math
+from contextlib import nullcontext
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.session import cached
+
 CELL = ("lat", "lon")
 
 # Buckets per refinement pass, and the largest bucket whose distinct values are
@@ -112,16 +114,15 @@ def exact_quantile(values: DataFrame, col: str, q: float, **kw) -> tuple[int, fl
     return n, value
 
 
-def quantile_summary(
-    values: DataFrame,
-    col: str,
-    q: float,
-    *,
-    persist: bool = True,
-    buckets: int = REFINE_BUCKETS,
-    finish_rows: int = FINISH_ROWS,
-) -> tuple[int, float | None, float | None, float | None]:
-    """``(n, min, max, quantile)`` of the non-NULL, non-NaN values of ``col``; exact.
+def quantile_summary(values: DataFrame, col: str, q: float, **kw) -> tuple[int, float | None, float | None, float | None]:
+    """``(n, min, max, quantile)`` of the non-NULL, non-NaN values of ``col``; exact (see ``exact_quantiles``)."""
+    n, lo, hi, (value,) = exact_quantiles(values, col, (q,), **kw)
+    return n, lo, hi, value
+
+
+def exact_quantiles(values: DataFrame, col: str, qs: tuple[float, ...], *, persist: bool = True, buckets: int = REFINE_BUCKETS,
+                    finish_rows: int = FINISH_ROWS) -> tuple[int, float | None, float | None, list[float | None]]:
+    """``(n, min, max, quantiles)`` of the non-NULL, non-NaN values of ``col``; exact.
 
     Pass 1 counts the values and finds their range. Later passes histogram the
     range into ``buckets`` value ranges, keep the bucket holding each target
@@ -129,24 +130,16 @@ def quantile_summary(
     one distinct value, or a bucket is small enough to list its distinct values
     with their counts. Each pass only returns per-bucket counts, so memory per
     task and on the driver stays bounded whatever the input size. The values are
-    cached (memory and disk, rebuilt from lineage if an executor is lost) for the
-    few passes unless ``persist`` is false.
+    cached for the few passes unless ``persist`` is false.
     """
     v = _present(values, col)
-    if persist:
-        v = v.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(v) if persist else nullcontext(v) as v:
         n, lo, hi = _count_and_range(v)
         if n == 0:
-            return 0, None, None, None
-        pos = (n - 1) * q
-        k0 = int(math.floor(pos))
-        k1 = min(int(math.ceil(pos)), n - 1)
-        found = _Selector(v, buckets, finish_rows).select(sorted({k0, k1}), lo, hi)
-        return n, lo, hi, _interpolate(pos, k0, k1, found[k0], found[k1])
-    finally:
-        if persist:
-            v.unpersist()
+            return 0, None, None, [None] * len(qs)
+        ranks = [((n - 1) * q, math.floor((n - 1) * q), min(math.ceil((n - 1) * q), n - 1)) for q in qs]
+        found = _Selector(v, buckets, finish_rows).select(sorted({k for _, *both in ranks for k in both}), lo, hi)
+        return n, lo, hi, [_interpolate(pos, k0, k1, found[k0], found[k1]) for pos, k0, k1 in ranks]
 
 
 def _present(values: DataFrame, col: str) -> DataFrame:
@@ -188,12 +181,12 @@ def approx_global_quantile(valid: DataFrame, q: float = 0.95, rank_error: float
     Counts values per bucket as the exact percentile does, and stops as soon as
     the target's bucket holds no more values than the allowed error.
     """
-    v = _present(valid, col)
-    n, lo, hi = _count_and_range(v)
     estimate = None
-    if n:
-        rank = min(int(n * q), n - 1)
-        estimate = _Selector(v, buckets, FINISH_ROWS).select([rank], lo, hi, slack=int(n * rank_error))[rank]
+    with cached(_present(valid, col)) as v:
+        n, lo, hi = _count_and_range(v)
+        if n:
+            rank = min(int(n * q), n - 1)
+            estimate = _Selector(v, buckets, FINISH_ROWS).select([rank], lo, hi, slack=int(n * rank_error))[rank]
     return valid.sparkSession.createDataFrame([(float(q), n, estimate)], "q double, n bigint, estimate double")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.numeric import round_half_even
+from pluvio.operators.quantile import exact_quantiles
+from pluvio.session import cached
 
 CELL = ("lat", "lon")
 
@@ -56,38 +58,18 @@ def describe(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
     """Summary statistics per column: ``column_name, statistic, value``.
 
     count (non-NULL), mean, sample std (NULL for one value), min, exact
-    quartiles by linear interpolation and max; NULLs are skipped. The input
-    is unpivoted to (column_name, value), so one aggregation with one group
-    per column computes all columns; Spark's ``summary()`` is not used because
-    its quartiles are approximate. The quartiles need a column's distinct values
-    in one buffer: for a table of grid cells, at most about a million.
+    quartiles by linear interpolation and max; NULLs are skipped. Spark's
+    ``summary()`` is not used because its quartiles are approximate. These are
+    selected in passes that count values by range, so no task holds a column.
     """
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
-        ids=[], values=list(cols), variableColumnName="column_name", valueColumnName="value")
-    x = F.nanvl(F.col("value"), F.lit(None).cast("double"))
-    quart = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = long.groupBy("column_name").agg(
-        F.count(x).cast("double").alias("count"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"),
-        quart.alias("_q"),
-        F.max(x).alias("max"),
-    )
-    stats = stats.select(
-        "column_name", "count", "mean",
-        F.when(F.col("count") > 1, F.col("std")).alias("std"),
-        "min",
-        F.get(F.col("_q"), 0).alias("25%"),
-        F.get(F.col("_q"), 1).alias("50%"),
-        F.get(F.col("_q"), 2).alias("75%"),
-        "max",
-    )
-    # every requested column appears, also when the input has no rows
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    stats = names.join(stats, "column_name", "left").fillna({"count": 0.0})
-    return stats.unpivot(ids=["column_name"], values=list(DESCRIBE_STATISTICS),
-                         variableColumnName="statistic", valueColumnName="value")
+    with cached(df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])) as held:
+        moments = held.agg(*[f(c).alias(f"{f.__name__} {c}") for c in cols for f in (F.avg, F.stddev_samp)]).first()
+        rows = []
+        for c in cols:
+            n, low, high, quartiles = exact_quantiles(held, c, (0.25, 0.5, 0.75), persist=False)
+            values = (float(n), moments[f"avg {c}"], moments[f"stddev_samp {c}"] if n > 1 else None, low, *quartiles, high)
+            rows += [(c, statistic, value) for statistic, value in zip(DESCRIBE_STATISTICS, values)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, statistic string, value double")
 
 
 def align(frames: list[DataFrame], on: tuple[str, ...] = CELL) -> DataFrame:

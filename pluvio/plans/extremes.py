@@ -1,4 +1,9 @@
-"""Percentile thresholds and extreme-event analyses."""
+"""Percentile thresholds and extreme-event analyses.
+
+An analysis under a global threshold needs all values before it can judge the first. The
+decoded values are kept between the two: in a cache where the result is small enough to
+compute at once, else in the shared checkpoint folder, from which the result is read.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +18,20 @@ from pluvio.operators.histogram import histogram as histogram_of
 from pluvio.operators.hotspots import RADIUS_KM, extreme_shares, hotspots
 from pluvio.operators.slicing import first_steps
 from pluvio.operators.spells import exceedance_spells
+from pluvio.session import cached, gathered, settled
 from pluvio.sources.decode import drop_missing, observation_rows, observations
 
 Q = 0.95
 EVENT_COLUMNS = ["file_id", "time", "lat", "lon", "pr", "year", "threshold"]
 
 
-def _global_threshold(valid: DataFrame, q: float = Q) -> float | None:
-    return qt.exact_quantile(valid, "pr", q)[1]
+def _global_threshold(kept: DataFrame, q: float = Q) -> float | None:
+    """Global percentile of values that are already kept for a later pass."""
+    return qt.exact_quantile(kept, "pr", q, persist=False)[1]
+
+
+def _valid(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return drop_missing(observations(spark, root)).select(*columns)
 
 
 def global_quantile(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -57,9 +68,8 @@ def mean_cell_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFra
 
 
 def attach_global_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    valid = drop_missing(observations(spark, root))
-    return ex.with_global_threshold(valid, _global_threshold(valid, q)).select(
-        "file_id", "time", "lat", "lon", "pr", "threshold")
+    valid = settled(_valid(spark, root, "file_id", "time", "lat", "lon", "pr"))
+    return ex.with_global_threshold(valid, _global_threshold(valid, q))
 
 
 def attach_cell_threshold(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -68,9 +78,8 @@ def attach_cell_threshold(spark: SparkSession, root: str, q: float = Q) -> DataF
 
 
 def extreme_events(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    obs = observations(spark, root)
-    threshold = _global_threshold(drop_missing(obs), q)
-    return ex.exceedances(ex.with_global_threshold(obs, threshold)).select(*EVENT_COLUMNS)
+    with cached(drop_missing(observations(spark, root))) as valid:
+        return settled(ex.exceedances(ex.with_global_threshold(valid, _global_threshold(valid, q))).select(*EVENT_COLUMNS))
 
 
 def extreme_events_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -78,15 +87,13 @@ def extreme_events_cell(spark: SparkSession, root: str, q: float = Q) -> DataFra
 
 
 def extreme_mask(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    obs = observations(spark, root)
-    threshold = _global_threshold(drop_missing(obs), q)
-    return ex.flag_exceedances(ex.with_global_threshold(obs, threshold)).select(
-        "file_id", "time", "lat", "lon", "pr", "extreme")
+    obs = settled(observations(spark, root).select("file_id", "time", "lat", "lon", "pr"))
+    return ex.flag_exceedances(ex.with_global_threshold(obs, _global_threshold(obs, q))).drop("threshold")
 
 
 def extreme_summary(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    valid = drop_missing(observations(spark, root))
-    return ex.extreme_summary(valid, _global_threshold(valid, q))
+    with cached(_valid(spark, root, "pr")) as valid:
+        return gathered(ex.extreme_summary(valid, _global_threshold(valid, q)))
 
 
 def extreme_total_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -95,13 +102,13 @@ def extreme_total_cell(spark: SparkSession, root: str, q: float = Q) -> DataFram
 
 
 def extremes_by_year(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    valid = drop_missing(observations(spark, root))
-    return ex.event_counts(ex.with_global_threshold(valid, _global_threshold(valid, q)), ["year"], keep_empty=False)
+    with cached(_valid(spark, root, "year", "pr")) as valid:
+        return gathered(ex.event_counts(ex.with_global_threshold(valid, _global_threshold(valid, q)), ["year"], keep_empty=False))
 
 
 def extremes_by_year_dense(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    obs = observations(spark, root)
-    return ex.event_counts(ex.with_global_threshold(obs, _global_threshold(drop_missing(obs), q)), ["year"])
+    with cached(observations(spark, root).select("year", "pr")) as obs:
+        return gathered(ex.event_counts(ex.with_global_threshold(obs, _global_threshold(obs, q)), ["year"]))
 
 
 def extremes_by_year_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -113,8 +120,8 @@ def extremes_by_cell_year(spark: SparkSession, root: str, q: float = Q) -> DataF
 
 
 def extremes_by_cell(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
-    obs = observations(spark, root, by_cell=True)
-    return ex.extremes_by_cell(obs, _global_threshold(drop_missing(obs), q), q, sizing=observation_rows(spark, root))
+    with cached(observations(spark, root, by_cell=True).select("lat", "lon", "pr")) as obs:
+        return settled(ex.extremes_by_cell(obs, _global_threshold(obs, q), q))
 
 
 def mean_extremes_per_year(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
@@ -123,35 +130,29 @@ def mean_extremes_per_year(spark: SparkSession, root: str, q: float = Q) -> Data
 
 def histogram(spark: SparkSession, root: str, q: float = Q, bins: int = 60) -> DataFrame:
     """60-bin histogram of all valid values; the range comes from the percentile's first pass."""
-    valid = drop_missing(observations(spark, root)).select("pr")
-    _, lo, hi, threshold = qt.quantile_summary(valid, "pr", q)
-    return histogram_of(valid, "pr", bins, threshold, value_range_=(lo, hi))
+    with cached(_valid(spark, root, "pr")) as valid:
+        _, lo, hi, threshold = qt.quantile_summary(valid, "pr", q, persist=False)
+        return gathered(histogram_of(valid, "pr", bins, threshold, value_range_=(lo, hi)))
 
 
 def histogram_first_steps(spark: SparkSession, root: str, n: int = 365, q: float = Q, bins: int = 60) -> DataFrame:
     """Histogram of the first ``n`` time steps, marked with the full-period mean cell threshold."""
-    obs = observations(spark, root, by_cell=True)
-    marker = qt.mean_threshold(qt.cell_quantile(obs, q)).first()["mean_threshold"]
-    sliced = drop_missing(first_steps(obs, n, steps=observation_rows(spark, root))).select("pr")
-    return histogram_of(sliced, "pr", bins, marker)
+    with cached(observations(spark, root, by_cell=True).select("time", "lat", "lon", "pr")) as obs:
+        marker = qt.mean_threshold(qt.cell_quantile(obs, q)).first()["mean_threshold"]
+        return gathered(histogram_of(drop_missing(first_steps(obs, n)).select("pr"), "pr", bins, marker))
 
 
 def threshold_scope_comparison(spark: SparkSession, root: str, q: float = Q) -> DataFrame:
     """Global percentile against the mean of per-cell percentiles, with the events each scope gives."""
-    obs = observations(spark, root, by_cell=True)
-    threshold = _global_threshold(drop_missing(obs), q)
-    flagged = ex.cell_thresholded(obs, q, sizing=observation_rows(spark, root))
-    g = F.lit(threshold).cast("double")
-    totals = flagged.agg(
-        F.count("pr").alias("valid_count"),
-        F.count_if(F.coalesce(F.col("pr") > g, F.lit(False))).alias("global_events"),
-        F.count_if(ex.is_event()).alias("cell_events"))
-    mean_threshold = qt.mean_threshold(qt.cell_quantile(obs, q)).select("mean_threshold").scalar()
-    rows = totals.select(F.explode(F.array(
-        F.struct(F.lit("global").alias("scope"), g.alias("threshold"), F.col("global_events").alias("events"),
-                 "valid_count"),
-        F.struct(F.lit("cell").alias("scope"), mean_threshold.alias("threshold"),
-                 F.col("cell_events").alias("events"), "valid_count"))).alias("r")).select("r.*")
+    with cached(observations(spark, root, by_cell=True).select("lat", "lon", "pr")) as obs:
+        cells = ex.extremes_by_cell(obs, _global_threshold(obs, q), q)
+        totals = cells.agg(
+            F.max("global_threshold").alias("global_threshold"), F.avg("cell_threshold").alias("mean_threshold"), F.sum("valid_days").alias("valid_count"),
+            F.sum("global_events").alias("global_events"), F.sum("cell_events").alias("cell_events"))
+        scope = lambda name, threshold: F.struct(
+            F.lit(name).alias("scope"), F.col(threshold).alias("threshold"), F.coalesce(f"{name}_events", F.lit(0)).cast("long").alias("events"),
+            F.coalesce("valid_count", F.lit(0)).cast("long").alias("valid_count"))
+        rows = gathered(totals.select(F.inline(F.array(scope("global", "global_threshold"), scope("cell", "mean_threshold")))))
     return rows.withColumn("event_percent", F.try_divide(F.col("events") * F.lit(100.0), F.col("valid_count")))
 
 

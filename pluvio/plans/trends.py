@@ -12,6 +12,7 @@ from pluvio.operators.extremes import with_global_threshold
 from pluvio.operators.quantile import exact_quantile
 from pluvio.operators.robust import robust_trends, with_significance
 from pluvio.operators.spatial import cell_yearly_stats
+from pluvio.session import cached, gathered
 from pluvio.sources.decode import drop_missing, observations
 
 
@@ -50,11 +51,11 @@ def format_labels(spark: SparkSession, root: str, q: float = 0.95) -> DataFrame:
     The mean label averages the yearly event counts over the years that had
     events. Yearly statistics and event counts come from one aggregation.
     """
-    valid = drop_missing(observations(spark, root))
-    _, threshold = exact_quantile(valid, "pr", q)
-    per_year = with_global_threshold(valid, threshold).groupBy("year").agg(
-        F.max("pr").alias("max_precipitation"),
-        F.count_if(F.coalesce(F.col("pr") > F.col("threshold"), F.lit(False))).alias("extreme_event_count"))
+    with cached(drop_missing(observations(spark, root)).select("year", "pr")) as valid:
+        _, threshold = exact_quantile(valid, "pr", q, persist=False)
+        per_year = gathered(with_global_threshold(valid, threshold).groupBy("year").agg(
+            F.max("pr").alias("max_precipitation"),
+            F.count_if(F.coalesce(F.col("pr") > F.col("threshold"), F.lit(False))).alias("extreme_event_count")))
     mean = per_year.where(F.col("extreme_event_count") > 0).agg(
         F.avg("extreme_event_count").alias("mean_count"))
     return per_year.select(

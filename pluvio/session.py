@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +62,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` held in memory and on disk for the passes made inside; lost blocks are rebuilt from lineage."""
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
+def gathered(small: DataFrame) -> DataFrame:
+    """A result of a few rows, such as one per year, computed now."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 

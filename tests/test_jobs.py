@@ -158,15 +158,35 @@ def test_seasonal_stats_is_one_aggregation_per_cell(spark, root):
     assert final.count("BroadcastHashJoin") == 1  # the file catalogue
 
 
-def test_observation_scan_is_pruned_and_deduplicated_once(spark, root):
+def test_observation_scan_is_pruned(spark, root):
     df = ex.extremes_by_cell(collection.decoded_observations(spark, root), 10.0)
-    df.collect()
-    text = plan_text(df)
-    assert "ReusedExchange" in text
     assert "ReadSchema: struct<file_id:bigint,t:double,lat:double,lon:double,raw:float>" in \
         df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
+@pytest.mark.parametrize("make", [
+    extremes.extreme_events, extremes.extreme_mask, extremes.attach_global_threshold, extremes.extreme_summary, extremes.extremes_by_year,
+    extremes.extremes_by_year_dense, extremes.mean_extremes_per_year, extremes.histogram, extremes.histogram_first_steps,
+    extremes.extremes_by_cell, extremes.threshold_scope_comparison, extremes.global_quantile, extremes.approx_global_quantile,
+    trends.format_labels, spatial.describe_cells], ids=lambda f: f.__name__)
+def test_values_are_decoded_once(spark, root, monkeypatch, make):
+    passed, expected = spark.sparkContext.accumulator(0), collection.decoded_observations(spark, root).count()
+
+    def counting(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    def counted(spark, root, **kw):
+        df = decode_observations(*read_collection(spark, root), **kw)
+        return df.mapInArrow(counting, df.schema)
+
+    for module in (extremes, trends, spatial):
+        monkeypatch.setattr(module, "observations", counted)
+    make(spark, root).collect()
+    assert passed.value == expected
+
+
 def test_keep_empty_groups(spark, root):
     obs = collection.decoded_observations(spark, root)
     dense = sp.spatial_stats(obs, keep_empty=True)
