@@ -8,7 +8,7 @@ the next impact, so a vector whose bound falls below the k-th best exact score i
 Processing stops when few vectors are left, and those are scored exactly. Nothing is
 dropped without that proof, so the result is exact.
 
-Vectors are searched in blocks, each with an index of its own, for blocks of queries.
+Vectors are searched in blocks. A block's index is built once, and all queries stream past it.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pluvio.llm.tables import table
+from pluvio.llm.vectors import block_count, every_block, matrix, own_block, padded, scaled, search_blocks, usable
 from pluvio.session import settled
 
 SCALE = 1024
-BLOCK, QUERY_BLOCK = 4096, 512
 LEVELS = 16  # segments of a dimension
 ROUNDS = 8  # how often a query's bounds are tested
 
@@ -75,40 +75,37 @@ class ImpactIndex:
 
 def integer_vectors(vectors: DataFrame, key: str = "vec_id", values: str = "embedding") -> DataFrame:
     """``(id, values)`` with each component times 1024, rounded down; without vectors that are null or hold a null, NaN or infinity."""
-    usable = F.forall(values, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-    return (vectors.where(F.col(values).isNotNull() & usable)
-            .select(F.col(key).cast("long").alias("id"), F.transform(values, lambda x: F.floor(x.cast("double") * SCALE)).alias("values")))
+    return vectors.where(usable(values)).select(F.col(key).cast("long").alias("id"), scaled(values, SCALE).alias("values"))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query: ``(query_id, rank, id, score)``.
 
     Both tables have ``id`` and ``values`` (integers). Ties go to the smaller id. A query is never
-    its own candidate, and vectors of another length are none; fewer than ``k`` candidates are all
-    returned. Empty tables give an empty result.
+    its own candidate, and shorter vectors count as ending in zeros; fewer than ``k`` candidates are
+    all returned. Empty tables give an empty result.
     """
-    blocks, query_blocks = (-(-max(df.count(), 1) // size) for df, size in ((candidates, BLOCK), (queries, QUERY_BLOCK)))
-    place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = (candidates.select("id", "values", F.lit(False).alias("asks"), place(blocks).alias("block"), every(query_blocks).alias("query_block"))
-            .unionByName(queries.select("id", "values", F.lit(True).alias("asks"), place(query_blocks).alias("query_block"), every(blocks).alias("block"))))
-
-    def search(group: pa.Table) -> pa.Table:
-        asks = group["asks"].to_numpy()
-        ids, width = group["id"].to_numpy(), len(group["values"][0])
-        values = group["values"].combine_chunks().flatten().to_numpy().reshape(len(ids), width)
-        there = np.flatnonzero(~asks)
-        found = []
-        if len(there):
-            index, held = ImpactIndex(values[there]), {i: r for r, i in enumerate(ids[there].tolist())}
-            for query in np.flatnonzero(asks):
-                at, score = index.search(values[query], k, held.get(int(ids[query]), -1))
-                at = at[order] if len(order := np.lexsort((ids[there][at], -score))[:k]) else at
-                found.append((np.full(len(at), ids[query]), ids[there][at], score[order]))
-        columns = [np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "id", "score"), columns)))
-
-    best = rows.groupBy(F.size("values").alias("width"), "block", "query_block").applyInArrow(search, "query_id long, id long, score long")
+    rows, width = candidates.agg(F.count(F.lit(1)), F.max(F.size("values"))).first()
+    width = max(width or 0, queries.agg(F.max(F.size("values"))).first()[0] or 0)
+    blocks = block_count(rows, candidates.sparkSession.sparkContext.defaultParallelism)
+
+    def build(block: pa.Table) -> tuple[np.ndarray, dict[int, int], ImpactIndex]:
+        ids = block["id"].to_numpy()
+        return ids, {i: r for r, i in enumerate(ids.tolist())}, ImpactIndex(matrix(block["values"]))
+
+    def search(index: tuple[np.ndarray, dict[int, int], ImpactIndex], batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, held, postings = index
+        columns = [[np.zeros(0, np.int64)] for _ in range(3)]
+        for query, values in zip(batch["id"].to_pylist(), matrix(batch["values"])):
+            at, score = postings.search(values, k, held.get(query, -1))
+            best = np.lexsort((ids[at], -score))[:k]
+            for column, part in zip(columns, (np.full(len(best), query), ids[at][best], score[best])):
+                column.append(part)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in columns], ["query_id", "id", "score"])
+
+    there = candidates.select("id", padded("values", width).alias("values"), own_block(blocks))
+    asked = queries.select("id", padded("values", width).alias("values"), every_block(blocks))
+    best = search_blocks(there, asked, build, search, "query_id long, id long, score long", blocks)
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.llm import negatives, neighbours, whitening
+from pluvio.llm import negatives, neighbours, topk, whitening
 from pluvio.llm.vectors import search_blocks
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string, values string, score string, rank int"
@@ -154,3 +154,17 @@ def test_blocks_meet_only_their_own_queries(spark):
     count = lambda index, batch: pa.RecordBatch.from_pydict({"block": batch["block"], "n": pa.array([index] * batch.num_rows, pa.int64())})
     got = search_blocks(candidates, queries, lambda block: block.num_rows, count, "block long, n long", 3).distinct().collect()
     assert {tuple(r) for r in got} == {(0, 143), (3, 143), (6, 142)}
+
+
+def test_top_k_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("pluvio.llm.vectors.BLOCK_ROWS", 90)
+    x = draw(800)
+    rows = topk.integer_vectors(embeddings(spark, x))
+    got = topk.top_k(rows.where("id % 50 = 0"), rows, 7).collect()
+    whole, want, ids = np.floor(1024 * x.astype(float)).astype(np.int64), set(), np.arange(800)
+    for q in range(0, 800, 50):
+        score = whole @ whole[q]
+        best = [i for i in np.lexsort((ids, -score)) if i != q][:7]
+        want |= {(q, rank, int(i), int(score[i])) for rank, i in enumerate(best, 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert topk.top_k(rows.limit(0), rows).count() == 0 == topk.top_k(rows, rows.limit(0)).count()
