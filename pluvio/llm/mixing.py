@@ -58,9 +58,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
                 cell_rows: int = CELL_ROWS, seed: int = 7) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns ``(doc_id, source, size, source_size, target, copies)`` for every row
-    of ``docs``; ``copies`` runs from 0 to ``max_repeats``. The word budget is the
-    corpus size. The order depends only on ``doc_id`` and ``seed``, so reruns agree.
+    Returns ``(doc_id, source, size, source_size, target, copies, finishes)`` for every
+    row of ``docs``; ``copies`` runs from 0 to ``max_repeats``, and ``finishes`` has the
+    virtual finish time of each copy. The word budget is the corpus size. The order depends only on ``doc_id`` and ``seed``, so reruns agree.
 
     A null text has size 0 and is taken as soon as its place in the queue comes;
     a null source is a source of its own; rows that repeat a ``doc_id`` are queued
@@ -89,8 +89,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     finish = lambda lap: (F.col("sent") + F.col("source_size") * lap) / F.col("weight")
     laps = queued.select("doc_id", "size", F.explode(F.array(*[finish(k) for k in range(max_repeats)])).alias("finish"))
     last = _cut(laps, budget, cells)
-    taken = sum((F.when(finish(k) <= F.lit(last), 1).otherwise(0) for k in range(max_repeats)), F.lit(0))
-    return queued.select("doc_id", "source", "size", "source_size", "target", taken.alias("copies"))
+    taken = F.filter(F.array(*[finish(k) for k in range(max_repeats)]), lambda time: time <= F.lit(last))
+    return queued.select("doc_id", "source", "size", "source_size", "target", F.size(taken).alias("copies"), taken.alias("finishes"))
 
 
 def _cut(laps: DataFrame, budget: int, cells: int) -> float:
@@ -125,11 +125,16 @@ def _cut(laps: DataFrame, budget: int, cells: int) -> float:
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as the mix takes it, columns unchanged."""
-    copies = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
+    """The mix itself: every row of ``docs`` as often as the mix takes it, columns unchanged.
+
+    Rows are sorted by virtual finish time across all partitions, so every stretch of the result has the
+    sources in about their target shares, and the copies of a document lie far apart.
+    """
+    mix = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max_by("finishes", "copies").alias("finishes"))
     names = docs.columns
-    copied = docs.join(broadcast_if_small(settled(copies)), F.col("doc_id") == F.col("taken_id"))
-    return copied.select(*[F.col(f"`{c}`") for c in names], F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    copied = docs.join(broadcast_if_small(settled(mix)), F.col("doc_id") == F.col("taken_id"))
+    timed = copied.select(*[F.col(f"`{c}`") for c in names], F.explode("finishes").alias("_finish"))
+    return timed.orderBy("_finish", "doc_id").drop("_finish")
 
 
 def document_shares(spark: SparkSession, root: str) -> DataFrame:
