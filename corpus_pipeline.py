@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before it kept and returns documents with
 the same columns; the last returns their tokens. Between stages the documents are
-written as Parquet, so a lost executor, or a new run, starts from the last one finished.
+written as Parquet, so a lost executor costs no more than a stage. A run that is given the
+folder of an earlier one goes on after the last stage finished there.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm import bpe, mixing, neardup, quality, secrets
 from pluvio.llm.tables import fold, table
-from pluvio.session import checkpoint_root
+from pluvio.session import checkpoint_root, path_exists
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` under ``sf_dir``. Their results stay in the shared checkpoint folder."""
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` under ``sf_dir``.
+
+    Their results stay in ``folder``, by default a new one in the shared checkpoint folder. Stages that are
+    finished there are not repeated, so a folder must be used for one state of the input only. Null and empty
+    texts pass or fail like other documents, repeated rows are near-duplicates of each other, and an empty
+    table gives an empty result.
+    """
+    folder = folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for k, (name, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}-{name}")
-        docs = spark.read.parquet(f"{folder}/{k}-{name}")
+        out = f"{folder}/{k}-{name}"
+        if not path_exists(spark, f"{out}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(out)
+        docs = spark.read.parquet(out)
     return docs
