@@ -59,6 +59,8 @@ def group_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, perc
 
     ``ids`` ascend. The symmetric difference of two sets is that of their differences from
     the shingles common to most members, so only shared differences have to be counted.
+    In a large group of near copies most texts are linked with the most typical one, and the time
+    grows with the number of texts, not of pairs.
     """
     n, size = len(ids), np.diff(offsets)
     owner = np.repeat(np.arange(n), size)
@@ -79,19 +81,25 @@ def group_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, perc
     by_member = np.argsort(who, kind="stable")
     edges = np.searchsorted(who[by_member], np.arange(n + 1))
     root = np.arange(n)
-    rows = max(1, 2_000_000 // n)
-    for low in range(0, n, rows):
-        high = min(low + rows, n)
-        shared = np.zeros((high - low) * n, np.int64)
-        for at in np.array_split(by_member[edges[low] : edges[high]], 1 + int(length[by_member[edges[low] : edges[high]]].sum()) // 4_000_000):
-            reps = length[at]
+    # The most typical text goes first. Texts linked with it, at once or through others, are not compared with each other.
+    waiting, first = np.argsort(differences, kind="stable"), 1
+    centre = waiting[0]
+    while len(waiting):
+        rows, waiting = waiting[:first], waiting[first:]
+        first = max(1, 2_000_000 // n)
+        lengths = edges[rows + 1] - edges[rows]
+        held = by_member[np.arange(lengths.sum()) + np.repeat(edges[rows] - (np.cumsum(lengths) - lengths), lengths)]
+        row = np.repeat(np.arange(len(rows)), lengths)
+        shared = np.zeros(len(rows) * n, np.int64)
+        for part in np.array_split(np.arange(len(held)), 1 + int(length[held].sum()) // 4_000_000):
+            at, reps = held[part], length[held[part]]
             other = who[np.arange(reps.sum()) + np.repeat(start[at] - (np.cumsum(reps) - reps), reps)]
-            shared += np.bincount(np.repeat(who[at] - low, reps) * n + other, minlength=len(shared))
-        apart = differences[low:high, None] + differences - 2 * shared.reshape(-1, n)
-        both = size[low:high, None] + size
+            shared += np.bincount(np.repeat(row[part], reps) * n + other, minlength=len(shared))
+        apart = differences[rows, None] + differences - 2 * shared.reshape(-1, n)
+        both = size[rows, None] + size
         # |a & b| = (both - apart) / 2 and |a | b| = (both + apart) / 2
         x, y = np.nonzero(100 * (both - apart) >= percent * (both + apart))
-        ends = np.unique(root[x + low] * n + root[y])
+        ends = np.unique(root[rows[x]] * n + root[y])
         for a, b in zip((ends // n).tolist(), (ends % n).tolist()):
             while root[a] != a:
                 a = root[a]
@@ -100,6 +108,7 @@ def group_links(ids: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, perc
             root[max(a, b)] = min(a, b)
         while (root[root] != root).any():
             root = root[root]
+        waiting = waiting[root[waiting] != root[centre]]
     return ids[root]
 
 
