@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators.drought import monthly_rain, standardized_index
 from pluvio.operators.events import extreme_days, rain_events
+from pluvio.operators.modes import MODES, rainfall_modes
 from pluvio.operators.regions import REGIONS, rainfall_regions, yearly_profiles
 from pluvio.operators.regrid import regridded
+from pluvio.operators.screening import screened
 from pluvio.plans.spatial import daily_observations
+from pluvio.session import output_dir, settled
+from pluvio.sources.sinks import write_tables
 
 
 def drought_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -30,3 +34,22 @@ def rainfall_regions_job(spark: SparkSession, root: str, k: int = REGIONS) -> Da
 def regrid_job(spark: SparkSession, root: str, resolution: float = 0.75) -> DataFrame:
     """Daily rainfall on a grid of another resolution, for comparison with a climate model."""
     return regridded(daily_observations(spark, root), resolution)
+
+
+def observation_screening_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Set suspect daily values aside, and return every value with what is wrong with it.
+
+    Under ``out``, ``quarantine`` holds the suspects with their reason and ``clean`` the other values.
+    """
+    out = out or output_dir(spark, "observation_screening", root)
+    days = settled(screened(daily_observations(spark, root)))
+    write_tables({"quarantine": days.where("reason is not null"), "clean": days.where("reason is null").drop("reason")}, out)
+    return days
+
+
+def rainfall_modes_job(spark: SparkSession, root: str, modes: int = MODES, out: str | None = None) -> DataFrame:
+    """Maps of the anomalies that explain most of the variation between months. Their strength in every month is stored as ``amplitudes`` under ``out``."""
+    out = out or output_dir(spark, "rainfall_modes", root)
+    weights, amplitudes = rainfall_modes(daily_observations(spark, root), modes)
+    write_tables({"amplitudes": amplitudes}, out)
+    return weights

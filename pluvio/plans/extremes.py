@@ -14,12 +14,14 @@ from pluvio.operators import extremes as ex
 from pluvio.operators.climatology import climate_indices
 from pluvio.operators import quantile as qt
 from pluvio.operators import temporal as tm
+from pluvio.operators.geocode import nearest_cells
 from pluvio.operators.histogram import histogram as histogram_of
 from pluvio.operators.hotspots import RADIUS_KM, extreme_shares, hotspots
 from pluvio.operators.slicing import first_steps
 from pluvio.operators.spells import exceedance_spells
-from pluvio.session import cached, gathered, settled
-from pluvio.sources.decode import drop_missing, observation_rows, observations
+from pluvio.session import cached, gathered, output_dir, settled
+from pluvio.sources.decode import drop_missing, observation_rows, observations, read_table
+from pluvio.sources.sinks import write_tables
 
 Q = 0.95
 EVENT_COLUMNS = ["file_id", "time", "lat", "lon", "pr", "year", "threshold"]
@@ -180,3 +182,23 @@ def cell_index_trends(spark: SparkSession, root: str, q: float = Q) -> DataFrame
 def extreme_hotspots_job(spark: SparkSession, root: str, radius_km: float = RADIUS_KM, q: float = Q) -> DataFrame:
     """Where extreme rain clustered in each year: every cell's surroundings compared with all cells."""
     return hotspots(extreme_shares(observations(spark, root, by_cell=True), q), radius_km)
+
+
+def place_rainfall_job(spark: SparkSession, root: str, max_km: float = 20.0, q: float = Q, out: str | None = None) -> DataFrame:
+    """Rainfall of every named place and year from its nearest cell, and the people exposed to days above the global percentile.
+
+    Under ``out``, ``without_cell`` holds the places that have no cell with data in range, and ``exposure`` the
+    person-days of each year.
+    """
+    out = out or output_dir(spark, "place_rainfall", root)
+    with cached(_valid(spark, root, "lat", "lon", "year", "pr")) as valid:
+        years = settled(ex.with_global_threshold(valid, _global_threshold(valid, q)).groupBy(F.col("lat").alias("cell_lat"), F.col("lon").alias("cell_lon"), "year").agg(
+            F.avg("pr").alias("avg_precipitation"), F.max("pr").alias("max_precipitation"), F.count_if(ex.is_event()).alias("extreme_days")))
+    cells = years.select(F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon")).distinct()
+    places = settled(nearest_cells(read_table(spark, root, "places"), cells, max_km))
+    rainfall = settled(places.join(years, ["cell_lat", "cell_lon"]).select(
+        "place_id", "year", "cell_lat", "cell_lon", "distance_km", "avg_precipitation", "max_precipitation", "extreme_days",
+        (F.col("population") * F.col("extreme_days")).alias("person_days")))
+    write_tables({"without_cell": places.where("cell_lat is null").drop("cell_lat", "cell_lon", "distance_km"),
+                  "exposure": rainfall.groupBy("year").agg(F.sum("person_days").alias("person_days"))}, out)
+    return rainfall
