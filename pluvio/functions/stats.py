@@ -51,7 +51,7 @@ def student_t_two_sided(t: Column, nu: Column) -> Column:
     return F.when(nu < 1, F.lit(None).cast("double")).otherwise(F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
-def _with(value: Column, formula: Callable[[Column], Column]) -> Column:
+def bound(value: Column, formula: Callable[[Column], Column]) -> Column:
     """``formula`` of a value that it uses many times: computed once, and written once into the plan."""
     return F.element_at(F.transform(F.array(value), formula), 1)
 
@@ -66,7 +66,7 @@ def _polynomial(coefficients: tuple[float, ...], x: Column) -> Column:
 
 def log_gamma(a: Column) -> Column:
     """Natural logarithm of the gamma function for ``a > 0``: Stirling's series at ``a + 8``, stepped back."""
-    return _with(a, _log_gamma)
+    return bound(a, _log_gamma)
 
 
 def _log_gamma(a: Column) -> Column:
@@ -91,7 +91,7 @@ def gamma_probability(shape: Column, x: Column) -> Column:
     Beyond ``GAMMA_SERIES_SHAPE`` the probability is that of the normal value
     r + ln(v / r) / r, with r = sign(x - a) sqrt(2 (x - a - a ln(x / a))) and v = (x - a) / sqrt(a).
     """
-    return _with(F.struct(shape.alias("shape"), x.alias("x")), lambda given: _gamma_probability(given["shape"], given["x"]))
+    return bound(F.struct(shape.alias("shape"), x.alias("x")), lambda given: _gamma_probability(given["shape"], given["x"]))
 
 
 def _gamma_probability(shape: Column, x: Column) -> Column:
@@ -117,7 +117,7 @@ def _gamma_probability(shape: Column, x: Column) -> Column:
 
 def normal_tail(z: Column) -> Column:
     """P(Z > z) for a standard normal Z and ``z >= 0``: a series up to 3, Laplace's continued fraction beyond."""
-    return _with(z, _normal_tail)
+    return bound(z, _normal_tail)
 
 
 def _normal_tail(z: Column) -> Column:
@@ -135,7 +135,7 @@ def _normal_tail(z: Column) -> Column:
 
 def normal_probability(z: Column) -> Column:
     """P(Z <= z) for a standard normal Z."""
-    return _with(z, lambda z: F.when(z < 0, normal_tail(-z)).otherwise(F.lit(1.0) - normal_tail(z)))
+    return bound(z, lambda z: F.when(z < 0, normal_tail(-z)).otherwise(F.lit(1.0) - normal_tail(z)))
 
 
 # Coefficients of Wichura's algorithm AS 241 for the normal quantile: numerator and denominator near
@@ -152,7 +152,7 @@ _TAILS = ((1.42343711074968357734e0, 4.63033784615654529590e0, 5.769497221460691
 
 def normal_quantile(p: Column, limit: float = 6.0) -> Column:
     """Standard normal value with cumulative probability ``p``, limited to [-``limit``, ``limit``], at most 6."""
-    return F.greatest(F.least(_with(p, _normal_quantile), F.lit(limit)), F.lit(-limit))
+    return F.greatest(F.least(bound(p, _normal_quantile), F.lit(limit)), F.lit(-limit))
 
 
 def _normal_quantile(p: Column) -> Column:

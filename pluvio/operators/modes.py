@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.functions.stats import bound
 from pluvio.session import settled
 
 CELL = ("lat", "lon")
@@ -30,8 +31,8 @@ def monthly_anomalies(days: DataFrame) -> tuple[list, DataFrame]:
     usual = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.filter("_months", lambda m: F.month(m["month"]) == k))
     usual = F.transform(usual, lambda own: F.aggregate(own, F.lit(0.0), lambda total, m: total + m["rain"]) / F.greatest(F.size(own), F.lit(1)))
     weight = F.sqrt(F.greatest(F.cos(F.radians("lat")), F.lit(0.0)))
-    anomaly = F.transform("_months", lambda m: (m["rain"] - F.get("_usual", F.month(m["month"]) - 1)) * weight)
-    return months, cells.withColumn("_usual", usual).select("lat", "lon", anomaly.alias("anomalies"))
+    anomaly = bound(usual, lambda rain: F.transform("_months", lambda m: (m["rain"] - F.get(rain, F.month(m["month"]) - 1)) * weight))
+    return months, cells.select("lat", "lon", anomaly.alias("anomalies"))
 
 
 def _products(anomalies: DataFrame, months: int) -> np.ndarray:
