@@ -29,6 +29,8 @@ BUCKETS = 8192  # vectors for words and character runs, shared by hash
 THRESHOLD = 0.5
 #: Labelled documents of either kind that the network is fitted on, on average. Their texts are read whole, as a label holds for all of a text.
 SAMPLE_DOCUMENTS = 3000
+#: Bytes that their texts may take on average. Where they are longer, fewer documents are used.
+SAMPLE_BYTES = 1 << 27
 BLOCK = 2048  # windows worked on at once
 
 
@@ -209,11 +211,13 @@ class ToxicityNetwork:
 def train(labelled: DataFrame, label: str, documents: int = SAMPLE_DOCUMENTS) -> ToxicityNetwork | None:
     """Fit on about ``documents`` rows of ``labelled`` with each label, 0 and 1; None where one of them is missing."""
     labelled = labelled.where(F.col(label).isNotNull() & F.coalesce("text", F.lit("")).rlike(r"\S"))
-    sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
+    sizes = {r[0]: (r[1], r[2]) for r in labelled.groupBy(label).agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).collect()}
     if not {0, 1} <= set(sizes):
         return None
+    shares = {value: min(1.0, documents / rows) for value, (rows, _) in sizes.items()}
+    fits = min(1.0, SAMPLE_BYTES / sum(shares[value] * size for value, (_, size) in sizes.items()))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    part = F.when(F.col(label) == 1, F.lit(documents / sizes[1])).otherwise(F.lit(documents / sizes[0]))
+    part = F.when(F.col(label) == 1, F.lit(shares[1] * fits)).otherwise(F.lit(shares[0] * fits))
     sample = labelled.where(draw < part).select("text", label).toPandas()
     sample = sample[sample["text"].str.strip() != ""].sort_values(["text", label], ignore_index=True)  # one order, whatever the partitioning
     if sample[label].nunique() < 2:
