@@ -48,7 +48,8 @@ def context_counts(sample: DataFrame, order: int = ORDER) -> pd.DataFrame:
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "size": np.full(len(grams), size, np.int32), "gram": grams, "n": n.astype(np.int64)})
 
     counts = sample.select("lang", "text").mapInArrow(count, "lang string, size int, gram long, n long")
-    return counts.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).toPandas()
+    counts = counts.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
+    return counts.toArrow().to_pandas(strings_to_categorical=True, self_destruct=True)
 
 
 @dataclass
@@ -88,20 +89,21 @@ class ContextTrees:
         child = np.zeros((len(parents), width), np.int32)
         for parent, column, node in children:
             child[parent, column] = node
-        found = np.zeros((len(parents), width, len(languages)))
+        found = np.zeros((len(parents), width, len(languages)), np.float32)
         for size in range(order + 1):
             part = tables.get(size + 1, counts.iloc[:0])
             at = np.array([nodes.get((size, g), -1) for g in (part["gram"].to_numpy() >> 8).tolist()], np.int64)
             known = at >= 0
             last = symbol[part["gram"].to_numpy() & 255]
             np.add.at(found, (at[known], last[known], part["lang"].map(code).to_numpy()[known]), part["n"].to_numpy()[known])
-        chance = np.empty(found.shape)
+        chance = np.empty_like(found)
         for node, parent in enumerate(parents):  # parents come first
             below = chance[parent] if node else np.full((width, len(languages)), 1 / 256)
             total, kinds = found[node].sum(axis=0), (found[node] > 0).sum(axis=0)
             escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
             chance[node] = np.where(found[node] > 0, found[node] / np.maximum(total + kinds, 1), escape * below)
-        return cls(languages, symbol, child, -np.log2(chance).astype(np.float32), order)
+        bits = np.negative(np.log2(chance, out=chance), out=chance)
+        return cls(languages, symbol, child, bits, order)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language's tree needs for each text: an array (texts, languages)."""
