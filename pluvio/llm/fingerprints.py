@@ -1,11 +1,12 @@
-"""Document fingerprints: Merkle trees over sections and paragraphs, with a sketch of the phrases below them.
+"""Document fingerprints: Merkle trees over sections and paragraphs, with phrases as leaves.
 
 Paragraphs are lines; a section ends at a blank line or at a paragraph whose own
 digest says so, so an edit moves no boundary elsewhere. Digests of paragraphs make up
 those of sections, and these the root: equal roots mean equal texts, and walking down
-the differing branches only locates an edit. Below the paragraphs, phrases of about a
-dozen bytes are cut where the bytes themselves say so. A fingerprint is the root and
-the smallest phrase digests, which estimate how much two texts share.
+the differing branches only locates an edit. A paragraph's leaves are phrases of about a
+dozen bytes, cut where the bytes themselves say so. A fingerprint is the root and the
+smallest leaf digests, which estimate how much two texts share. The digests of the
+sections are kept beside it, so that two deliveries of a corpus can be compared without their texts.
 """
 
 from __future__ import annotations
@@ -49,18 +50,17 @@ def tree(text: str) -> tuple[bytes, list[Section]]:
     return _digest(b"".join(s.digest for s in sections)), sections
 
 
-def edited_paragraphs(old: str, new: str) -> tuple[list[int], list[int]]:
-    """Numbers of the paragraphs that only the old, and only the new text has; equal branches are not entered."""
-    (a, before), (b, after) = tree(old), tree(new)
-    if a == b:
-        return [], []
+def lost_paragraphs(these: list[Section], those: list[Section]) -> list[int]:
+    """Numbers of the paragraphs of one tree that the other lacks; equal branches are not entered."""
+    kept = {s.digest for s in those}
+    there = {p for s in those for p in s.paragraphs}
+    return [s.first + k for s in these if s.digest not in kept for k, p in enumerate(s.paragraphs) if p not in there]
 
-    def lost(these: list[Section], those: list[Section]) -> list[int]:
-        kept = {s.digest for s in those}
-        there = {p for s in those for p in s.paragraphs}
-        return [s.first + k for s in these if s.digest not in kept for k, p in enumerate(s.paragraphs) if p not in there]
 
-    return lost(before, after), lost(after, before)
+def edited_paragraphs(old: str, new: str) -> tuple[list[int], list[int]]:
+    """Numbers of the paragraphs that only the old, and only the new text has."""
+    (a, before), (b, after) = tree(old), tree(new)
+    return ([], []) if a == b else (lost_paragraphs(before, after), lost_paragraphs(after, before))
 
 
 def phrase_sketches(texts: pa.Array) -> list[np.ndarray]:
@@ -71,7 +71,7 @@ def phrase_sketches(texts: pa.Array) -> list[np.ndarray]:
     offsets = offsets - offsets[0]
     if not len(data):
         return [np.zeros(0, np.uint32)] * len(texts)
-    # a phrase ends after a byte where the hash of the last four is a multiple of PHRASE
+    # a phrase ends with its paragraph, and after a byte where the hash of the last four is a multiple of PHRASE
     wide = data.astype(np.uint32)
     window = wide.copy()
     for back, factor in enumerate((0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D), 1):
@@ -82,6 +82,7 @@ def phrase_sketches(texts: pa.Array) -> list[np.ndarray]:
     first = offsets[:-1][np.diff(offsets) > 0]
     for k in range(3):  # where the window would reach into the text before
         ends[np.minimum(first + k, len(data) - 1)] = False
+    ends |= data == ord("\n")
     starts = np.append(True, ends[:-1])
     starts[first] = True
     at = np.flatnonzero(starts)
@@ -105,24 +106,55 @@ def likeness(a: str, b: str) -> float:
     return sum(s in both for s in smallest) / max(len(smallest), 1)
 
 
+def fingerprinted_trees(texts: list[str]) -> list[tuple[str, list[Section]]]:
+    """Fingerprint and sections of each text: the root in hexadecimal, a colon, and the leaf digests of 8 digits each."""
+    trees = [tree(t) for t in texts]
+    return [(f"{root.hex()}:{s.astype('>u4').tobytes().hex()}", sections) for (root, sections), s in zip(trees, phrase_sketches(pa.array(texts, pa.large_string())))]
+
+
 def fingerprints(texts: list[str]) -> list[str]:
-    """Fingerprints: the root in hexadecimal, a colon, and the phrase digests of 8 digits each."""
-    sketches = phrase_sketches(pa.array(texts, pa.large_string()))
-    return [f"{tree(t)[0].hex()}:{s.astype('>u4').tobytes().hex()}" for t, s in zip(texts, sketches)]
+    return [f for f, _ in fingerprinted_trees(texts)]
+
+
+SECTIONS = "array<struct<digest:string,paragraph:int>>"
+
+
+def branches(trees: list[list[Section]]) -> pa.Array:
+    """The sections of each text as a column of their digests and the numbers of their first paragraphs."""
+    sections = [s for t in trees for s in t]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, trees)]), pa.int32()), pa.StructArray.from_arrays(
+        [pa.array([s.digest.hex() for s in sections], pa.string()), pa.array([s.first for s in sections], pa.int32())], ["digest", "paragraph"]))
 
 
 def fingerprint_column(text: F.Column) -> F.Column:
-    """Fingerprint of each text of a column; a null text has that of an empty one."""
+    """Fingerprint and sections of each text of a column, as a struct; a null text has those of an empty one."""
     bound_batches()
-    @F.arrow_udf("string")
+    @F.arrow_udf(f"fingerprint string, sections {SECTIONS}")
     def fingerprinted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = slices(pa.record_batch([texts], ["text"]), "text")
-            yield pa.array([f for p in parts for f in fingerprints([t or "" for t in p.column(0).to_pylist()])], pa.string())
+            found = [f for p in parts for f in fingerprinted_trees([t or "" for t in p.column(0).to_pylist()])]
+            yield pa.StructArray.from_arrays([pa.array([f for f, _ in found], pa.string()), branches([t for _, t in found])], ["fingerprint", "sections"])
 
     return fingerprinted(text)
 
 
+def changed_sections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Where two deliveries of a corpus differ: ``(doc_id, paragraph, is_new)``, by their fingerprints alone.
+
+    Both have ``doc_id``, ``fingerprint`` and ``sections``. Each row is a section that only the earlier or
+    only the later delivery of its document has, by the number of its first paragraph. Documents with equal
+    roots are left out before their sections are compared. One that only one delivery holds is listed with
+    all its sections, and so is one without an id. Repeated rows count once.
+    """
+    def only(these: DataFrame, those: DataFrame, is_new: bool) -> DataFrame:
+        differing = these.join(those, ["doc_id", "fingerprint"], "left_anti").select("doc_id", F.inline("sections"))
+        return (differing.join(those.select("doc_id", F.inline("sections")), ["doc_id", "digest"], "left_anti")
+                .select("doc_id", "paragraph", F.lit(is_new).alias("is_new")).distinct())
+
+    return only(before, after, False).unionByName(only(after, before, True))
+
+
 def beside_next(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` in partitions that hold, after each document, the next one in descending order of id.
 
@@ -147,14 +179,16 @@ def beside_next(docs: DataFrame) -> DataFrame:
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), placed("doc_id").alias("places"))
             .select("doc_id", "text", F.explode("places").alias("place"))
             .select("doc_id", "text", (F.col("place") < 0).alias("guest"), F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("range"))
-            .repartition(parts, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text"))
+            .repartitionById(parts, F.col("range")).sortWithinPartitions("range", "guest", F.desc("doc_id"), "text"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint of each document, of the document with its last third replaced, and how alike they are.
+    """Fingerprint of each document, of the document with its last third replaced, how alike they are, and where they differ.
 
     The last ``floor(n_chars / 3)`` characters give way to the first as many of the next document
-    in descending order of ``doc_id``; the first document follows the last. A null text counts
+    in descending order of ``doc_id``; the first document follows the last. ``sections`` holds the
+    branches of the document's tree, ``edited_at`` the numbers of the paragraphs that the edit removed
+    or altered, found by walking down differing branches. A null text counts
     as empty; a single document is its own neighbour; an empty table gives an empty result.
     """
     bound_batches()
@@ -165,17 +199,19 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                 rows = waiting + list(zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "guest", "range"))))
                 pairs = [k for k in range(len(rows) - 1) if not rows[k][2] and rows[k][3] == rows[k + 1][3]]
                 edited = [rows[k][1][: len(rows[k][1]) - len(rows[k][1]) // 3] + rows[k + 1][1][: len(rows[k][1]) // 3] for k in pairs]
-                own, new = fingerprints([r[1] for r in rows]), fingerprints(edited)
+                own, new = fingerprinted_trees([r[1] for r in rows]), fingerprinted_trees(edited)
                 waiting = rows[-1:]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array([rows[k][0] for k in pairs], pa.int64()), "n_chars": pa.array([len(rows[k][1]) for k in pairs], pa.int64()),
                     "edited_sha256": pa.array([hashlib.sha256(e.encode()).hexdigest() for e in edited], pa.string()),
-                    "fingerprint": pa.array([own[k] for k in pairs], pa.string()), "edited_fingerprint": pa.array(new, pa.string()),
-                    "near_edited": pa.array([likeness(own[k], n) for k, n in zip(pairs, new)], pa.float64()),
-                    "near_next": pa.array([likeness(own[k], own[k + 1]) for k in pairs], pa.float64())})
-
-    return beside_next(docs).mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                                                 "edited_fingerprint string, near_edited double, near_next double")
+                    "fingerprint": pa.array([own[k][0] for k in pairs], pa.string()), "edited_fingerprint": pa.array([f for f, _ in new], pa.string()),
+                    "near_edited": pa.array([likeness(own[k][0], f) for k, (f, _) in zip(pairs, new)], pa.float64()),
+                    "near_next": pa.array([likeness(own[k][0], own[k + 1][0]) for k in pairs], pa.float64()),
+                    "sections": branches([own[k][1] for k in pairs]),
+                    "edited_at": pa.array([lost_paragraphs(own[k][1], t) for k, (_, t) in zip(pairs, new)], pa.list_(pa.int32()))})
+
+    return beside_next(docs).mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                                                 f"near_edited double, near_next double, sections {SECTIONS}, edited_at array<int>")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
