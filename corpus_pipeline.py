@@ -9,6 +9,7 @@ folder of an earlier one goes on after the last stage finished there.
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,15 +63,16 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """All stages over the ``documents`` under ``sf_dir``.
 
     Their results stay in ``folder``, by default a new one in the shared checkpoint folder. Stages that are
-    finished there are not repeated, so a folder must be used for one state of the input only. Null and empty
-    texts pass or fail like other documents, repeated rows are near-duplicates of each other, and an empty
-    table gives an empty result.
+    finished there are not repeated, so a folder must be used for one state of the input only. What a stopped
+    stage left there is neither read nor removed. Null and empty texts pass or fail like other documents,
+    repeated rows are near-duplicates of each other, and an empty table gives an empty result.
     """
     folder = folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for k, (name, stage) in enumerate(STAGES, 1):
-        out = f"{folder}/{k}-{name}"
-        if not path_exists(spark, f"{out}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(out)
+        tries = (f"{folder}/{k}-{name}-{n}" for n in count(1))
+        out = next(t for t in tries if path_exists(spark, f"{t}/_SUCCESS") or not path_exists(spark, t))
+        if not path_exists(spark, out):
+            stage(spark, docs, sf_dir).write.parquet(out)
         docs = spark.read.parquet(out)
     return docs
