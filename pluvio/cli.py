@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.plans import collection, extremes, reports, scaling, spatial, streaming, trends
+from pluvio.plans import collection, daily, extremes, reports, scaling, spatial, streaming, thresholds, trends
+from pluvio.session import path_exists
 
 
 def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -20,7 +21,7 @@ def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     table: dict[str, Callable[[SparkSession, str], DataFrame]] = {"decode_observations": collection.decoded_observations,
                                                                   "write_results": reports.write_result_tables,
                                                                   "reverse_geocode": spatial.labelled_cells}
-    for module in (collection, extremes, reports, scaling, spatial, streaming, trends):
+    for module in (collection, daily, extremes, reports, scaling, spatial, streaming, thresholds, trends):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one analysis and store its result")
     run.add_argument("analysis")
     run.add_argument("--root", required=True, help="folder with grid_files.parquet, grid_values.parquet, ...")
-    run.add_argument("--out", required=True, help="where to store the result table")
+    run.add_argument("--out", required=True, help="new folder for the result table")
     run.add_argument("--format", default="parquet")
     args = parser.parse_args(argv)
     table = analyses()
@@ -51,8 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.analysis not in table:
         parser.error(f"unknown analysis {args.analysis!r}; see 'pluvio list'")
     spark = SparkSession.builder.appName(f"pluvio-{args.analysis}").getOrCreate()
+    if path_exists(spark, args.out):
+        parser.error(f"{args.out} exists already; nothing is overwritten")
     result = table[args.analysis](spark, args.root)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    result.write.format(args.format).save(args.out)
     print(f"{args.analysis}: {spark.read.format(args.format).load(args.out).count()} rows -> {args.out}")
     return 0
 

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pluvio.cli import analyses, main
 from tests.conftest import data_root
 
@@ -14,3 +16,6 @@ def test_list_and_run(spark, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="pluvio-cli-"), "stats")
     assert main(["run", "spatial_stats", "--root", f"{data_root()}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["lat", "lon", "avg_precipitation", "max_precipitation"]
+    with pytest.raises(SystemExit):  # an existing folder is left alone
+        main(["run", "row_count", "--root", f"{data_root()}/sf0.001", "--out", out])
+    assert len(spark.read.parquet(out).columns) == 4
