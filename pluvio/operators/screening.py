@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.session import settled
-
 CELL = ("lat", "lon")
 #: The most rain ever measured in a day, in mm.
 RECORD_MM = 1825.0
@@ -22,36 +20,51 @@ def _calendar_day(date: Column) -> Column:
     return F.when(number == 229, 228).otherwise(number)
 
 
-def seasonal_limits(days: DataFrame, q: float = 0.95, cell: tuple[str, ...] = CELL) -> DataFrame:
-    """``*cell, calendar_day, suspect_from`` for every calendar day with enough wet days near it, in any year.
+def _with_limits(days: DataFrame, q: float, cell: tuple[str, ...]) -> DataFrame:
+    """The rows of ``days`` with ``suspect_from``, NULL where too few wet days lie near the row's calendar day, in any year.
 
     A cell's values of one calendar day are near the same calendar days in every year, but for those whose
     surroundings hold a 29 February. So they are gathered first, and what is copied to each near day are few arrays.
+    The rows themselves go along to their own calendar day only, so they need not be joined to its limit.
     """
     leap_day = F.date_sub(F.make_date(F.year("date"), F.lit(3), F.lit(1)), 1)
     across = (F.dayofmonth(leap_day) == 29) & (F.abs(F.datediff("date", leap_day)) <= NEAR_DAYS)
-    same_day = days.where(F.col("pr") > 0).groupBy(*cell, F.month("date"), F.dayofmonth("date"), across).agg(
-        F.min("date").alias("_date"), F.collect_list("pr").alias("_values"))
+    same_day = days.groupBy(*cell, F.month("date"), F.dayofmonth("date"), across).agg(
+        F.min("date").alias("_date"), F.collect_list(F.when(F.col("pr") > 0, F.col("pr"))).alias("_values"),
+        F.collect_list(F.struct(*[c for c in days.columns if c not in cell])).alias("_rows"))
     around = F.transform(F.sequence(F.lit(-NEAR_DAYS), F.lit(NEAR_DAYS)), lambda k: F.date_add("_date", k))
     around = F.transform(F.filter(around, lambda d: (F.month(d) != 2) | (F.dayofmonth(d) != 29)), _calendar_day)
-    near = same_day.select(*cell, "_values", F.explode(around).alias("calendar_day")).groupBy(*cell, "calendar_day").agg(
-        F.array_sort(F.flatten(F.collect_list("_values"))).alias("_sorted"))
-    near = near.where(F.size("_sorted") >= LEAST_VALUES).withColumn("_at", (F.size("_sorted") - 1) * F.lit(q))
+    own = F.when(F.col("calendar_day") == _calendar_day(F.col("_date")), F.col("_rows"))
+    near = same_day.select("*", F.explode(around).alias("calendar_day")).select(*cell, "calendar_day", "_values", own.alias("_rows")).groupBy(*cell, "calendar_day").agg(
+        F.array_sort(F.flatten(F.collect_list("_values"))).alias("_sorted"), F.flatten(F.collect_list("_rows")).alias("_rows"))
+    near = near.withColumn("_at", (F.size("_sorted") - 1) * F.lit(q))
     low, high = (F.get("_sorted", f("_at").cast("int")) for f in (F.floor, F.ceil))
-    return near.select(*cell, "calendar_day", ((low + (high - low) * (F.col("_at") - F.floor("_at"))) * OUTLIER_FACTOR).alias("suspect_from"))
+    limit = F.when(F.size("_sorted") >= LEAST_VALUES, (low + (high - low) * (F.col("_at") - F.floor("_at"))) * OUTLIER_FACTOR)
+    return near.select(*cell, limit.alias("suspect_from"), "_rows").select(*cell, "suspect_from", F.inline("_rows"))
+
+
+def _stuck(days: DataFrame, cell: tuple[str, ...]) -> DataFrame:
+    """``*cell, date, pr, _stuck``: whether the date belongs to ``STUCK_DAYS`` consecutive ones with the same value above 0.
+
+    The dates of a cell with one value are gathered. Where an element and the one ``STUCK_DAYS - 1`` places later are as many
+    days apart, all between them are stuck.
+    """
+    same = days.groupBy(*cell, "pr", F.when(F.col("pr") > 0, 0).otherwise(F.year("date")).alias("_part")).agg(F.array_sort(F.collect_list("date")).alias("_dates"))
+    last = F.size("_dates") - STUCK_DAYS
+    begins = F.filter(F.sequence(F.lit(0), last), lambda k: F.date_diff(F.get("_dates", k + (STUCK_DAYS - 1)), F.get("_dates", k)) == STUCK_DAYS - 1)
+    stuck = F.when((F.col("pr") > 0) & (last >= 0), F.array_distinct(F.flatten(F.transform(begins, lambda k: F.slice("_dates", k + 1, STUCK_DAYS)))))
+    dates = same.withColumn("_found", F.coalesce(stuck, F.array().cast("array<date>")))
+    marked = lambda dates, is_stuck: F.transform(dates, lambda d: F.struct(d.alias("date"), F.lit(is_stuck).alias("_stuck")))
+    return dates.select(*cell, "pr", F.inline(F.concat(marked("_found", True), marked(F.array_except("_dates", "_found"), False))))
 
 
-def screened(days: DataFrame, cell: tuple[str, ...] = CELL) -> DataFrame:
-    """``*cell, day, precipitation, suspect_from, reason`` of every valid daily value.
+def screened(days: DataFrame, q: float = 0.95, cell: tuple[str, ...] = CELL) -> DataFrame:
+    """``*cell, day, precipitation, suspect_from, reason`` of every valid daily value; ``days`` has one row per cell and date.
 
     ``reason`` is the first that applies of impossible, stuck and outlier, and NULL for a good value.
+    All steps group a cell's own days, so they are shuffled once at most.
     """
-    valid = settled(days.where(F.col("pr").isNotNull()).select(*cell, "date", "pr"))
-    by_day = Window.partitionBy(*cell).orderBy("date")
-    goes_on = (F.lag("date").over(by_day) == F.date_sub("date", 1)) & (F.lag("pr").over(by_day) == F.col("pr"))
-    runs = valid.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_day))
-    runs = runs.withColumn("_length", F.count(F.lit(1)).over(Window.partitionBy(*cell, "_run")))
-    rows = runs.withColumn("calendar_day", _calendar_day(F.col("date"))).join(seasonal_limits(valid, cell=cell), [*cell, "calendar_day"], "left")
-    reason = (F.when((F.col("pr") < 0) | (F.col("pr") > RECORD_MM), "impossible").when((F.col("pr") > 0) & (F.col("_length") >= STUCK_DAYS), "stuck")
+    valid = days.where(F.col("pr").isNotNull()).select(*cell, "date", "pr")
+    reason = (F.when((F.col("pr") < 0) | (F.col("pr") > RECORD_MM), "impossible").when(F.col("_stuck"), "stuck")
               .when(F.col("pr") >= F.col("suspect_from"), "outlier"))
-    return rows.select(*cell, F.col("date").alias("day"), F.col("pr").alias("precipitation"), "suspect_from", reason.alias("reason"))
+    return _with_limits(_stuck(valid, cell), q, cell).select(*cell, F.col("date").alias("day"), F.col("pr").alias("precipitation"), "suspect_from", reason.alias("reason"))

@@ -11,8 +11,8 @@ from pluvio.operators.regions import REGIONS, rainfall_regions, yearly_profiles
 from pluvio.operators.regrid import regridded
 from pluvio.operators.screening import screened
 from pluvio.plans.spatial import daily_observations
-from pluvio.session import output_dir, settled
-from pluvio.sources.sinks import write_tables
+from pluvio.session import output_dir
+from pluvio.sources.sinks import write_table, write_tables
 
 
 def drought_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -40,9 +40,10 @@ def observation_screening_job(spark: SparkSession, root: str, out: str | None =
     """Set suspect daily values aside, and return every value with what is wrong with it.
 
     Under ``out``, ``quarantine`` holds the suspects with their reason and ``clean`` the other values.
+    ``screened`` holds both, so that they are worked out once.
     """
-    out = out or output_dir(spark, "observation_screening", root)
-    days = settled(screened(daily_observations(spark, root)))
+    out = (out or output_dir(spark, "observation_screening", root)).rstrip("/")
+    days = write_table(screened(daily_observations(spark, root)), f"{out}/screened")
     write_tables({"quarantine": days.where("reason is not null"), "clean": days.where("reason is null").drop("reason")}, out)
     return days
 

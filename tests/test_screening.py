@@ -143,3 +143,8 @@ def test_places_take_their_nearest_cell(spark, collection):
     got = {(r["place_id"], r["year"]): tuple(r)[2:] for r in place_rainfall_job(spark, root, out=out).collect()}
     assert got == want and {r["place_id"] for r in spark.read.parquet(f"{out}/without_cell").collect()} == alone
     assert {r["year"]: r["person_days"] or 0 for r in spark.read.parquet(f"{out}/exposure").collect()} == exposure
+
+
+def test_screening_shuffles_the_values_once(spark):
+    rows = screened(daily_observations(spark, f"{data_root()}/sf0.001"))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
