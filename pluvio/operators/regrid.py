@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 HALF = 0.125
 #: Overlaps narrower than this are rounding.
 SLIVER = 1e-9
+#: Width in degrees of the blocks of new cells that are worked out together.
+BLOCK = 3
 
 
 def _band(south: Column, north: Column) -> Column:
@@ -54,6 +56,26 @@ def target_cells(lat: Column, lon: Column, resolution: float) -> Column:
     return F.flatten(F.transform(overlaps(south, north, -90.0), across))
 
 
+def _block(lat: Column, lon: Column, resolution: float) -> Column:
+    """Number of the block that holds the new cell around ``lat``, ``lon``."""
+    rows, columns = round(180 / resolution) + 1, round(360 / resolution)
+    down, across = min(rows, 180 // BLOCK), min(columns, 360 // BLOCK)
+    row = F.least(F.greatest(F.floor((lat + 90) / resolution + 0.5), F.lit(0)), F.lit(rows - 1))
+    column = F.pmod(F.floor((lon + 180) / resolution + 0.5), F.lit(columns))
+    return (F.floor(row * down / rows) * across + F.floor(column * across / columns)).cast("int")
+
+
+def in_blocks(rows: DataFrame, resolution: float) -> DataFrame:
+    """``rows`` with a ``block``, once for each block of new cells that the stored cell at ``lat``, ``lon`` may share area with.
+
+    Few cells lie at the edge of a block. Rows outside the globe's coordinates are left out.
+    """
+    reach = HALF + SLIVER
+    corners = [_block(F.col("lat") + y, F.col("lon") + x, resolution) for y in (-reach, reach) for x in (-reach, reach)]
+    there = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    return rows.where(there).withColumn("block", F.explode(F.array_distinct(F.array(*corners))))
+
+
 def regridded(days: DataFrame, resolution: float) -> DataFrame:
     """``lat, lon, day, precipitation, coverage`` of every new cell and date with a valid value in it.
 
@@ -61,11 +83,13 @@ def regridded(days: DataFrame, resolution: float) -> DataFrame:
     cell's area that they cover. Rain is neither lost nor made: on each date its sum by area stays the same. Cells
     centred outside the globe's coordinates are left out.
 
-    A cell's overlaps are worked out once for its whole series.
+    A cell's overlaps are worked out once for its whole series. ``days`` may come with the ``block`` of ``in_blocks``;
+    if each block's rows lie together already, they are not shuffled again.
     """
-    there = F.col("pr").isNotNull() & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
-    cells = days.where(there).groupBy("lat", "lon").agg(F.collect_list(F.struct("date", "pr")).alias("_days"))
-    targets = cells.select("_days", F.explode(target_cells(F.col("lat"), F.col("lon"), resolution)).alias("_to"))
-    rows = targets.select("_to.*", F.inline("_days"))
-    return rows.groupBy("lat", "lon", F.col("date").alias("day")).agg(
-        (F.sum(F.col("pr") * F.col("area")) / F.sum("area")).alias("precipitation"), F.sum("share").alias("coverage"))
+    days = days if "block" in days.columns else in_blocks(days, resolution)
+    cells = days.where(F.col("pr").isNotNull()).groupBy("block", "lat", "lon").agg(F.collect_list(F.struct("date", "pr")).alias("_days"))
+    targets = cells.select("block", "_days", F.explode(target_cells(F.col("lat"), F.col("lon"), resolution)).alias("_to"))
+    targets = targets.where(F.col("block") == _block(F.col("_to.lat"), F.col("_to.lon"), resolution))
+    rows = targets.select("block", "_to.*", F.inline("_days"))
+    return rows.groupBy("block", "lat", "lon", F.col("date").alias("day")).agg(
+        (F.sum(F.col("pr") * F.col("area")) / F.sum("area")).alias("precipitation"), F.sum("share").alias("coverage")).drop("block")

@@ -8,10 +8,12 @@ from pluvio.operators.drought import monthly_rain, standardized_index
 from pluvio.operators.events import extreme_days, rain_events
 from pluvio.operators.modes import MODES, rainfall_modes
 from pluvio.operators.regions import REGIONS, rainfall_regions, yearly_profiles
-from pluvio.operators.regrid import regridded
+from pluvio.operators.regrid import in_blocks, regridded
 from pluvio.operators.screening import screened
+from pluvio.operators.series import daily_values
 from pluvio.plans.spatial import daily_observations
-from pluvio.session import output_dir
+from pluvio.session import output_dir, together
+from pluvio.sources.decode import decode_observations, read_collection
 from pluvio.sources.sinks import write_table, write_tables
 
 
@@ -33,7 +35,9 @@ def rainfall_regions_job(spark: SparkSession, root: str, k: int = REGIONS) -> Da
 
 def regrid_job(spark: SparkSession, root: str, resolution: float = 0.75) -> DataFrame:
     """Daily rainfall on a grid of another resolution, for comparison with a climate model."""
-    return regridded(daily_observations(spark, root), resolution)
+    values, files = read_collection(spark, root)
+    observed = together(in_blocks(decode_observations(values, files, distinct=False), resolution), "block", count=values)
+    return regridded(daily_values(observed, files, ("block", "lat", "lon")), resolution)
 
 
 def observation_screening_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.operators.hotspots import hotspots
-from pluvio.operators.regrid import regridded
+from pluvio.operators.regrid import regridded, target_cells
 from pluvio.plans.daily import regrid_job
 from pluvio.plans.extremes import extreme_hotspots_job
 from pluvio.plans.spatial import daily_observations
@@ -128,3 +128,17 @@ def test_regridding_keeps_the_rain_of_every_day(spark, collection):
 def test_resolution_must_divide_the_globe(spark):
     with pytest.raises(ValueError, match="does not divide"):
         regridded(spark.createDataFrame([], "lat double, lon double, date date, pr double"), 0.7)
+
+
+@pytest.mark.parametrize("resolution", [0.1, 0.75, 2.0, 45.0, 180.0])
+def test_every_new_cell_is_worked_out_in_one_block(spark, resolution):
+    cells = [(lat, lon) for lat in (-90.0, -89.875, -1.625, -1.5, 0.125, 1.375, 89.875, 90.0) for lon in (-180.0, -179.875, -1.625, 0.125, 1.375, 178.625, 179.875, 180.0)]
+    days = spark.createDataFrame([(lat, lon, dt.date(2012, 1, 1), 1.0) for lat, lon in cells], "lat double, lon double, date date, pr double")
+    want = days.select(F.explode(target_cells(F.col("lat"), F.col("lon"), resolution)).alias("to")).groupBy("to.lat", "to.lon").agg(F.sum("to.share").alias("share"))
+    found = regridded(days, resolution)
+    assert {(r["lat"], r["lon"]): r["coverage"] for r in found.collect()} == pytest.approx({(r["lat"], r["lon"]): r["share"] for r in want.collect()})
+
+
+def test_regridding_shuffles_the_values_once(spark):
+    rows = regrid_job(spark, f"{data_root()}/sf0.001")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
