@@ -72,3 +72,13 @@ def test_a_corrected_value_can_split_a_spell(spark, order):
         if name == "old" and order[0] == "old":
             assert [r["days"] for r in found.collect()] == [5]
     assert sorted((r["days"], r["total_rain"]) for r in found.collect()) == [(2, 61.0), (2, 67.0)]
+
+
+def test_state_is_one_row_per_cell_and_date(spark):
+    values, files = read_collection(spark, f"{data_root()}/sf0.001")
+    folder, out = fresh(), fresh()
+    arrive(values, folder, 3, [0, 1])
+    run_live_spells(spark, folder, files, out, 5.0)
+    assert not any("state" in folders for _, folders, _ in os.walk(out))  # no entry by entry store
+    days = spark.read.parquet(f"{out}/values")
+    assert days.count() == days.select("lat", "lon", "date").distinct().count() > 0
