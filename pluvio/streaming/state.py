@@ -7,9 +7,6 @@ far less per row than a state store with an entry for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,23 +26,3 @@ def earlier(rows: DataFrame, folder: str, batch_id: int, *keys: str) -> DataFram
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
     return stored.join(wanted, same, "left_semi")
-
-
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started here keep their state in RocksDB, not in the executors' memory, unless the session names a store.
-
-    A stream takes the setting over when it starts, and its checkpoint remembers it.
-    """
-    if spark.conf.get(PROVIDER, None) not in (None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
-        yield
-        return
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(PROVIDER)

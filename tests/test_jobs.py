@@ -109,6 +109,15 @@ def test_stream_restart_counts_late_rows_once(spark, root):
     assert final == {r["year"]: (r["n"], r["m"]) for r in batch.collect()}
 
 
+def test_stream_remembers_values_as_a_table(spark, root):
+    values, files = read_collection(spark, root)
+    base = fresh("stream-state")
+    values.unionByName(values).write.parquet(os.path.join(base, "in"))
+    run_yearly_stream(spark, os.path.join(base, "in"), files, os.path.join(base, "table"), os.path.join(base, "checkpoint"))
+    assert not os.path.exists(os.path.join(base, "checkpoint", "state"))  # no entry by entry store
+    assert spark.read.parquet(os.path.join(base, "checkpoint", "values")).count() == decode_observations(values, files).where("pr IS NOT NULL").count()
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
