@@ -10,7 +10,7 @@ from pluvio.operators import spatial as sp
 from pluvio.operators.geocode import label_cells
 from pluvio.operators.series import cell_series, daily_values, rainy_seasons, return_levels
 from pluvio.operators.spells import dry_spells, longest_per_year, wet_spells
-from pluvio.session import output_dir
+from pluvio.session import output_dir, settled, short_reads
 from pluvio.sources.decode import decode_observations, drop_missing, observation_rows, observations, read_collection, read_table
 from pluvio.sources.sinks import write_table
 
@@ -126,4 +126,5 @@ def return_level_map(spark: SparkSession, root: str) -> DataFrame:
 def rainy_season_job(spark: SparkSession, root: str) -> DataFrame:
     """Onset, end, length and rainfall of the rainy season of every cell and year."""
     first, last = observation_rows(spark, root).agg(F.min("year"), F.max("year")).first()
-    return rainy_seasons(daily_observations(spark, root), first or 0, last or 0)
+    with short_reads(spark):
+        return settled(rainy_seasons(daily_observations(spark, root), first or 0, last or 0))
