@@ -12,7 +12,7 @@ from pluvio.operators.regrid import in_blocks, regridded
 from pluvio.operators.screening import screened
 from pluvio.operators.series import daily_values
 from pluvio.plans.spatial import daily_observations
-from pluvio.session import output_dir, together
+from pluvio.session import output_dir, short_reads, together
 from pluvio.sources.decode import decode_observations, read_collection
 from pluvio.sources.sinks import write_table, write_tables
 
@@ -25,7 +25,8 @@ def drought_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 def rain_event_tracking_job(spark: SparkSession, root: str) -> DataFrame:
     """Separate events of extreme rain: cell-days above the cell's 95th percentile that touch in space or time."""
-    return rain_events(extreme_days(daily_observations(spark, root)))
+    with short_reads(spark):
+        return rain_events(extreme_days(daily_observations(spark, root)))
 
 
 def rainfall_regions_job(spark: SparkSession, root: str, k: int = REGIONS) -> DataFrame:
