@@ -12,14 +12,16 @@ from pluvio.operators.regrid import in_blocks, regridded
 from pluvio.operators.screening import screened
 from pluvio.operators.series import daily_values
 from pluvio.plans.spatial import daily_observations
-from pluvio.session import output_dir, short_reads, together
+from pluvio.session import output_dir, settled, short_reads, together
 from pluvio.sources.decode import decode_observations, read_collection
 from pluvio.sources.sinks import write_table, write_tables
 
 
 def drought_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Three-month standardized precipitation index of every cell and month."""
-    index = standardized_index(monthly_rain(daily_observations(spark, root)), 3)
+    with short_reads(spark):
+        months = settled(monthly_rain(daily_observations(spark, root)))
+    index = standardized_index(months, 3)
     return index.withColumnRenamed("rain", "rain_3m")
 
 

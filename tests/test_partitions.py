@@ -26,7 +26,7 @@ def test_short_reads_deal_a_file_to_more_tasks(spark):
     assert spark.conf.get(READ_SETTING) == before
 
 
-@pytest.mark.parametrize("job", [spatial.rainy_season_job, daily.rain_event_tracking_job, daily.rainfall_modes_job])
+@pytest.mark.parametrize("job", [spatial.rainy_season_job, daily.rain_event_tracking_job, daily.rainfall_modes_job, daily.drought_index_job])
 def test_values_are_read_before_the_job_returns(spark, job):
     # what is read later would be read in long pieces again
     assert "grid_values" not in job(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
