@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.operators.drought import monthly_rain, standardized_index
 from pluvio.operators.events import extreme_days, rain_events
@@ -12,16 +13,17 @@ from pluvio.operators.regrid import in_blocks, regridded
 from pluvio.operators.screening import screened
 from pluvio.operators.series import daily_values
 from pluvio.plans.spatial import daily_observations
-from pluvio.session import output_dir, settled, short_reads, together
+from pluvio.session import output_dir, short_reads, together
 from pluvio.sources.decode import decode_observations, read_collection
 from pluvio.sources.sinks import write_table, write_tables
 
 
 def drought_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Three-month standardized precipitation index of every cell and month."""
-    with short_reads(spark):
-        months = settled(monthly_rain(daily_observations(spark, root)))
-    index = standardized_index(months, 3)
+    months = monthly_rain(daily_observations(spark, root)).withColumn("block", F.hash("lat", "lon"))
+    # months compress well too, so the number of tasks follows that of the stored values
+    dealt = together(months, "block", count=read_collection(spark, root)[0])
+    index = standardized_index(dealt, 3, ("block", "lat", "lon")).drop("block")
     return index.withColumnRenamed("rain", "rain_3m")
 
 

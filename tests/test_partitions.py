@@ -26,7 +26,12 @@ def test_short_reads_deal_a_file_to_more_tasks(spark):
     assert spark.conf.get(READ_SETTING) == before
 
 
-@pytest.mark.parametrize("job", [spatial.rainy_season_job, daily.rain_event_tracking_job, daily.rainfall_modes_job, daily.drought_index_job, daily.rainfall_regions_job])
+@pytest.mark.parametrize("job", [spatial.rainy_season_job, daily.rain_event_tracking_job, daily.rainfall_modes_job, daily.rainfall_regions_job])
 def test_values_are_read_before_the_job_returns(spark, job):
     # what is read later would be read in long pieces again
     assert "grid_values" not in job(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_drought_index_deals_its_months_by_their_number(spark):
+    plan = daily.drought_index_job(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(block") == 1
