@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.time import decode_time
 from pluvio.operators.spells import runs
-from pluvio.session import broadcast_if_small, path_exists, together
+from pluvio.session import broadcast_if_small, path_exists, short_reads, together
 from pluvio.sources.decode import decoded_value, file_catalog
 from pluvio.streaming.state import earlier, remembered
 from pluvio.streaming.yearly import VALUE_SCHEMA
@@ -68,8 +68,9 @@ def run_live_spells(spark: SparkSession, values_dir: str, grid_files: DataFrame,
         heavy.write.mode("overwrite").parquet(f"{out}/heavy/batch={batch_id}")
         current_spells(spark, f"{out}/heavy", threshold).write.mode("overwrite").parquet(f"{out}/spells")
 
-    query = (reader.parquet(values_dir).writeStream.option("checkpointLocation", f"{out}/progress")
-             .foreachBatch(publish).trigger(availableNow=True).start())
+    with short_reads(spark):  # a stream takes the setting over when it starts
+        query = (reader.parquet(values_dir).writeStream.option("checkpointLocation", f"{out}/progress")
+                 .foreachBatch(publish).trigger(availableNow=True).start())
     query.awaitTermination()
     if not path_exists(spark, f"{out}/spells"):  # no file has arrived yet
         return spark.createDataFrame([], "lat double, lon double, start_date date, end_date date, days bigint, peak double, total_rain double")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.time import decode_time
-from pluvio.session import broadcast_if_small, together
+from pluvio.session import broadcast_if_small, short_reads, together
 from pluvio.sources.decode import VALUE_KEY, decoded_value, file_catalog
 from pluvio.streaming.state import earlier, remembered
 
@@ -62,7 +62,8 @@ def run_yearly_stream(spark: SparkSession, values_dir: str, grid_files: DataFram
     writer = reader.parquet(values_dir).writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with short_reads(spark):  # a stream takes the setting over when it starts
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return spark.read.parquet(table)
