observation_screening_job: days are gathered by cell, not by value

Symptom: Nearly all of the job's time went into one stage, which regrouped the same days several times.
Evidence: Stuck gauges were found by grouping each cell's days by value, and wet days make almost as many groups as rows. Values near a calendar day were sorted by an interpreted comparison.
Fix: A cell's days are gathered once in order of date and stuck runs are read off them; the values are sorted by the built-in sort for numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4196 -> 3257 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 4.11 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 24126 -> 15987 s, shuffle 15.75 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 25.06 -> 24.72 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 3489 -> 2984 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 4.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -36,7 +36,7 @@ def _with_limits(days: DataFrame, q: float, cell: tuple[str, ...]) -> DataFrame:
     around = F.transform(F.filter(around, lambda d: (F.month(d) != 2) | (F.dayofmonth(d) != 29)), _calendar_day)
     own = F.when(F.col("calendar_day") == _calendar_day(F.col("_date")), F.col("_rows"))
     near = same_day.select("*", F.explode(around).alias("calendar_day")).select(*cell, "calendar_day", "_values", own.alias("_rows")).groupBy(*cell, "calendar_day").agg(
-        F.array_sort(F.flatten(F.collect_list("_values"))).alias("_sorted"), F.flatten(F.collect_list("_rows")).alias("_rows"))
+        F.sort_array(F.flatten(F.collect_list("_values"))).alias("_sorted"), F.flatten(F.collect_list("_rows")).alias("_rows"))
     near = near.withColumn("_at", (F.size("_sorted") - 1) * F.lit(q))
     low, high = (F.get("_sorted", f("_at").cast("int")) for f in (F.floor, F.ceil))
     limit = F.when(F.size("_sorted") >= LEAST_VALUES, (low + (high - low) * (F.col("_at") - F.floor("_at"))) * OUTLIER_FACTOR)
@@ -46,16 +46,22 @@ def _with_limits(days: DataFrame, q: float, cell: tuple[str, ...]) -> DataFrame:
 def _stuck(days: DataFrame, cell: tuple[str, ...]) -> DataFrame:
     """``*cell, date, pr, _stuck``: whether the date belongs to ``STUCK_DAYS`` consecutive ones with the same value above 0.
 
-    The dates of a cell with one value are gathered. Where an element and the one ``STUCK_DAYS - 1`` places later are as many
-    days apart, all between them are stuck.
+    A cell's days are gathered in order once, and its few stuck dates are read off them.
     """
-    same = days.groupBy(*cell, "pr", F.when(F.col("pr") > 0, 0).otherwise(F.year("date")).alias("_part")).agg(F.array_sort(F.collect_list("date")).alias("_dates"))
-    last = F.size("_dates") - STUCK_DAYS
-    begins = F.filter(F.sequence(F.lit(0), last), lambda k: F.date_diff(F.get("_dates", k + (STUCK_DAYS - 1)), F.get("_dates", k)) == STUCK_DAYS - 1)
-    stuck = F.when((F.col("pr") > 0) & (last >= 0), F.array_distinct(F.flatten(F.transform(begins, lambda k: F.slice("_dates", k + 1, STUCK_DAYS)))))
-    dates = same.withColumn("_found", F.coalesce(stuck, F.array().cast("array<date>")))
-    marked = lambda dates, is_stuck: F.transform(dates, lambda d: F.struct(d.alias("date"), F.lit(is_stuck).alias("_stuck")))
-    return dates.select(*cell, "pr", F.inline(F.concat(marked("_found", True), marked(F.array_except("_dates", "_found"), False))))
+    cells = days.groupBy(*cell).agg(F.sort_array(F.collect_list(F.struct("date", "pr"))).alias("_days"))
+    start = F.struct(F.lit(None).cast("date").alias("first"), F.lit(None).cast("date").alias("last"), F.lit(None).cast("double").alias("pr"),
+                     F.array().cast("array<date>").alias("stuck"))
+
+    def step(run, day):
+        goes_on = (day["pr"] == run["pr"]) & (F.date_diff(day["date"], run["last"]) == 1)
+        first = F.when(goes_on, run["first"]).otherwise(day["date"])
+        length = F.when(day["pr"] > 0, F.date_diff(day["date"], first) + 1)
+        stuck = (F.when(length == STUCK_DAYS, F.concat(run["stuck"], F.sequence(first, day["date"])))
+                 .when(length > STUCK_DAYS, F.concat(run["stuck"], F.array(day["date"]))).otherwise(run["stuck"]))
+        return F.struct(first.alias("first"), day["date"].alias("last"), day["pr"].alias("pr"), stuck.alias("stuck"))
+
+    found = F.aggregate("_days", start, step, lambda run: run["stuck"])
+    return cells.withColumn("_found", found).select(*cell, "_found", F.inline("_days")).select(*cell, "date", "pr", F.array_contains("_found", F.col("date")).alias("_stuck"))
 
 
 def screened(days: DataFrame, q: float = 0.95, cell: tuple[str, ...] = CELL) -> DataFrame:

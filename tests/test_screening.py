@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -148,3 +149,22 @@ def test_places_take_their_nearest_cell(spark, collection):
 def test_screening_shuffles_the_values_once(spark):
     rows = screened(daily_observations(spark, f"{data_root()}/sf0.001"))
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_stuck_runs_end_at_gaps_and_other_values(spark):
+    start, series = dt.date(2011, 12, 20), {
+        0.0: [7.5] * 19 + [8.0] * 20 + [7.5],  # only the second run is long enough
+        1.0: [7.5] * 12 + [None] + [7.5] * 12,  # a missing day in between
+        2.0: [0.0] * 30 + [-1.0] * 30,  # neither dry days nor impossible values are stuck
+        3.0: [7.5] * 45}
+    rows = [(0.0, lon, start + k * DAY, v) for lon, values in series.items() for k, v in enumerate(values)]
+    stuck = {(r["lon"], (r["day"] - start).days) for r in screened(spark.createDataFrame(rows[::-1], DAYS)).where("reason = 'stuck'").collect()}
+    assert stuck == {(0.0, k) for k in range(19, 39)} | {(3.0, k) for k in range(45)}
+
+
+def test_screening_gathers_days_by_cell_and_not_by_value(spark):
+    rows = screened(spark.createDataFrame([(0.0, 0.0, dt.date(2012, 1, 1), 1.0)], DAYS))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    groups = re.findall(r"Aggregate\(keys=\[(.*?)\], functions", plan)
+    assert groups and not any("pr#" in keys for keys in groups)
+    assert "array_sort" not in plan  # it would compare the values one by one through an expression
