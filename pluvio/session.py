ingest_grid_collection: one shuffle drops repeated rows and orders the write

Symptom: Storing the collection shuffled about eight times as many bytes as it read.
Evidence: All values were shuffled twice, by a hash of their keys to drop repeated rows and again by year and file for the write.
Fix: The values of the requested files are shuffled once, into ranges of files and time steps. Repeated rows lie together there, and each task writes rows of few partitions.
Effect: at 1 GB of input CPU 1857 -> 1837 s, shuffle 7.20 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 2.57 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 872 -> 570 MB; at 6 GB of input CPU 10513 -> 9227 s, shuffle 43.23 -> 19.71 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 16.42 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 2199 -> 1782 s, shuffle 7.20 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 2.57 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 872 -> 570 MB.

@@ -43,6 +43,11 @@ def together(df: DataFrame, *keys: str, rows: int = PARTITION_ROWS, count: DataF
     return df.repartition(max(wanted, df.sparkSession.sparkContext.defaultParallelism), *keys) if wanted > 1 else df.repartition(*keys)
 
 
+def in_ranges(df: DataFrame, *keys: str, rows: int = PARTITION_ROWS) -> DataFrame:
+    """``df`` in the order of ``keys`` from partition to partition, equal keys in one, and about ``rows`` rows in each."""
+    return df.repartitionByRange(max(math.ceil(df.count() / rows), 1), *keys)
+
+
 @contextmanager
 def short_reads(spark: SparkSession, most: int = READ_BYTES) -> Iterator[None]:
     """Tasks started here read at most ``most`` bytes of a file each.

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.session import path_exists
+from pluvio.session import in_ranges, path_exists
 from pluvio.sources.decode import OBSERVATION_COLUMNS, decode_observations, stored_observations
 
 DEFAULT_YEARS = tuple(range(2012, 2022))
@@ -97,18 +97,21 @@ def ingest(grid_values: DataFrame, grid_files: DataFrame, out: str, years: Itera
     way, replaces the partitions of its own files and no others, so the table stays
     the same. A file that was delivered again may no longer have rows in a year it
     had before. Such a partition is replaced by a single row without coordinates,
-    which ``stored_observations`` leaves out. A rebalance on
-    the partition columns gives each write task rows of few partitions in chunks
-    of the advisory size; inside a task rows are sorted by cell and time so
-    row-group statistics prune later cell and time filters.
+    which ``stored_observations`` leaves out.
+
+    The values are shuffled once, into ranges of files and time steps. Repeated rows
+    then lie together, and each write task has rows of few partitions. They no longer collapse
+    before the shuffle, so all copies of one row go to the same task. Inside a task rows are sorted
+    by cell and time so row-group statistics prune later cell and time filters.
     """
     years = sorted({int(y) for y in years})
     check_years(grid_files, years)
     files = files_for_years(grid_files, years)
-    obs = decode_observations(grid_values, files)
     ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
+    values = in_ranges(grid_values.where(F.col("file_id").isin(ids)), "file_id", "t", "lat", "lon")
+    obs = decode_observations(values, files)
     rows = obs.unionByName(_lost_partitions(decode_observations(grid_values, files, distinct=False), out, ids), allowMissingColumns=True)
-    (rows.hint("rebalance", "year", "file_id").sortWithinPartitions("year", "file_id", "lat", "lon", "time")
+    (rows.sortWithinPartitions("year", "file_id", "lat", "lon", "time")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "file_id").parquet(out))
     return stored_observations(obs.sparkSession, out).where(F.col("file_id").isin(ids))

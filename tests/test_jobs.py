@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pluvio.operators import extremes as ex
 from pluvio.operators import spatial as sp
 from pluvio.plans import collection, extremes, reports, spatial, trends
+from pluvio.session import in_ranges
 from pluvio.sources import collection as col
 from pluvio.sources.decode import decode_observations, read_collection, stored_observations
 from pluvio.streaming.yearly import run_yearly_stream
@@ -239,3 +241,21 @@ def test_a_file_delivered_again_loses_its_old_rows(spark, root):
     again = col.ingest(values, files.where("year = 2014"), out, [2014])
     assert stored_observations(spark, out, [2015]).count() == 0
     assert again.count() == stored_observations(spark, out).count() == values.where(F.col("file_id") == moved).distinct().count()
+
+
+def test_ranges_of_values_need_no_second_shuffle(spark, root):
+    values, files = read_collection(spark, root)
+    plan = plan_text(decode_observations(in_ranges(values, "file_id", "t", "lat", "lon", rows=5000), files))
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_ingest_keeps_rows_without_a_time_and_drops_repeats(spark, root, monkeypatch):
+    monkeypatch.setattr(col, "in_ranges", partial(in_ranges, rows=5000))  # several ranges, although the table is small
+    values, files = read_collection(spark, root)
+    first = values.where("t = 11688 or t % 100 = 0")
+    odd = first.withColumn("t", F.lit(None).cast("double")).unionByName(first.withColumn("lat", F.lit(None).cast("double")))
+    given, expected = values.unionByName(odd).unionByName(values), decode_observations(values.unionByName(odd), files)
+    stored = col.ingest(given, files, os.path.join(fresh("ingest"), "obs")).drop("pr")
+    expected = expected.select(stored.columns)
+    assert stored.where("time is null").count() > 0
+    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
